@@ -20,6 +20,7 @@ from papertrail.operators import links as L
 from papertrail.operators import reports as R
 from papertrail.plans.dependencies import key_frameworks
 from papertrail.plans.papers import link_table, paper_table
+from papertrail.plans import oracle_sql as Q
 from papertrail.sources import dumps
 
 PUSH_DAY = dt.date(2024, 2, 29)
@@ -246,3 +247,89 @@ def heavy_pushed_repos(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("repo_name", (F.col("n").cast("double") / total.cast("double")).alias("push_share"))
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PUSH_EVENTS_DAY_SQL = """SELECT repo.name AS name, created_at FROM gh_archive
+WHERE event_date = DATE '2024-02-29' AND type = 'PushEvent'"""
+
+PUSH_EVENTS_YEAR_SQL = """SELECT repo.name AS name, created_at, event_date FROM gh_archive
+WHERE event_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31' AND type = 'PushEvent'"""
+
+_MATCHED = f"""(SELECT e.name, e.created_at, e.event_date FROM {Q.PUSHES} e
+  JOIN {Q.RECENT_PAIRS} p ON p.repo_key = e.name)"""
+
+_MATCHED_DISTINCT = f"""(SELECT e.name, e.created_at, e.event_date FROM {Q.PUSHES} e
+  WHERE e.name IN (SELECT repo_key FROM {Q.RECENT_KEYS}))"""
+
+MATCH_ACTIVITY_SQL = f"SELECT * FROM {_MATCHED}"
+
+MATCH_ACTIVITY_DISTINCT_SQL = f"SELECT * FROM {_MATCHED_DISTINCT}"
+
+REPO_ACTIONS_SQL = f"""SELECT {Q.PUSH_MONTH} AS push_month, name AS repo, count(*) AS push_count
+FROM {_MATCHED} GROUP BY 1, 2 ORDER BY push_count DESC, push_month, repo"""
+
+REPO_ACTIONS_DISTINCT_PUSHES_SQL = f"""SELECT {Q.PUSH_MONTH} AS push_month, name AS repo, count(*) AS push_count
+FROM {_MATCHED_DISTINCT} GROUP BY 1, 2 ORDER BY push_count DESC, push_month, repo"""
+
+_RECENT_PUSHES = f"(SELECT * FROM {Q.PUSHES} WHERE name IN (SELECT repo_key FROM {Q.RECENT_KEYS}))"
+
+REPO_ACTIVITY_SUMMARY_SQL = f"""SELECT name AS repo_key, count(DISTINCT id) AS push_count,
+  min(created_at) AS first_push, max(created_at) AS last_push,
+  count(DISTINCT CAST(timezone('UTC', created_at) AS DATE)) AS active_days,
+  count(DISTINCT actor_id) AS pushers
+FROM {_RECENT_PUSHES} GROUP BY name"""
+
+MONTHLY_ACTIVE_REPOSITORIES_SQL = f"""SELECT {Q.PUSH_MONTH} AS push_month,
+  count(DISTINCT name) AS active_repos, count(DISTINCT id) AS push_count
+FROM {_RECENT_PUSHES} GROUP BY 1"""
+
+FIRST_PUSH_AFTER_PUBLICATION_SQL = f"""WITH t AS (
+  SELECT paper_url, repo_key, min(date) AS paper_date FROM {Q.RECENT_PAIRS}
+  WHERE repo_key IS NOT NULL GROUP BY paper_url, repo_key)
+SELECT t.paper_url, t.repo_key, min(e.created_at) AS first_push,
+  CAST(CAST(timezone('UTC', min(e.created_at)) AS DATE) - t.paper_date AS INTEGER) AS days_to_push
+FROM t LEFT JOIN {Q.PUSHES} e
+  ON e.name = t.repo_key AND CAST(timezone('UTC', e.created_at) AS DATE) >= t.paper_date
+GROUP BY t.paper_url, t.repo_key, t.paper_date"""
+
+STALE_REPOSITORIES_SQL = f"""SELECT k.repo_key, max(e.created_at) AS last_push
+FROM {Q.RECENT_KEYS} k LEFT JOIN {Q.PUSHES} e ON e.name = k.repo_key
+GROUP BY k.repo_key
+HAVING max(e.created_at) IS NULL OR max(e.created_at) < TIMESTAMPTZ '2024-07-01 00:00:00+00'"""
+
+TOP_ACTIVE_REPOS_BY_YEAR_SQL = f"""SELECT year, rank, repo_key, pushes FROM (
+  SELECT year, repo_key, pushes,
+    CAST(row_number() OVER (PARTITION BY year ORDER BY pushes DESC, repo_key) AS INTEGER) AS rank
+  FROM (SELECT CAST(year(timezone('UTC', created_at)) AS INTEGER) AS year, name AS repo_key,
+               count(DISTINCT id) AS pushes
+        FROM {Q.PUSHES} WHERE name IN (SELECT repo_key FROM {Q.LINKED_KEYS}) GROUP BY 1, 2))
+WHERE rank <= 10"""
+
+OWNER_ACTIVITY_SQL = f"""WITH k AS (
+  SELECT paper_url, {Q.REPO_KEY} AS repo_key FROM link_dump
+  WHERE starts_with(repo_url, 'https://github.com/') AND {Q.REPO_KEY} IS NOT NULL),
+o AS (SELECT split_part(repo_key, '/', 1) AS owner, count(DISTINCT paper_url) AS papers,
+             count(DISTINCT repo_key) AS repos FROM k GROUP BY 1),
+p AS (SELECT split_part(name, '/', 1) AS owner, count(DISTINCT id) AS pushes FROM {Q.PUSHES}
+      WHERE name IN (SELECT repo_key FROM k) GROUP BY 1)
+SELECT o.owner, o.papers, o.repos, coalesce(p.pushes, 0) AS pushes
+FROM o LEFT JOIN p ON o.owner = p.owner"""
+
+FRAMEWORK_PUSH_MONTHS_SQL = f"""SELECT {Q.PUSH_MONTH} AS push_month, t.repo_dep AS dl_framework,
+  count(DISTINCT e.id) AS push_count
+FROM {Q.PUSHES} e
+JOIN (SELECT DISTINCT t.name, t.repo_dep FROM {Q.manifest_tokens_sql()} t
+      WHERE t.repo_dep IN {Q.FRAMEWORK_LIST}
+        AND t.name IN (SELECT repo_key FROM {Q.LINKED_KEYS})) t ON t.name = e.name
+GROUP BY 1, 2"""
+
+APPROX_PUSHERS_PER_REPO_SQL = f"""SELECT name AS repo_key, count(DISTINCT actor_id) AS pushers
+FROM {_RECENT_PUSHES} GROUP BY name"""
+
+APPROX_MONTHLY_ACTIVE_REPOS_SQL = """SELECT CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month,
+  count(DISTINCT repo.name) AS repos FROM gh_archive GROUP BY 1"""
+
+HEAVY_PUSHED_REPOS_SQL = f"""SELECT name AS repo_name, count(*) / (SELECT count(*) FROM {Q.PUSHES}) AS push_share
+FROM {Q.PUSHES} GROUP BY name HAVING count(*) > 0.01 * (SELECT count(*) FROM {Q.PUSHES})"""

@@ -14,6 +14,7 @@ from papertrail.operators import links as L
 from papertrail.operators import manifests as M
 from papertrail.operators import reports as R
 from papertrail.plans.papers import link_table, paper_table
+from papertrail.plans import oracle_sql as Q
 from papertrail.sources import dumps
 
 # Repositories that must share a pair of packages for the pair to be reported.
@@ -175,3 +176,73 @@ def pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
     paper, links = paper_table(spark, data_dir), link_table(spark, data_dir)
     stored = M.extract_dependencies(L.dated_pairs(paper, links, *STORED_WINDOW), dumps.repo_file(spark, data_dir))
     return L.pending_links(paper, links, stored, *WORK_WINDOW).select("paper_url", "repo_url")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DECODE_FILE_PAYLOAD_SQL = f"SELECT * FROM {Q.DECODED}"
+
+RESOLVE_MANIFEST_SQL = f"""SELECT k.repo_key, c.path, c.text FROM {Q.LINKED_KEYS} k
+JOIN {Q.CHOSEN} c ON c.name = k.repo_key"""
+
+_READABLE_REQ = f"(SELECT name, text FROM {Q.DECODED} WHERE path = 'requirements.txt' AND text IS NOT NULL)"
+_READABLE_PY = f"(SELECT name, text FROM {Q.DECODED} WHERE path = 'pyproject.toml' AND text IS NOT NULL)"
+
+REQUIREMENTS_DEPS_SQL = f"SELECT * FROM {Q.requirement_tokens_sql(_READABLE_REQ)}"
+
+REQUIREMENTS_DEPS_NORMALIZED_SQL = f"SELECT * FROM {Q.requirement_names_sql(_READABLE_REQ)}"
+
+PYPROJECT_DEPS_SQL = f"SELECT * FROM {Q.pyproject_names_sql(_READABLE_PY)}"
+
+EXTRACT_DEPENDENCIES_SQL = f"SELECT * FROM {Q.DEPENDENCY_ROWS}"
+
+DL_FRAMEWORK_COUNTS_SQL = f"""SELECT repo_dep AS dl_framework, count(*) AS repo_count
+FROM {Q.DEPENDENCY_ROWS} WHERE repo_dep IN {Q.FRAMEWORK_LIST} GROUP BY 1"""
+
+DL_FRAMEWORK_REPO_COUNTS_SQL = f"""SELECT repo_dep AS dl_framework, count(DISTINCT repo_url) AS repo_count
+FROM {Q.DEPENDENCY_ROWS} WHERE repo_dep IN {Q.FRAMEWORK_LIST} GROUP BY 1"""
+
+TOP_LIBS_IN_RESEARCH_SQL = f"""SELECT repo_dep, count(*) AS dep_count FROM {Q.DEPENDENCY_ROWS}
+GROUP BY 1 ORDER BY dep_count DESC, repo_dep"""
+
+TOP_LIBS_DISTINCT_REPOS_SQL = f"""SELECT repo_dep, count(DISTINCT repo_url) AS repo_count
+FROM {Q.DEPENDENCY_ROWS} GROUP BY 1 ORDER BY repo_count DESC, repo_dep"""
+
+TOP_LIBS_NORMALIZED_SQL = f"""SELECT repo_dep, count(*) AS dep_count
+FROM {Q.dependency_rows_sql(normalize=True)} GROUP BY 1 ORDER BY dep_count DESC, repo_dep"""
+
+_KEY_PACKAGES = f"""(SELECT k.repo_key, c.path, t.repo_dep FROM {Q.LINKED_KEYS} k
+  JOIN {Q.CHOSEN} c ON c.name = k.repo_key
+  LEFT JOIN {Q.manifest_tokens_sql(normalize=True)} t ON t.name = k.repo_key)"""
+
+DEPS_PER_REPO_SQL = f"""SELECT repo_key, path, count(DISTINCT repo_dep) AS dep_count,
+  coalesce(bool_or(repo_dep IN {Q.FRAMEWORK_LIST}), false) AS uses_framework
+FROM {_KEY_PACKAGES} GROUP BY repo_key, path"""
+
+DEPENDENCY_PAIRS_SQL = f"""WITH s AS (SELECT DISTINCT repo_key, repo_dep FROM {_KEY_PACKAGES} WHERE repo_dep IS NOT NULL)
+SELECT a.repo_dep AS dep_a, b.repo_dep AS dep_b, count(*) AS repo_count
+FROM s a JOIN s b ON a.repo_key = b.repo_key AND a.repo_dep < b.repo_dep
+GROUP BY 1, 2 HAVING count(*) >= 10"""
+
+UNRESOLVED_MANIFESTS_SQL = f"""SELECT p.repo_key, count(*) AS pair_count,
+  CASE WHEN max(CASE WHEN f.name IS NOT NULL THEN 1 ELSE 0 END) = 1 THEN 'undecodable' ELSE 'missing' END AS reason
+FROM {Q.RECENT_PAIRS} p
+LEFT JOIN (SELECT DISTINCT name FROM repo_file
+           WHERE path IN ('requirements.txt', 'pyproject.toml') AND body IS NOT NULL) f ON f.name = p.repo_key
+WHERE p.repo_key IS NOT NULL AND p.repo_key NOT IN (SELECT name FROM {Q.CHOSEN})
+GROUP BY p.repo_key"""
+
+_DATED_PAIRS = f"""(SELECT p.paper_url, p.date, l.repo_url, {Q.repo_key_sql('l.repo_url')} AS repo_key
+  FROM {Q.PAPER} p JOIN link_dump l ON p.paper_url = l.paper_url
+  WHERE p.date IS NOT NULL AND starts_with(l.repo_url, 'https://github.com/'))"""
+
+FRAMEWORK_PAPERS_BY_MONTH_SQL = f"""SELECT CAST(date_trunc('month', p.date) AS DATE) AS month,
+  t.repo_dep AS dl_framework, count(DISTINCT p.paper_url) AS paper_count
+FROM {_DATED_PAIRS} p JOIN {Q.manifest_tokens_sql()} t ON t.name = p.repo_key
+WHERE t.repo_dep IN {Q.FRAMEWORK_LIST} GROUP BY 1, 2"""
+
+_STORED_PAIRS = f"(SELECT * FROM {_DATED_PAIRS} WHERE date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31')"
+
+PENDING_LINKS_SQL = f"""SELECT paper_url, repo_url FROM {_DATED_PAIRS}
+WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+  AND repo_url NOT IN (SELECT repo_url FROM {Q.dependency_rows_sql(_STORED_PAIRS)})"""

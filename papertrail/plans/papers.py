@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from papertrail.functions import github_owner, repo_key, url_owner
 from papertrail.operators import links as L
 from papertrail.operators import reports as R
+from papertrail.plans.oracle_sql import PAPER, REPO_KEY
 from papertrail.sources import dumps
 
 # The closed window that the window query selects.
@@ -104,3 +105,50 @@ def owner_edges(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("owner").isNotNull())
         .distinct()
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+PAPERS_IN_WINDOW_SQL = f"SELECT * FROM {PAPER} WHERE date BETWEEN DATE '2023-06-01' AND DATE '2023-06-30'"
+
+GITHUB_LINKS_SQL = """SELECT paper_url, repo_url, mentioned_in_paper, mentioned_in_github
+FROM link_dump WHERE starts_with(repo_url, 'https://github.com/')"""
+
+JOIN_PAPER_LINKS_SQL = f"""SELECT l.paper_url, l.repo_url, p.date, p.proceeding
+FROM link_dump l JOIN {PAPER} p ON l.paper_url = p.paper_url"""
+
+LEFT_JOIN_LINKS_SQL = f"""SELECT p.paper_url, p.date, l.repo_url
+FROM {PAPER} p LEFT JOIN link_dump l ON l.paper_url = p.paper_url"""
+
+LINK_REPO_KEYS_SQL = f"""SELECT repo_url, string_split(repo_url, '/')[4] AS github_user, {REPO_KEY} AS repo_key
+FROM (SELECT DISTINCT repo_url FROM link_dump)"""
+
+BY_CONFERENCE_SQL = """SELECT proceeding, count(*) AS paper_count FROM paper_dump
+GROUP BY proceeding ORDER BY paper_count DESC, proceeding ASC NULLS FIRST"""
+
+MONTHLY_PAPER_WITH_REPO_RATIO_SQL = f"""SELECT month, count(DISTINCT p.paper_url) AS paper_count,
+  count(DISTINCT l.paper_url) AS paper_with_repo_count,
+  count(DISTINCT l.paper_url) / count(DISTINCT p.paper_url) AS paper_with_repo_ratio
+FROM (SELECT paper_url, CAST(date_trunc('month', date) AS DATE) AS month FROM {PAPER}) p
+LEFT JOIN link_dump l ON p.paper_url = l.paper_url
+GROUP BY month ORDER BY month ASC NULLS FIRST"""
+
+VENUE_CODE_COVERAGE_SQL = """SELECT proceeding, count(DISTINCT p.paper_url) AS paper_count,
+  count(DISTINCT l.paper_url) AS with_code_count,
+  count(DISTINCT l.paper_url) / count(DISTINCT p.paper_url) AS code_share
+FROM paper_dump p LEFT JOIN link_dump l ON p.paper_url = l.paper_url
+GROUP BY proceeding"""
+
+TOP_GITHUB_PAPER_PUBLISHERS_SQL = """SELECT string_split(repo_url, '/')[4] AS github_user,
+  count(DISTINCT paper_url) AS paper_count
+FROM link_dump GROUP BY 1 ORDER BY paper_count DESC, github_user ASC NULLS FIRST"""
+
+SHARED_REPOSITORIES_SQL = f"""SELECT k.repo_key, count(DISTINCT k.paper_url) AS paper_count,
+  count(DISTINCT CASE WHEN r.paper_url IS NOT NULL THEN k.paper_url END) AS recent_paper_count
+FROM (SELECT paper_url, {REPO_KEY} AS repo_key FROM link_dump
+      WHERE starts_with(repo_url, 'https://github.com/')) k
+LEFT JOIN (SELECT DISTINCT paper_url FROM {PAPER} WHERE date >= DATE '2023-01-01') r
+  ON k.paper_url = r.paper_url
+WHERE k.repo_key IS NOT NULL
+GROUP BY k.repo_key HAVING count(DISTINCT k.paper_url) >= 2"""

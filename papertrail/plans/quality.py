@@ -11,6 +11,7 @@ from papertrail import schemas
 from papertrail.operators import checks as C
 from papertrail.plans import dependencies as D
 from papertrail.plans import papers as P
+from papertrail.plans.oracle_sql import PARSED_DATE, REPO_KEY
 from papertrail.sources import dumps
 
 # The unique key declared for each keyed report.
@@ -95,3 +96,46 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily shard: rows, late rows and the largest lateness in days."""
     return C.shard_lateness(dumps.gh_archive(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+CHECK_REQUIRED_COLUMNS_SQL = """SELECT 'paper_dump' AS table_name, 'paper_url' AS column_name,
+  count(*) FILTER (WHERE paper_url IS NULL) AS null_count FROM paper_dump
+UNION ALL SELECT 'link_dump', 'paper_url', count(*) FILTER (WHERE paper_url IS NULL) FROM link_dump
+UNION ALL SELECT 'link_dump', 'repo_url', count(*) FILTER (WHERE repo_url IS NULL) FROM link_dump"""
+
+DUPLICATE_PAPERS_SQL = """SELECT paper_url, count(*) AS row_count,
+  count(DISTINCT (arxiv_id, title, abstract, url_abs, url_pdf, proceeding, date)) > 1 AS conflicting
+FROM paper_dump GROUP BY paper_url HAVING count(*) > 1"""
+
+DUPLICATE_LINKS_SQL = """SELECT paper_url, repo_url, count(*) AS row_count FROM link_dump
+GROUP BY paper_url, repo_url HAVING count(*) > 1"""
+
+ORPHAN_LINKS_SQL = """SELECT paper_url, count(*) AS link_count FROM link_dump
+WHERE paper_url NOT IN (SELECT paper_url FROM paper_dump WHERE paper_url IS NOT NULL)
+GROUP BY paper_url"""
+
+INVALID_PAPER_DATES_SQL = f"""SELECT paper_url, date AS date_text FROM paper_dump
+WHERE date IS NOT NULL AND ({PARSED_DATE}) IS NULL"""
+
+MALFORMED_REPO_URLS_SQL = f"""SELECT repo_url,
+  CASE WHEN NOT starts_with(repo_url, 'https://github.com/') THEN 'other_host' ELSE 'no_repo' END AS reason,
+  count(*) AS link_count
+FROM link_dump
+WHERE NOT starts_with(repo_url, 'https://github.com/') OR ({REPO_KEY}) IS NULL
+GROUP BY 1, 2"""
+
+GITHUB_LINK_SHARE_SQL = """SELECT string_split(repo_url, '/')[3] AS host, count(*) AS link_count,
+  count(*) / (SELECT count(*) FROM link_dump) AS link_share
+FROM link_dump GROUP BY 1"""
+
+DUPLICATE_EVENTS_SQL = """SELECT id, count(*) AS copies, count(DISTINCT event_date) AS shards
+FROM gh_archive GROUP BY id HAVING count(*) > 1"""
+
+SHARD_LATENESS_SQL = """SELECT event_date, count(*) AS row_count,
+  count(*) FILTER (WHERE CAST(timezone('UTC', created_at) AS DATE) < event_date) AS late_count,
+  CAST(coalesce(max(CASE WHEN CAST(timezone('UTC', created_at) AS DATE) < event_date
+       THEN event_date - CAST(timezone('UTC', created_at) AS DATE) END), 0) AS INTEGER) AS max_lag_days
+FROM gh_archive GROUP BY event_date"""
