@@ -127,3 +127,33 @@ def dependency_rows_sql(pairs: str = RECENT_PAIRS, normalize: bool = False) -> s
 
 DEPENDENCY_ROWS = dependency_rows_sql()
 FRAMEWORK_LIST = "('tensorflow', 'torch', 'theano', 'keras')"
+
+
+def window_pairs_sql(date_from: str, date_to: str) -> str:
+    """Pairs of paper rows dated in a closed window and their GitHub link rows."""
+    return f"""(SELECT p.paper_url, p.date, l.repo_url, {repo_key_sql('l.repo_url')} AS repo_key
+  FROM {PAPER} p JOIN link_dump l ON p.paper_url = l.paper_url
+  WHERE p.date BETWEEN DATE '{date_from}' AND DATE '{date_to}'
+    AND starts_with(l.repo_url, 'https://github.com/'))"""
+
+
+def refresh_runs_sql(windows: list[tuple[str, str]]) -> str:
+    """Dependency rows stored by successive runs over the given windows.
+
+    Each run skips links whose repo_url already has rows from the earlier runs.
+    """
+    parts, stored = [], []
+    for i, (lo, hi) in enumerate(windows):
+        pairs = window_pairs_sql(lo, hi)
+        if stored:
+            pairs = f"(SELECT * FROM {pairs} WHERE repo_url NOT IN (SELECT repo_url FROM ({' UNION ALL '.join(stored)})))"
+        run = f"r{i}"
+        parts.append(f"{run} AS (SELECT * FROM {dependency_rows_sql(pairs)})")
+        stored.append(f"SELECT repo_url FROM {run}")
+    union = " UNION ALL ".join(f"SELECT * FROM r{i}" for i in range(len(windows)))
+    return "WITH " + ", ".join(parts) + " " + union
+
+
+# Pushes matched once per recent pair, with their shard.
+MATCHED_ACTIVITY = f"""(SELECT e.name, e.created_at, e.event_date FROM {PUSHES} e
+  JOIN {RECENT_PAIRS} p ON p.repo_key = e.name)"""

@@ -30,6 +30,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly inside a folder; empty when it does not exist."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Creates an empty marker file, replacing any earlier one."""
     fs, p = _path(spark, path)
