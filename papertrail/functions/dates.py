@@ -24,18 +24,9 @@ def parse_date(text: Column | str) -> Column:
     Accepted after trimming: ``YYYY-M-D``, ``YYYY-M`` (day 1) or ``YYYY`` (1 January),
     optionally followed by ``T`` or a space and anything. An impossible day such as
     ``2019-02-30`` gives NULL, as does any other layout (``DD/MM/YYYY``, empty text).
+    One regular expression isolates the date part; the cast checks the calendar.
     """
-    c = _col(text)
-    year = F.regexp_extract(c, DATE_TEXT, 1)
-    month = F.regexp_extract(c, DATE_TEXT, 2)
-    day = F.regexp_extract(c, DATE_TEXT, 3)
-    canonical = F.concat_ws(
-        "-",
-        year,
-        F.when(month == "", F.lit("1")).otherwise(month),
-        F.when(day == "", F.lit("1")).otherwise(day),
-    )
-    return F.when(year != "", canonical).try_cast("date")
+    return F.nullif(F.regexp_extract(_col(text), DATE_TEXT, 1), F.lit("")).try_cast("date")
 
 
 def month_of_date(d: Column | str) -> Column:

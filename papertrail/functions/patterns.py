@@ -17,7 +17,8 @@ MANIFEST_PATHS = (REQUIREMENTS_PATH, PYPROJECT_PATH)
 
 # Date text: a four-digit year, optional month and day of one or two digits, then
 # optionally 'T' or white space and anything. Surrounding white space is allowed.
-DATE_TEXT = r"(?s)^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T\s].*)?$"
+# Group 1 is the date part, which a date cast reads as yyyy, yyyy-m or yyyy-m-d.
+DATE_TEXT = r"(?s)^\s*(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[T\s].*)?$"
 
 # Raw requirement token: a line up to its first '#', '<', '=' or '>'.
 REQ_TOKEN = r"^[^#<=>]*"

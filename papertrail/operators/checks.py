@@ -52,13 +52,18 @@ def duplicate_papers(paper_dump: DataFrame) -> DataFrame:
 
     ``conflicting`` compares arxiv_id, title, abstract, url_abs, url_pdf, proceeding and
     the raw date text exactly, NULL equal to NULL: the rows agree when the least and
-    the greatest of their field tuples are the same tuple.
+    the greatest of their field tuples are the same tuple. Repeated paper_url values
+    are found first with a plain count, so only their rows (a small share) carry the
+    long text fields into the comparison.
     """
+    repeated = (
+        paper_dump.groupBy("paper_url").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("paper_url")
+    )
     fields = F.struct("arxiv_id", "title", "abstract", "url_abs", "url_pdf", "proceeding", "date")
     return (
-        paper_dump.groupBy("paper_url")
+        paper_dump.join(repeated, "paper_url", "left_semi")
+        .groupBy("paper_url")
         .agg(F.count(F.lit(1)).alias("row_count"), F.min(fields).alias("_lo"), F.max(fields).alias("_hi"))
-        .where(F.col("row_count") > 1)
         .select("paper_url", "row_count", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"))
     )
 

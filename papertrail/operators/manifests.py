@@ -40,16 +40,15 @@ def chosen_manifests(repo_file: DataFrame) -> DataFrame:
     """Each repository's manifest: root ``requirements.txt`` when readable, even empty,
     else root ``pyproject.toml`` when readable. One row per ``name``.
 
-    A repository has at most one row per path, so the choice is a small aggregation
-    per name that keeps the preferred (path, text).
+    A repository has at most one row per path, so the choice is the readable
+    requirements files plus the readable pyproject files of repositories without one:
+    a union and an anti-join, both hash-partitioned, with no sort of file texts.
     """
-    rank = F.when(F.col("path") == REQUIREMENTS_PATH, F.lit(0)).otherwise(F.lit(1))
-    return (
-        readable_manifests(repo_file)
-        .groupBy("name")
-        .agg(F.min_by(F.struct("path", "text"), rank).alias("m"))
-        .select("name", F.col("m.path").alias("path"), F.col("m.text").alias("text"))
-    )
+    readable = readable_manifests(repo_file)
+    requirements = readable.where(F.col("path") == REQUIREMENTS_PATH)
+    pyproject = readable.where(F.col("path") == PYPROJECT_PATH)
+    fallback = pyproject.join(requirements.select("name"), "name", "left_anti")
+    return requirements.unionByName(fallback)
 
 
 def resolve_manifest(keys: DataFrame, repo_file: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 
 from papertrail import schemas
 from papertrail.operators import activity as A
-from papertrail.operators import checks as C
 from papertrail.operators import links as L
 from papertrail.operators import manifests as M
 from papertrail.operators import reports as R
@@ -235,9 +234,17 @@ def build_reports(spark: SparkSession, root: str) -> DataFrame:
     for name, plan in report_plans(spark, root).items():
         W.write_overwrite(plan, root, name)
         stored = W.scan_table(spark, root, name)
-        if name in REPORT_KEYS and C.check_unique(stored, REPORT_KEYS[name]).limit(1).count():
-            raise ReportKeyError(f"report {name} repeats values of {REPORT_KEYS[name]}")
-        counts.append((name, stored.count()))
+        if name in REPORT_KEYS:
+            key = REPORT_KEYS[name]
+            per_key = stored.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+            summary = per_key.agg(
+                F.sum("n").alias("rows"), F.max(F.when(F.col(key).isNotNull(), F.col("n"))).alias("most")
+            ).first()
+            if summary["most"] is not None and summary["most"] > 1:
+                raise ReportKeyError(f"report {name} repeats values of {key}")
+            counts.append((name, summary["rows"] or 0))
+        else:
+            counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "report string, row_count long")
 
 

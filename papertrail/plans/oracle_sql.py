@@ -6,7 +6,8 @@ tests can compare the Spark plans with an independent engine. DuckDB lists are
 one-based and its regular expressions are RE2, hence small differences in spelling.
 """
 
-# Parsed date of the raw ``date`` text (see functions.dates.parse_date).
+# Parsed date of the raw ``date`` text (see functions.dates.parse_date), spelled out
+# field by field so that it does not lean on either engine's date-cast leniency.
 DATE_RE = r"(?s)^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T\s].*)?$"
 
 PARSED_DATE = (
