@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,19 +112,24 @@ def deps_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
 def dependency_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unordered package pairs used together by at least ten linked repositories.
 
-    Frequent pairs are mined with FP-growth over the repositories' package sets, which
-    grows conditional trees per item instead of emitting every pair of each set. The
-    support fraction is set just under ten repositories, so the threshold is exact.
+    Each repository's distinct packages, sorted, form a sequence; frequent patterns of
+    length two in such sequences are exactly the pairs ``a < b`` present together.
+    They are mined with PrefixSpan, capped at length two so that a manifest copied
+    into many repositories cannot blow up into all its subsets, and distributed over
+    prefix projections rather than by emitting each repository's pairs. The support
+    fraction is set just under ten repositories, so the threshold is exact.
     """
-    baskets = repo_package_sets(spark, data_dir).select(F.col("packages").alias("items"))
-    n = baskets.count()
+    sets = repo_package_sets(spark, data_dir)
+    sequences = sets.select(F.transform(F.array_sort("packages"), lambda p: F.array(p)).alias("sequence"))
+    n = sequences.count()
     if n < MIN_PAIR_REPOS:
         return spark.createDataFrame([], "dep_a string, dep_b string, repo_count long")
-    model = FPGrowth(itemsCol="items", minSupport=(MIN_PAIR_REPOS - 0.5) / n, minConfidence=1.0).fit(baskets)
-    pairs = model.freqItemsets.where(F.size("items") == 2)
-    a, b = F.get("items", 0), F.get("items", 1)
-    return pairs.select(
-        F.least(a, b).alias("dep_a"), F.greatest(a, b).alias("dep_b"), F.col("freq").alias("repo_count")
+    miner = PrefixSpan(minSupport=(MIN_PAIR_REPOS - 0.5) / n, maxPatternLength=2, sequenceCol="sequence")
+    patterns = miner.findFrequentSequentialPatterns(sequences).where(F.size("sequence") == 2)
+    return patterns.select(
+        F.get(F.get("sequence", 0), 0).alias("dep_a"),
+        F.get(F.get("sequence", 1), 0).alias("dep_b"),
+        F.col("freq").alias("repo_count"),
     )
 
 

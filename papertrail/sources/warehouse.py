@@ -19,7 +19,6 @@ One writer per table is assumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from papertrail import schemas
@@ -125,18 +124,17 @@ def write_append(df: DataFrame, root: str, name: str) -> None:
     df.write.mode("append").parquet(table_path(root, name))
 
 
-def replace_partitions(df: DataFrame, root: str, name: str, files_per_partition: int = 4) -> None:
+def replace_partitions(df: DataFrame, root: str, name: str) -> None:
     """Replaces exactly the partitions that ``df`` has rows for (dynamic overwrite).
 
     New partition folders are moved into place when the job commits, so a failed job
     leaves the table as it was and a repeated one leaves it unchanged. Rows are
-    clustered by partition value plus a hash bucket, so each partition gets at most
-    ``files_per_partition`` files and a hot partition is still written by several tasks.
+    rebalanced by partition value before writing: adaptive execution coalesces small
+    partitions into one file each and splits a hot partition over several tasks.
     """
     part = PARTITIONED[name]
-    bucket = F.pmod(F.xxhash64(*[c for c in df.columns if c != part]), F.lit(files_per_partition))
     (
-        df.repartition(F.col(part), bucket)
+        df.hint("rebalance", part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)
