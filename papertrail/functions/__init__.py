@@ -22,6 +22,7 @@ from papertrail.functions.payloads import (
     requirement_tokens,
 )
 from papertrail.functions.urls import (
+    canonical_repo_key,
     github_owner,
     is_github_link,
     key_owner,
@@ -31,6 +32,7 @@ from papertrail.functions.urls import (
 )
 
 __all__ = [
+    "canonical_repo_key",
     "FRAMEWORKS",
     "GITHUB_PREFIX",
     "MANIFEST_PATHS",

@@ -59,3 +59,14 @@ def github_owner(url: Column | str) -> Column:
 def key_owner(key: Column | str) -> Column:
     """Text of a repository key before its first ``/``."""
     return F.substring_index(_col(key), "/", 1)
+
+
+def canonical_repo_key(key: Column | str) -> Column:
+    """A repository key reduced to the spelling-independent form ``owner/repo``.
+
+    Drops a query string or fragment and surrounding white space, lower-cases, then
+    drops a trailing ``/`` and a ``.git`` suffix. Used only to find links whose exact key
+    misses a repository that differs in spelling; matching itself stays exact.
+    """
+    c = F.lower(F.trim(F.regexp_replace(_col(key), r"[?#].*$", "")))
+    return F.regexp_replace(c, r"(\.git)?/?$", "")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrail import schemas
+from papertrail.functions import canonical_repo_key
 from papertrail.operators import checks as C
+from papertrail.operators import links as L
 from papertrail.plans import dependencies as D
 from papertrail.plans import papers as P
 from papertrail.plans.oracle_sql import PARSED_DATE, REPO_KEY
@@ -98,6 +100,33 @@ def shard_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.shard_lateness(dumps.gh_archive(spark, data_dir))
 
 
+
+def link_spelling_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GitHub link keys that match no archive repository exactly but do after spelling.
+
+    Keys are matched exactly by the activity jobs, so a link written with other letter
+    case, a ``.git`` suffix, a query string or trailing characters finds none of its
+    repository's events. One row per such link key and archive spelling: ``repo_key``,
+    ``archive_name``, ``link_rows`` (link_dump rows with the key), ``events`` (archive
+    rows of that spelling).
+    """
+    keys = (
+        L.key_links(dumps.link_dump(spark, data_dir))
+        .groupBy("repo_key")
+        .agg(F.count(F.lit(1)).alias("link_rows"))
+    )
+    names = (
+        dumps.gh_archive(spark, data_dir)
+        .groupBy(F.col("repo.name").alias("archive_name"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    unmatched = keys.join(names.select(F.col("archive_name").alias("repo_key")), "repo_key", "left_anti")
+    return (
+        unmatched.withColumn("canon", canonical_repo_key("repo_key"))
+        .join(names.withColumn("canon", canonical_repo_key("archive_name")), "canon")
+        .select("repo_key", "archive_name", "link_rows", "events")
+    )
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -139,3 +168,12 @@ SHARD_LATENESS_SQL = """SELECT event_date, count(*) AS row_count,
   CAST(coalesce(max(CASE WHEN CAST(timezone('UTC', created_at) AS DATE) < event_date
        THEN event_date - CAST(timezone('UTC', created_at) AS DATE) END), 0) AS INTEGER) AS max_lag_days
 FROM gh_archive GROUP BY event_date"""
+
+LINK_SPELLING_MISMATCHES_SQL = f"""WITH k AS (
+  SELECT {REPO_KEY} AS repo_key, count(*) AS link_rows FROM link_dump
+  WHERE starts_with(repo_url, 'https://github.com/') AND {REPO_KEY} IS NOT NULL GROUP BY 1),
+n AS (SELECT repo.name AS archive_name, count(*) AS events FROM gh_archive GROUP BY 1),
+c AS (SELECT *, regexp_replace(lower(trim(regexp_replace(repo_key, '[?#].*$', ''))), '(\\.git)?/?$', '') AS canon
+      FROM k WHERE repo_key NOT IN (SELECT archive_name FROM n))
+SELECT c.repo_key, n.archive_name, c.link_rows, n.events FROM c
+JOIN n ON c.canon = regexp_replace(lower(trim(regexp_replace(n.archive_name, '[?#].*$', ''))), '(\\.git)?/?$', '')"""

@@ -157,3 +157,21 @@ def test_utc_boundaries_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row.d == dt.date(2024, 3, 1)
     assert row.m.startswith("2024-02-29T16:00") or row.m.startswith("2024-03-01T00:00Z")
+
+
+CANONICAL = [
+    ("Owner/Repo", "owner/repo"),
+    ("owner/repo.git", "owner/repo"),
+    ("owner/repo/", "owner/repo"),
+    ("owner/repo ", "owner/repo"),
+    ("owner/repo?tab=readme", "owner/repo"),
+    ("owner/Repo.GIT", "owner/repo"),
+]
+
+
+@pytest.mark.parametrize("key,canon", CANONICAL)
+def test_canonical_repo_key(spark, key, canon):
+    from papertrail.functions import canonical_repo_key
+
+    row = spark.createDataFrame([(key,)], "k string").select(canonical_repo_key("k").alias("c")).first()
+    assert row.c == canon

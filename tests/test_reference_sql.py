@@ -28,6 +28,7 @@ CASES = {
     "github_link_share": (Q.github_link_share, Q.GITHUB_LINK_SHARE_SQL),
     "duplicate_events": (Q.duplicate_events, Q.DUPLICATE_EVENTS_SQL),
     "shard_lateness": (Q.shard_lateness, Q.SHARD_LATENESS_SQL),
+    "link_spelling_mismatches": (Q.link_spelling_mismatches, Q.LINK_SPELLING_MISMATCHES_SQL),
     "decode_file_payload": (D.decode_file_payload, D.DECODE_FILE_PAYLOAD_SQL),
     "resolve_manifest": (D.resolve_manifest, D.RESOLVE_MANIFEST_SQL),
     "requirements_deps": (D.requirements_deps, D.REQUIREMENTS_DEPS_SQL),
