@@ -35,7 +35,8 @@ def decode_file_payload(body: Column | str) -> Column:
 
     Takes ``content`` and ``encoding`` from the JSON body. Base64 content is cleaned of
     characters outside the alphabet (line wraps) and decoded; bytes that are not valid
-    UTF-8 give NULL, and a byte-order mark stays. Any other or missing encoding passes
+    UTF-8 give NULL, and a byte-order mark stays. Padding inside the text or surplus
+    padding gives NULL; a missing final padding is tolerated. Any other or missing encoding passes
     the content through. A NULL body, unparseable JSON or missing content give NULL.
     """
     payload = F.from_json(_col(body), PAYLOAD_SCHEMA)

@@ -249,7 +249,7 @@ def heavy_pushed_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 PUSH_EVENTS_DAY_SQL = """SELECT repo.name AS name, created_at FROM gh_archive
 WHERE event_date = DATE '2024-02-29' AND type = 'PushEvent'"""

@@ -183,7 +183,7 @@ def pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.pending_links(paper, links, stored, *WORK_WINDOW).select("paper_url", "repo_url")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 DECODE_FILE_PAYLOAD_SQL = f"SELECT * FROM {Q.DECODED}"
 

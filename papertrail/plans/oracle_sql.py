@@ -1,6 +1,6 @@
-"""DuckDB expressions shared by the reference SQL of the queries.
+"""DuckDB expressions shared by the oracle SQL of the queries.
 
-The reference SQL states what a query returns in plain SQL over the raw tables
+The oracle SQL states what a query returns in plain SQL over the raw tables
 (registered as views ``paper_dump``, ``link_dump``, ``repo_file``, ``gh_archive``), so
 tests can compare the Spark plans with an independent engine. DuckDB lists are
 one-based and its regular expressions are RE2, hence small differences in spelling.

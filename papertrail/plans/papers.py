@@ -107,7 +107,7 @@ def owner_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 
 PAPERS_IN_WINDOW_SQL = f"SELECT * FROM {PAPER} WHERE date BETWEEN DATE '2023-06-01' AND DATE '2023-06-30'"

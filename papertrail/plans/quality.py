@@ -127,7 +127,7 @@ def link_spelling_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("repo_key", "archive_name", "link_rows", "events")
     )
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 
 CHECK_REQUIRED_COLUMNS_SQL = """SELECT 'paper_dump' AS table_name, 'paper_url' AS column_name,

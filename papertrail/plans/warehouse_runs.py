@@ -142,7 +142,7 @@ def materialize_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.materialize_sql(spark, YEARLY_GITHUB_SHARE_SQL, root, "yearly_github_share", args={"first_year": 2012})
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 LOAD_PAPERS_SQL = f"SELECT * FROM {Q.PAPER}"
 

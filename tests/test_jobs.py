@@ -1,4 +1,4 @@
-"""The warehouse jobs, replayed into fresh folders and compared with reference SQL."""
+"""The warehouse jobs, replayed into fresh folders and compared with oracle SQL."""
 
 import pytest
 
@@ -16,7 +16,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_oracle_sql(spark, sf001, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, sf001), sf001, sql)
 

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, on a scale folder and the odd-rows copy."""
+"""Each query against its oracle SQL in DuckDB, on a scale folder and the odd-rows copy."""
 
 import pytest
 
@@ -75,12 +75,12 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_oracle_sql(spark, sf001, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, sf001), sf001, sql, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_oracle_sql_on_odd_rows(spark, odd, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd), odd, sql, ordered=name in ORDERED)
