@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,7 +168,9 @@ def refresh_activity(
 
     A first run loads every shard of yesterday's calendar year; later runs load
     yesterday's shard. The shards loaded are replaced, including shards that now
-    have no rows; other shards keep their history.
+    have no rows; other shards keep their history. A loaded shard that the write left
+    untouched (its file names are unchanged) got no rows and is cleared; this needs
+    only folder listings, not a second pass over the data.
     """
     run_date = _date(run_date)
     yesterday = run_date - dt.timedelta(days=1)
@@ -178,15 +179,11 @@ def refresh_activity(
     W.ensure_table(spark, root, ACTIVITY)
     pushes = dumps.push_events(dumps.scan_events_range(events, first, last))
     matched = A.match_activity(pushes, L.recent_pairs(paper, links, since), distinct_repos)
-    matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        present = {r[0] for r in matched.select("event_date").distinct().collect()}
-        W.replace_partitions(matched, root, ACTIVITY)
-    finally:
-        matched.unpersist()
-    for value in W.committed_partitions(spark, root, ACTIVITY):
-        shard = dt.date.fromisoformat(value)
-        if first <= shard <= last and shard not in present:
+    before = W.partition_files(spark, root, ACTIVITY, lambda v: first <= dt.date.fromisoformat(v) <= last)
+    W.replace_partitions(matched, root, ACTIVITY)
+    after = W.partition_files(spark, root, ACTIVITY, lambda v: v in before)
+    for value, names in before.items():
+        if after.get(value) == names:
             W.clear_partition(spark, root, ACTIVITY, value)
     if backfill:
         W.mark(spark, root, ACTIVITY, BACKFILL_MARK)

@@ -2,7 +2,8 @@
 
 Adaptive execution re-plans joins from measured sizes (broadcasting a side only when
 its shuffle output is small, splitting skewed partitions otherwise) and coalesces
-small shuffle partitions. Event-time logic is computed in UTC explicitly, so the
+small shuffle partitions. Skewed joins are split even when that costs an extra
+shuffle downstream, since a hot repository can hold a large share of the archive. Event-time logic is computed in UTC explicitly, so the
 session time zone does not change results; UTC is still set for readable output.
 """
 
@@ -14,6 +15,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",

@@ -158,6 +158,17 @@ def committed_partitions(spark: SparkSession, root: str, name: str) -> list[str]
     return [d[len(prefix):] for d in fs.list_dirs(spark, table_path(root, name)) if d.startswith(prefix)]
 
 
+def partition_files(spark: SparkSession, root: str, name: str, keep=lambda value: True) -> dict[str, frozenset]:
+    """File names in each partition whose value passes ``keep``: a cheap change check."""
+    part = PARTITIONED[name]
+    base = table_path(root, name)
+    return {
+        value: frozenset(fs.list_files(spark, f"{base}/{part}={value}"))
+        for value in committed_partitions(spark, root, name)
+        if keep(value)
+    }
+
+
 def mark(spark: SparkSession, root: str, name: str, marker: str) -> None:
     """Writes a marker file next to a table's data, after a step has committed."""
     fs.touch(spark, f"{table_path(root, name)}/_{marker}")

@@ -25,3 +25,36 @@ def test_job_matches_oracle_sql(spark, sf001, name):
 def test_job_on_odd_rows(spark, odd, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd), odd, sql)
+
+
+def test_reloaded_shard_without_rows_is_cleared(spark):
+    import datetime as dt
+
+    from papertrail.plans import jobs as J
+    from papertrail.sources import warehouse as W
+    from papertrail.sources.fs import scratch_folder
+
+    def ts(day, hour):
+        return dt.datetime(2024, 3, day, hour, tzinfo=dt.timezone.utc)
+
+    events = spark.createDataFrame(
+        [
+            (1, "PushEvent", (1, "a/b"), ts(10, 9), dt.date(2024, 3, 10)),
+            (2, "PushEvent", (1, "a/b"), ts(11, 9), dt.date(2024, 3, 11)),
+            (3, "WatchEvent", (1, "a/b"), ts(11, 10), dt.date(2024, 3, 11)),
+        ],
+        "id long, type string, repo struct<id:long,name:string>, created_at timestamp, event_date date",
+    )
+    paper = spark.createDataFrame([("p1", dt.date(2024, 1, 5))], "paper_url string, date date")
+    linked = spark.createDataFrame([("p1", "https://github.com/a/b")], "paper_url string, repo_url string")
+    unlinked = spark.createDataFrame([("p1", "https://gitlab.com/a/b")], "paper_url string, repo_url string")
+    root = scratch_folder(spark, "test-clear-shard")
+
+    first = J.refresh_activity(spark, root, events, paper, linked, "2025-01-01")
+    assert first.backfill
+    assert W.scan_table(spark, root, J.ACTIVITY).count() == 2
+
+    daily = J.refresh_activity(spark, root, events, paper, unlinked, "2024-03-11")
+    assert not daily.backfill and daily.first_shard == dt.date(2024, 3, 10)
+    rows = [(r.name, r.event_date) for r in W.scan_table(spark, root, J.ACTIVITY).collect()]
+    assert rows == [("a/b", dt.date(2024, 3, 11))]
