@@ -183,6 +183,34 @@ def pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.pending_links(paper, links, stored, *WORK_WINDOW).select("paper_url", "repo_url")
 
 
+
+def framework_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publication year and framework, the share of linked repositories using it.
+
+    Repositories count once per year in which a dated paper links them (GitHub links
+    with a key and a manifest). A repository uses a framework when its normalized
+    package names include it exactly. Every framework gets a row for every year with
+    manifests, zero included. Columns: ``year``, ``dl_framework``, ``framework_repos``,
+    ``manifest_repos``, ``share``.
+    """
+    pairs = L.dated_pairs(paper_table(spark, data_dir), link_table(spark, data_dir))
+    year_keys = pairs.where(F.col("repo_key").isNotNull()).select(
+        F.year("date").alias("year"), "repo_key"
+    ).distinct()
+    names = M.manifest_token_arrays(dumps.repo_file(spark, data_dir), normalize=True)
+    uses = year_keys.join(names, "repo_key").select(
+        "year", F.explode(framework_array()).alias("dl_framework"), "tokens"
+    )
+    return (
+        uses.groupBy("year", "dl_framework")
+        .agg(
+            F.count_if(F.array_contains("tokens", F.col("dl_framework"))).alias("framework_repos"),
+            F.count(F.lit(1)).alias("manifest_repos"),
+        )
+        .withColumn("share", F.col("framework_repos").cast("double") / F.col("manifest_repos").cast("double"))
+        .select(F.col("year").cast("int"), "dl_framework", "framework_repos", "manifest_repos", "share")
+    )
+
 # ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 DECODE_FILE_PAYLOAD_SQL = f"SELECT * FROM {Q.DECODED}"
@@ -251,3 +279,15 @@ _STORED_PAIRS = f"(SELECT * FROM {_DATED_PAIRS} WHERE date BETWEEN DATE '2023-01
 PENDING_LINKS_SQL = f"""SELECT paper_url, repo_url FROM {_DATED_PAIRS}
 WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
   AND repo_url NOT IN (SELECT repo_url FROM {Q.dependency_rows_sql(_STORED_PAIRS)})"""
+
+FRAMEWORK_SHARE_BY_YEAR_SQL = f"""WITH yk AS (
+  SELECT DISTINCT CAST(year(date) AS INTEGER) AS year, repo_key FROM {_DATED_PAIRS} WHERE repo_key IS NOT NULL),
+m AS (SELECT yk.year, yk.repo_key FROM yk JOIN {Q.CHOSEN} c ON c.name = yk.repo_key),
+t AS (SELECT DISTINCT name, repo_dep FROM {Q.manifest_tokens_sql(normalize=True)}),
+f AS (SELECT unnest(['tensorflow', 'torch', 'theano', 'keras']) AS dl_framework)
+SELECT m.year, f.dl_framework,
+  count(*) FILTER (WHERE t.name IS NOT NULL) AS framework_repos,
+  count(*) AS manifest_repos,
+  count(*) FILTER (WHERE t.name IS NOT NULL) / count(*) AS share
+FROM m CROSS JOIN f LEFT JOIN t ON t.name = m.repo_key AND t.repo_dep = f.dl_framework
+GROUP BY m.year, f.dl_framework"""

@@ -45,6 +45,7 @@ CASES = {
     "unresolved_manifests": (D.unresolved_manifests, D.UNRESOLVED_MANIFESTS_SQL),
     "framework_papers_by_month": (D.framework_papers_by_month, D.FRAMEWORK_PAPERS_BY_MONTH_SQL),
     "pending_links": (D.pending_links, D.PENDING_LINKS_SQL),
+    "framework_share_by_year": (D.framework_share_by_year, D.FRAMEWORK_SHARE_BY_YEAR_SQL),
     "push_events_day": (A.push_events_day, A.PUSH_EVENTS_DAY_SQL),
     "push_events_year": (A.push_events_year, A.PUSH_EVENTS_YEAR_SQL),
     "match_activity": (A.match_activity, A.MATCH_ACTIVITY_SQL),
