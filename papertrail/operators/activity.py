@@ -1,10 +1,11 @@
 """Matching archive pushes to repositories linked by papers, and activity measures.
 
 Pushes are the large side. Link pairs are first reduced to one row per repository key
-(with the number of pairs), so the join has one small row per key: adaptive execution
-can broadcast it when the measured size allows, or split a hot repository's partition
-of pushes across tasks (skew join) when it does not. The fan-out to one row per pair
-happens after the join, inside the same task.
+(with the number of pairs), so the join has one small row per key, which adaptive
+execution broadcasts when its measured size allows. Otherwise the join is salted:
+repositories holding more than a small share of the pushes are spread over many
+tasks (see ``operators.skew``). The fan-out to one row per pair happens after the
+join, inside the same task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from papertrail.functions import utc_date
 from papertrail.operators.links import pairs_per_key
+from papertrail.operators.skew import salted_join
 
 
 def match_activity(pushes: DataFrame, pairs: DataFrame, distinct_repos: bool = False) -> DataFrame:
@@ -26,8 +28,8 @@ def match_activity(pushes: DataFrame, pairs: DataFrame, distinct_repos: bool = F
     counts = pairs_per_key(pairs)
     if distinct_repos:
         keys = counts.select(F.col("repo_key").alias("name"))
-        return pushes.join(keys, "name", "left_semi").select("name", "created_at", "event_date")
-    joined = pushes.join(counts.withColumnRenamed("repo_key", "name"), "name")
+        return salted_join(pushes, keys, "name", "left_semi").select("name", "created_at", "event_date")
+    joined = salted_join(pushes, counts.withColumnRenamed("repo_key", "name"), "name")
     return joined.select(
         "name", "created_at", "event_date", F.explode(F.array_repeat(F.lit(0), F.col("pairs").cast("int"))).alias("_copy")
     ).drop("_copy")
@@ -49,8 +51,8 @@ def push_rows(events: DataFrame) -> DataFrame:
 
 
 def pushes_to_keys(pushes: DataFrame, keys: DataFrame, key: str = "repo_key") -> DataFrame:
-    """Push rows whose ``name`` is one of the distinct keys (a semi-join)."""
-    return pushes.join(keys.select(F.col(key).alias("name")).distinct(), "name", "left_semi")
+    """Push rows whose ``name`` is one of the distinct keys (a salted semi-join)."""
+    return salted_join(pushes, keys.select(F.col(key).alias("name")).distinct(), "name", "left_semi")
 
 
 def repo_activity_summary(pushes: DataFrame) -> DataFrame:
