@@ -7,7 +7,8 @@ label changes; each round's labels are checkpointed to the session's checkpoint
 directory so lineage stays short and a lost executor recomputes one round only.
 
 Every step is a join or an aggregation over edges, so no component, however large,
-is collected into one task: a high-degree node is reduced by partial aggregation.
+is collected into one task: a high-degree node is reduced by partial aggregation, and
+its edges are salted across tasks in the joins (hot nodes are found once, up front).
 At the fixpoint each component's label is its least left node (byte order of UTF-8,
 which is code-point order).
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from papertrail.operators.skew import hot_values, salted_join
 from papertrail.sources.fs import checkpoint_root
 
 
@@ -29,12 +31,19 @@ def component_labels(edges: DataFrame, left: str, right: str) -> DataFrame:
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
+    hot_left, hot_right = hot_values(e, "l"), hot_values(e, "r")
     labels = e.select(F.col("l").alias("node"), F.col("l").alias("label")).distinct().checkpoint()
     while True:
-        right_labels = e.join(labels.withColumnRenamed("node", "l"), "l").groupBy("r").agg(
-            F.min("label").alias("rlab")
+        right_labels = (
+            salted_join(e, labels.withColumnRenamed("node", "l"), "l", hot=hot_left)
+            .groupBy("r")
+            .agg(F.min("label").alias("rlab"))
+        )
+        spread = (
+            salted_join(e, right_labels, "r", hot=hot_right)
+            .groupBy(F.col("l").alias("node"))
+            .agg(F.min("rlab").alias("label"))
         )
-        spread = e.join(right_labels, "r").groupBy(F.col("l").alias("node")).agg(F.min("rlab").alias("label"))
         parents = spread.select(F.col("node").alias("label"), F.col("label").alias("parent"))
         jumped = spread.join(parents, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from papertrail import schemas
 from papertrail.functions import is_github_link, parse_date, repo_key
+from papertrail.operators.skew import salted_join
 
 # Papers dated on or after this day count as recent.
 DEFAULT_SINCE = dt.date(2023, 1, 1)
@@ -134,4 +135,4 @@ def pending_links(
     """
     items = dated_pairs(paper, links, date_from, date_to).select("paper_url", "repo_url", "repo_key")
     stored = deps.select("repo_url").distinct()
-    return items.join(stored, "repo_url", "left_anti").select("paper_url", "repo_url", "repo_key")
+    return salted_join(items, stored, "repo_url", "left_anti").select("paper_url", "repo_url", "repo_key")

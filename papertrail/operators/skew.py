@@ -53,11 +53,13 @@ def salted_join(
 ) -> DataFrame:
     """``big.join(small, column, how)`` with hot keys of ``big`` spread over salts.
 
-    ``how`` is ``inner`` or ``left_semi``. ``hot`` defaults to :func:`hot_values` of
-    ``big``; with no hot key this is a plain join.
+    ``how`` is ``inner``, ``left_semi`` or ``left_anti``: each big row looks only at the
+    copy of the small side with its own salt, so all three keep their meaning.
+    ``hot`` defaults to :func:`hot_values` of ``big``; with no hot key this is a plain
+    join.
     """
-    if how not in ("inner", "left_semi"):
-        raise ValueError(f"salted_join supports inner and left_semi joins, not {how}")
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"salted_join supports inner, left_semi and left_anti joins, not {how}")
     hot = hot_values(big, column) if hot is None else hot
     if not hot:
         return big.join(small, column, how)

@@ -23,13 +23,13 @@ def test_hot_values_are_bounded_by_share(spark, frames):
     assert len(hot_values(big, "name", share=0.01)) <= 100
 
 
-@pytest.mark.parametrize("how", ["inner", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, frames, how):
     big, small = frames
     plain = Counter(map(tuple, big.join(small, "name", how).collect()))
     salted = Counter(map(tuple, salted_join(big, small, "name", how, buckets=16).collect()))
     assert salted == plain
-    assert sum(salted.values()) > 400
+    assert sum(salted.values()) > (2 if how == "left_anti" else 400)
 
 
 def test_salted_join_rejects_outer_joins(spark, frames):
