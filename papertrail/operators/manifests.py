@@ -19,7 +19,6 @@ from papertrail.functions import (
     requirement_tokens,
 )
 from papertrail.functions.patterns import MANIFEST_PATHS, PYPROJECT_PATH, REQUIREMENTS_PATH
-from papertrail.operators.skew import salted_join
 
 
 def decoded_files(repo_file: DataFrame, root_only: bool = False) -> DataFrame:
@@ -96,10 +95,9 @@ def extract_dependencies(pairs: DataFrame, repo_file: DataFrame, normalize: bool
     ``pairs`` needs ``paper_url``, ``repo_url`` and ``repo_key``. Pairs with a NULL key
     or no manifest give nothing; an empty requirements file gives nothing and does
     not fall back to pyproject. Output: ``paper_url``, ``repo_url``, ``repo_dep``.
-    A repository linked by a large share of the pairs is salted across tasks.
+    Both join inputs reach the join through plain shuffles, so adaptive execution can
+    split the partition of a repository linked by a large share of the pairs.
     """
     tokens = manifest_token_arrays(repo_file, normalize).select("repo_key", "tokens")
     keyed = pairs.select("paper_url", "repo_url", "repo_key").where(F.col("repo_key").isNotNull())
-    return salted_join(keyed, tokens, "repo_key").select(
-        "paper_url", "repo_url", F.explode("tokens").alias("repo_dep")
-    )
+    return keyed.join(tokens, "repo_key").select("paper_url", "repo_url", F.explode("tokens").alias("repo_dep"))
