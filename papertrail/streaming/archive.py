@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from papertrail import schemas
 from papertrail.functions import month_of_timestamp, utc_date
 from papertrail.operators import links as L
+from papertrail.operators.skew import hot_values, salted_join
 from papertrail.sources import warehouse as W
 
 
@@ -43,17 +44,29 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool, query_name: str
     return w.trigger(availableNow=True) if available_now else w
 
 
-def matched_push_stream(events: DataFrame, paper: DataFrame, links: DataFrame) -> DataFrame:
+def hot_repositories(history: DataFrame) -> list:
+    """Repositories holding a large share of the pushes already landed (bounded list).
+
+    Streams cannot be counted ahead of time, so hot keys for salting the stream-static
+    join are taken from the archive history; busy repositories stay busy.
+    """
+    return hot_values(history.where(F.col("type") == "PushEvent").select(F.col("repo.name").alias("name")), "name")
+
+
+def matched_push_stream(
+    events: DataFrame, paper: DataFrame, links: DataFrame, hot: list | None = None
+) -> DataFrame:
     """Pushes of the stream to repositories of recent pairs, once per pair.
 
     A stream-static join against one row per repository key with its pair count; the
-    fan-out to one row per pair happens after the join.
+    fan-out to one row per pair happens after the join. Rows of ``hot`` repositories
+    are salted over many tasks.
     """
     counts = L.pairs_per_key(L.recent_pairs(paper, links)).withColumnRenamed("repo_key", "name")
     pushes = events.where(F.col("type") == "PushEvent").select(
         F.col("repo.name").alias("name"), "created_at", "event_date"
     )
-    joined = pushes.join(counts, "name")
+    joined = salted_join(pushes, counts, "name", hot=hot or [])
     return joined.select(
         "name",
         "created_at",
@@ -70,9 +83,10 @@ def start_push_activity(
     checkpoint: str,
     available_now: bool = True,
     query_name: str | None = None,
+    hot: list | None = None,
 ) -> StreamingQuery:
     """Appends pushes to repositories of recent papers to a Parquet table as they arrive."""
-    matched = matched_push_stream(events, paper, links)
+    matched = matched_push_stream(events, paper, links, hot)
     return (
         _writer(matched, checkpoint, available_now, query_name)
         .format("parquet")
@@ -91,13 +105,14 @@ def start_repo_actions(
     table: str = "repo_actions",
     available_now: bool = True,
     query_name: str | None = None,
+    hot: list | None = None,
 ) -> StreamingQuery:
     """Keeps activity counts per UTC month and repository up to date.
 
     Counts live in the state store; after each batch the complete result replaces
     the table (a new version, committed atomically). Late rows update their month.
     """
-    matched = matched_push_stream(events, paper, links)
+    matched = matched_push_stream(events, paper, links, hot)
     counts = matched.groupBy(
         month_of_timestamp("created_at").alias("push_month"), F.col("name").alias("repo")
     ).agg(F.count(F.lit(1)).alias("push_count"))
