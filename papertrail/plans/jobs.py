@@ -59,10 +59,11 @@ def _guard_required(df: DataFrame, columns: list[str], table: str) -> DataFrame:
 def load_papers(spark: SparkSession, dump_path: str, root: str) -> str:
     """Full refresh of ``paper`` from the papers dump; returns the committed version folder.
 
-    Declared columns only, the date parsed, every row kept. Any NULL ``paper_url``
-    fails the write, leaving the previous version readable and current.
+    Declared columns only, the date parsed, every row kept; author and tag lists are
+    not read. Any NULL ``paper_url`` fails the write, leaving the previous version
+    readable and current.
     """
-    raw = dumps.scan_dump(spark, dump_path, schemas.PAPER_DUMP)
+    raw = dumps.scan_dump(spark, dump_path, schemas.PAPER_DUMP_LOAD)
     table = _guard_required(L.papers(raw), schemas.required_columns(schemas.PAPER), "paper")
     return W.write_overwrite(table, root, "paper")
 

@@ -71,6 +71,10 @@ GH_ARCHIVE = T.StructType(
     ]
 )
 
+# The fields of the papers dump that the paper table keeps. Loads read only these, so
+# list-valued fields whose element types vary between dumps never fail a load.
+PAPER_DUMP_LOAD = T.StructType([f for f in PAPER_DUMP.fields if f.name not in ("authors", "tasks", "methods")])
+
 RAW = {
     "paper_dump": PAPER_DUMP,
     "link_dump": LINK_DUMP,

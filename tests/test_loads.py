@@ -83,3 +83,14 @@ def test_reload_gives_same_table(spark, tmp_path):
     J.load_links(spark, str(dump), root)
     assert sorted(map(tuple, W.scan_table(spark, root, "paper_repo").collect())) == first
     assert first == [("p1", "https://github.com/a/b ", None, None)] * 2
+
+
+def test_tag_lists_of_any_shape_do_not_block_a_load(spark, tmp_path):
+    dump = tmp_path / "papers.json.gz"
+    record = _paper("p1")
+    record["tasks"] = [{"task": "Segmentation", "categories": ["Vision"]}]
+    record["methods"] = [{"name": "Adam", "full_name": "Adam"}]
+    _write_gz(dump, json.dumps([record]))
+    root = scratch_folder(spark, "test-tag-lists")
+    J.load_papers(spark, str(dump), root)
+    assert [r.paper_url for r in W.scan_table(spark, root, "paper").collect()] == ["p1"]
