@@ -53,6 +53,15 @@ def gh_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_table(spark, data_dir, "gh_archive")
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The event archive from one Parquet file or a folder of ``event_date=`` shards.
+
+    With shard folders, ``event_date`` comes from the folder names, so a filter on it
+    prunes whole shards before any file is opened.
+    """
+    return spark.read.schema(schemas.GH_ARCHIVE).parquet(path)
+
+
 def _as_date(value: dt.date | str) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
