@@ -19,15 +19,16 @@ def frames(spark):
 
 def test_hot_values_are_bounded_by_share(spark, frames):
     big, _ = frames
-    assert hot_values(big, "name", share=0.25) == ["hot"]
-    assert len(hot_values(big, "name", share=0.01)) <= 100
+    assert hot_values(big, "name", share=0.25, min_rows=0) == ["hot"]
+    assert len(hot_values(big, "name", share=0.01, min_rows=0)) <= 100
+    assert hot_values(big, "name", share=0.25) == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, frames, how):
     big, small = frames
     plain = Counter(map(tuple, big.join(small, "name", how).collect()))
-    salted = Counter(map(tuple, salted_join(big, small, "name", how, buckets=16).collect()))
+    salted = Counter(map(tuple, salted_join(big, small, "name", how, hot=["hot", "k1"], buckets=16).collect()))
     assert salted == plain
     assert sum(salted.values()) > (2 if how == "left_anti" else 400)
 
