@@ -249,6 +249,49 @@ def heavy_pushed_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+def repo_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each recent paper's repository is used, from all archive event types.
+
+    One row per repository key of a recent pair with any event: ``stars`` (WatchEvent),
+    ``forks`` (ForkEvent), ``releases`` (ReleaseEvent), ``issues_opened`` and
+    ``pull_requests_opened`` (action ``opened``), ``contributors`` (distinct accounts
+    that pushed or opened a pull request) and ``last_event``. Re-delivered events
+    count once: per id, the copy from the earliest shard (then the least fields) is
+    kept. Rows are restricted to linked repositories before that de-duplication,
+    whose shuffle by event id is even whatever the repository.
+    """
+    events = dumps.gh_archive(spark, data_dir).select(
+        "id",
+        "type",
+        F.col("repo.name").alias("name"),
+        F.col("actor.id").alias("actor_id"),
+        "created_at",
+        "event_date",
+        F.when(F.col("type").isin("IssuesEvent", "PullRequestEvent"), F.get_json_object("payload", "$.action")).alias(
+            "action"
+        ),
+    )
+    fields = ["event_date", "created_at", "type", "name", "actor_id", "action"]
+    linked = (
+        A.pushes_to_keys(events, _recent_keys(spark, data_dir))
+        .groupBy("id")
+        .agg(F.min(F.struct(*fields)).alias("e"))
+        .select("id", *[F.col(f"e.{f}").alias(f) for f in fields])
+    )
+    kind = F.col("type")
+    opened = F.col("action") == "opened"
+    contributor = F.when((kind == "PushEvent") | ((kind == "PullRequestEvent") & opened), F.col("actor_id"))
+    return linked.groupBy(F.col("name").alias("repo_key")).agg(
+        F.count_if(kind == "WatchEvent").alias("stars"),
+        F.count_if(kind == "ForkEvent").alias("forks"),
+        F.count_if(kind == "ReleaseEvent").alias("releases"),
+        F.count_if((kind == "IssuesEvent") & opened).alias("issues_opened"),
+        F.count_if((kind == "PullRequestEvent") & opened).alias("pull_requests_opened"),
+        F.count_distinct(contributor).alias("contributors"),
+        F.max("created_at").alias("last_event"),
+    )
+
 # ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 PUSH_EVENTS_DAY_SQL = """SELECT repo.name AS name, created_at FROM gh_archive
@@ -333,3 +376,19 @@ APPROX_MONTHLY_ACTIVE_REPOS_SQL = """SELECT CAST(date_trunc('month', timezone('U
 
 HEAVY_PUSHED_REPOS_SQL = f"""SELECT name AS repo_name, count(*) / (SELECT count(*) FROM {Q.PUSHES}) AS push_share
 FROM {Q.PUSHES} GROUP BY name HAVING count(*) > 0.01 * (SELECT count(*) FROM {Q.PUSHES})"""
+
+REPO_ENGAGEMENT_SQL = f"""WITH c AS (
+  SELECT id, min((event_date, created_at, type, repo.name,  actor.id,
+                  CASE WHEN type IN ('IssuesEvent', 'PullRequestEvent')
+                       THEN json_extract_string(payload, '$.action') END)) AS m
+  FROM gh_archive WHERE repo.name IN (SELECT repo_key FROM {Q.RECENT_KEYS}) GROUP BY id),
+e AS (SELECT id, m[3] AS type, m[4] AS name, m[5] AS actor_id, m[2] AS created_at, m[6] AS action FROM c)
+SELECT name AS repo_key,
+  count(*) FILTER (WHERE type = 'WatchEvent') AS stars,
+  count(*) FILTER (WHERE type = 'ForkEvent') AS forks,
+  count(*) FILTER (WHERE type = 'ReleaseEvent') AS releases,
+  count(*) FILTER (WHERE type = 'IssuesEvent' AND action = 'opened') AS issues_opened,
+  count(*) FILTER (WHERE type = 'PullRequestEvent' AND action = 'opened') AS pull_requests_opened,
+  count(DISTINCT CASE WHEN type = 'PushEvent' OR (type = 'PullRequestEvent' AND action = 'opened') THEN actor_id END) AS contributors,
+  max(created_at) AS last_event
+FROM e GROUP BY name"""

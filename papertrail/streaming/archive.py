@@ -144,7 +144,8 @@ def start_dedup_events(
 ) -> StreamingQuery:
     """Writes each archive id once, keeping the copy from its earliest shard.
 
-    Per batch: the earliest copy of each id in the batch, minus ids that earlier
+    Per batch: the earliest copy of each id in the batch (least shard date, then least
+    time, type and name, so the choice is deterministic), minus ids that earlier
     batches already wrote. Batch ``n`` writes ``batch_id=n`` and compares against
     batches below ``n`` only, so replaying a batch rewrites the same rows.
     """
@@ -158,8 +159,8 @@ def start_dedup_events(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         earliest = batch.groupBy("id").agg(
-            F.min_by(F.struct("type", "repo_name", "created_at", "event_date"), F.col("event_date")).alias("r")
-        ).select("id", "r.*")
+            F.min(F.struct("event_date", "created_at", "type", "repo_name")).alias("r")
+        ).select("id", "r.type", "r.repo_name", "r.created_at", "r.event_date")
         seen = (
             spark.read.schema(DEDUP_TABLE_SCHEMA)
             .parquet(table)

@@ -60,6 +60,7 @@ CASES = {
     "owner_activity": (A.owner_activity, A.OWNER_ACTIVITY_SQL),
     "framework_push_months": (A.framework_push_months, A.FRAMEWORK_PUSH_MONTHS_SQL),
     "heavy_pushed_repos": (A.heavy_pushed_repos, A.HEAVY_PUSHED_REPOS_SQL),
+    "repo_engagement": (A.repo_engagement, A.REPO_ENGAGEMENT_SQL),
 }
 
 # Queries whose row order is part of the result.
