@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrail import schemas
-from papertrail.functions import canonical_repo_key
+from papertrail.functions import canonical_repo_key, month_of_date
 from papertrail.operators import checks as C
 from papertrail.operators import links as L
+from papertrail.operators import manifests as M
 from papertrail.plans import dependencies as D
 from papertrail.plans import papers as P
-from papertrail.plans.oracle_sql import PARSED_DATE, REPO_KEY
+from papertrail.plans.oracle_sql import CHOSEN, PAPER, PARSED_DATE, REPO_KEY, repo_key_sql
 from papertrail.sources import dumps
 
 # The unique key declared for each keyed report.
@@ -127,6 +128,32 @@ def link_spelling_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("repo_key", "archive_name", "link_rows", "events")
     )
 
+
+def link_resolution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publication month, how far GitHub links of dated papers get through the jobs.
+
+    Counts link rows of dated papers (``links``), those with a repository key
+    (``keyed``), whose key has any landed file response (``with_files``), a readable
+    root manifest (``with_manifest``) and any archive event (``with_events``). Each
+    stage is a left join with one distinct row per key, so no row multiplies.
+    """
+    pairs = L.dated_pairs(P.paper_table(spark, data_dir), P.link_table(spark, data_dir)).select(
+        month_of_date("date").alias("month"), "repo_key"
+    )
+    files = dumps.repo_file(spark, data_dir)
+    stages = {
+        "with_files": files.select(F.col("name").alias("repo_key")).distinct(),
+        "with_manifest": M.chosen_manifests(files).select(F.col("name").alias("repo_key")),
+        "with_events": dumps.gh_archive(spark, data_dir).select(F.col("repo.name").alias("repo_key")).distinct(),
+    }
+    for flag, keys in stages.items():
+        pairs = pairs.join(keys.withColumn(flag, F.lit(True)), "repo_key", "left")
+    return pairs.groupBy("month").agg(
+        F.count(F.lit(1)).alias("links"),
+        F.count("repo_key").alias("keyed"),
+        *[F.count(flag).alias(flag) for flag in stages],
+    )
+
 # ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 
@@ -177,3 +204,13 @@ c AS (SELECT *, regexp_replace(lower(trim(regexp_replace(repo_key, '[?#].*$', ''
       FROM k WHERE repo_key NOT IN (SELECT archive_name FROM n))
 SELECT c.repo_key, n.archive_name, c.link_rows, n.events FROM c
 JOIN n ON c.canon = regexp_replace(lower(trim(regexp_replace(n.archive_name, '[?#].*$', ''))), '(\\.git)?/?$', '')"""
+
+LINK_RESOLUTION_FUNNEL_SQL = f"""WITH p AS (
+  SELECT CAST(date_trunc('month', p.date) AS DATE) AS month, {repo_key_sql('l.repo_url')} AS repo_key
+  FROM {PAPER} p JOIN link_dump l ON p.paper_url = l.paper_url
+  WHERE p.date IS NOT NULL AND starts_with(l.repo_url, 'https://github.com/'))
+SELECT month, count(*) AS links, count(repo_key) AS keyed,
+  count(*) FILTER (WHERE repo_key IN (SELECT name FROM repo_file)) AS with_files,
+  count(*) FILTER (WHERE repo_key IN (SELECT name FROM {CHOSEN})) AS with_manifest,
+  count(*) FILTER (WHERE repo_key IN (SELECT repo.name FROM gh_archive)) AS with_events
+FROM p GROUP BY month"""

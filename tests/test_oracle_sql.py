@@ -29,6 +29,7 @@ CASES = {
     "duplicate_events": (Q.duplicate_events, Q.DUPLICATE_EVENTS_SQL),
     "shard_lateness": (Q.shard_lateness, Q.SHARD_LATENESS_SQL),
     "link_spelling_mismatches": (Q.link_spelling_mismatches, Q.LINK_SPELLING_MISMATCHES_SQL),
+    "link_resolution_funnel": (Q.link_resolution_funnel, Q.LINK_RESOLUTION_FUNNEL_SQL),
     "decode_file_payload": (D.decode_file_payload, D.DECODE_FILE_PAYLOAD_SQL),
     "resolve_manifest": (D.resolve_manifest, D.RESOLVE_MANIFEST_SQL),
     "requirements_deps": (D.requirements_deps, D.REQUIREMENTS_DEPS_SQL),
