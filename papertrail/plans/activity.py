@@ -37,12 +37,14 @@ MONTHLY_REPOS_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
 
 
-def _recent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paper rows dated 2023-01-01 or later joined to their GitHub link rows."""
     return L.recent_pairs(paper_table(spark, data_dir), link_table(spark, data_dir))
 
 
-def _recent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _recent_pairs(spark, data_dir).where(F.col("repo_key").isNotNull()).select("repo_key").distinct()
+def recent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-NULL repository keys of the recent pairs."""
+    return recent_pairs(spark, data_dir).where(F.col("repo_key").isNotNull()).select("repo_key").distinct()
 
 
 def _pushes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +65,13 @@ def push_events_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pushes to repositories of recent papers, once per matching pair."""
     pushes = dumps.push_events(dumps.gh_archive(spark, data_dir))
-    return A.match_activity(pushes, _recent_pairs(spark, data_dir))
+    return A.match_activity(pushes, recent_pairs(spark, data_dir))
 
 
 def match_activity_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pushes to repositories of recent papers, each push row once."""
     pushes = dumps.push_events(dumps.gh_archive(spark, data_dir))
-    return A.match_activity(pushes, _recent_pairs(spark, data_dir), distinct_repos=True)
+    return A.match_activity(pushes, recent_pairs(spark, data_dir), distinct_repos=True)
 
 
 def repo_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +86,13 @@ def repo_actions_distinct_pushes(spark: SparkSession, data_dir: str) -> DataFram
 
 def repo_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recent repository with pushes: pushes, first/last push, active days, pushers."""
-    pushes = A.pushes_to_keys(_pushes(spark, data_dir), _recent_keys(spark, data_dir))
+    pushes = A.pushes_to_keys(_pushes(spark, data_dir), recent_keys(spark, data_dir))
     return A.repo_activity_summary(pushes)
 
 
 def monthly_active_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC month: recent repositories pushed to and their distinct pushes."""
-    pushes = A.pushes_to_keys(_pushes(spark, data_dir), _recent_keys(spark, data_dir))
+    pushes = A.pushes_to_keys(_pushes(spark, data_dir), recent_keys(spark, data_dir))
     return pushes.groupBy(month_of_timestamp("created_at").alias("push_month")).agg(
         F.count_distinct("name").alias("active_repos"), F.count_distinct("id").alias("push_count")
     )
@@ -102,7 +104,7 @@ def first_push_after_publication(spark: SparkSession, data_dir: str) -> DataFram
     Pushes are first reduced to the earliest push per repository and UTC day, so the
     join with the papers' dates touches at most one row per active day of a repository.
     """
-    pairs = _recent_pairs(spark, data_dir).where(F.col("repo_key").isNotNull())
+    pairs = recent_pairs(spark, data_dir).where(F.col("repo_key").isNotNull())
     paper_dates = pairs.groupBy("paper_url").agg(F.min("date").alias("paper_date"))
     targets = pairs.select("paper_url", "repo_key").distinct().join(paper_dates, "paper_url")
     keys = targets.select("repo_key").distinct()
@@ -127,7 +129,7 @@ def first_push_after_publication(spark: SparkSession, data_dir: str) -> DataFram
 
 def stale_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent repositories whose last push is before 2024-07-01 UTC, or that have none."""
-    keys = _recent_keys(spark, data_dir)
+    keys = recent_keys(spark, data_dir)
     last = (
         A.pushes_to_keys(_pushes(spark, data_dir), keys)
         .groupBy(F.col("name").alias("repo_key"))
@@ -197,7 +199,7 @@ def framework_push_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pushers_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct pushing accounts per repository of a recent paper (HyperLogLog++)."""
-    pushes = A.pushes_to_keys(_pushes(spark, data_dir), _recent_keys(spark, data_dir))
+    pushes = A.pushes_to_keys(_pushes(spark, data_dir), recent_keys(spark, data_dir))
     return pushes.groupBy(F.col("name").alias("repo_key")).agg(
         F.approx_count_distinct("actor_id", PUSHERS_RSD).alias("pushers")
     )
@@ -274,7 +276,7 @@ def repo_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fields = ["event_date", "created_at", "type", "name", "actor_id", "action"]
     linked = (
-        A.pushes_to_keys(events, _recent_keys(spark, data_dir))
+        A.pushes_to_keys(events, recent_keys(spark, data_dir))
         .groupBy("id")
         .agg(F.min(F.struct(*fields)).alias("e"))
         .select("id", *[F.col(f"e.{f}").alias(f) for f in fields])

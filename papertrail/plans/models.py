@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from papertrail.functions import utc_month_date
 from papertrail.operators import activity as A
 from papertrail.operators import models as Mo
-from papertrail.plans.activity import _recent_keys
+from papertrail.plans.activity import recent_keys
 from papertrail.plans.papers import link_table, paper_table
 from papertrail.sources import dumps
 
@@ -30,7 +30,7 @@ def push_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Monthly histories run to the archive's last month, with zero months filled in.
     """
-    pushes = A.pushes_to_keys(A.push_rows(dumps.gh_archive(spark, data_dir)), _recent_keys(spark, data_dir))
+    pushes = A.pushes_to_keys(A.push_rows(dumps.gh_archive(spark, data_dir)), recent_keys(spark, data_dir))
     last_month = dumps.gh_archive(spark, data_dir).select(F.max(utc_month_date("created_at"))).scalar()
     series = Mo.monthly_series(pushes, utc_month_date("created_at"), last_month)
     return Mo.trend_forecast(series)

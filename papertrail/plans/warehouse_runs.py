@@ -46,7 +46,8 @@ def _path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _loaded(spark: SparkSession, data_dir: str, purpose: str) -> str:
+def loaded_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """A fresh warehouse folder with the paper and paper_repo tables loaded."""
     root = fs.scratch_folder(spark, purpose)
     J.load_papers(spark, _path(data_dir, "paper_dump"), root)
     J.load_links(spark, _path(data_dir, "link_dump"), root)
@@ -83,13 +84,13 @@ def replay_dependency_runs(
 
 def refresh_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dependency table after a first run on 2024-06-01, daily runs, and a repeated day."""
-    root = _loaded(spark, data_dir, "refresh-dependencies")
+    root = loaded_warehouse(spark, data_dir, "refresh-dependencies")
     return replay_dependency_runs(spark, data_dir, root, DEPENDENCY_RUNS)
 
 
 def refresh_dependencies_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dependency table after a first run, a daily run and a catch-up over 2024."""
-    root = _loaded(spark, data_dir, "refresh-dependencies-catch-up")
+    root = loaded_warehouse(spark, data_dir, "refresh-dependencies-catch-up")
     return replay_dependency_runs(spark, data_dir, root, CATCH_UP_RUNS, catch_up=CATCH_UP_WINDOW)
 
 
@@ -107,13 +108,13 @@ def replay_activity_runs(
 
 def refresh_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity table after a backfill on 2024-01-01, daily runs, and a repeated day."""
-    root = _loaded(spark, data_dir, "refresh-activity")
+    root = loaded_warehouse(spark, data_dir, "refresh-activity")
     return replay_activity_runs(spark, data_dir, root, ACTIVITY_RUNS)
 
 
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows written per report after loading the warehouse and rebuilding the reports."""
-    root = _loaded(spark, data_dir, "build-reports")
+    root = loaded_warehouse(spark, data_dir, "build-reports")
     paper = W.scan_table(spark, root, "paper")
     links = W.scan_table(spark, root, "paper_repo")
     pairs = L.recent_pairs(paper, links)
@@ -138,7 +139,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """A derived table stored through the ad hoc SQL job over the loaded warehouse."""
-    root = _loaded(spark, data_dir, "materialize-sql")
+    root = loaded_warehouse(spark, data_dir, "materialize-sql")
     return W.materialize_sql(spark, YEARLY_GITHUB_SHARE_SQL, root, "yearly_github_share", args={"first_year": 2012})
 
 
