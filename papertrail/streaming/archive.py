@@ -11,8 +11,10 @@ watermark: late rows, however late, are counted where they belong.
   commit log records each batch's files once.
 - :func:`start_repo_actions` keeps the monthly counts in the state store and writes
   the full, small result table as a new version after each batch.
-- :func:`start_dedup_events` and :func:`start_daily_pushes` use ``foreachBatch``
-  writes keyed by the batch id, so a replayed batch replaces its own output.
+- :func:`start_dedup_events` keeps one state row per event id and writes only ids
+  seen for the first time; :func:`start_daily_pushes` recomputes the days a batch
+  touched. Both write through ``foreachBatch`` keyed by the batch id, so a replayed
+  batch replaces its own output.
 """
 
 from __future__ import annotations
@@ -144,33 +146,33 @@ def start_dedup_events(
 ) -> StreamingQuery:
     """Writes each archive id once, keeping the copy from its earliest shard.
 
-    Per batch: the earliest copy of each id in the batch (least shard date, then least
-    time, type and name, so the choice is deterministic), minus ids that earlier
-    batches already wrote. Batch ``n`` writes ``batch_id=n`` and compares against
-    batches below ``n`` only, so replaying a batch rewrites the same rows.
+    A streaming aggregation per id keeps, in the state store, the least copy (least
+    shard date, then time, type and name) and the first and last batch time the id was
+    seen; ``current_timestamp()`` is the batch time, and a replayed batch reuses it.
+    In update mode each batch emits the ids it touched; an id is new exactly when its
+    first and last batch times are equal, and only those rows are written, to
+    ``batch_id=n``, so replaying a batch rewrites the same rows. Because shards arrive
+    in order, an id's earliest copy is in the first batch that sees it. The state is
+    one row per id, looked up by key, so each batch costs what its own rows cost.
     """
     spark = events.sparkSession
     rows = events.select(
-        "id", "type", F.col("repo.name").alias("repo_name"), "created_at", "event_date"
+        "id",
+        F.struct("event_date", "created_at", "type", F.col("repo.name").alias("repo_name")).alias("copy"),
+        F.current_timestamp().alias("seen_at"),
     )
-    spark.createDataFrame([], DEDUP_TABLE_SCHEMA).write.mode("append").partitionBy(
-        "batch_id"
-    ).parquet(table)
+    state = rows.groupBy("id").agg(
+        F.min("copy").alias("copy"), F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")
+    )
+    spark.createDataFrame([], DEDUP_TABLE_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.groupBy("id").agg(
-            F.min(F.struct("event_date", "created_at", "type", "repo_name")).alias("r")
-        ).select("id", "r.type", "r.repo_name", "r.created_at", "r.event_date")
-        seen = (
-            spark.read.schema(DEDUP_TABLE_SCHEMA)
-            .parquet(table)
-            .where(F.col("batch_id") < batch_id)
-            .select("id")
+        fresh = batch.where(F.col("first_seen") == F.col("last_seen")).select(
+            "id", "copy.type", "copy.repo_name", "copy.created_at", "copy.event_date"
         )
-        fresh = earliest.join(seen, "id", "left_anti")
         fresh.write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
-    return _writer(rows, checkpoint, available_now, query_name).foreachBatch(write_batch).start()
+    return _writer(state, checkpoint, available_now, query_name).outputMode("update").foreachBatch(write_batch).start()
 
 
 def read_dedup_events(spark: SparkSession, table: str) -> DataFrame:
