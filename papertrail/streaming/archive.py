@@ -9,8 +9,8 @@ watermark: late rows, however late, are counted where they belong.
 
 - :func:`start_push_activity` appends matched pushes through the file sink, whose
   commit log records each batch's files once.
-- :func:`start_repo_actions` keeps the monthly counts in the state store and writes
-  the full, small result table as a new version after each batch.
+- :func:`start_repo_actions` keeps the monthly counts in the state store and merges
+  the totals each batch changed into the months they belong to.
 - :func:`start_dedup_events` keeps one state row per event id and writes only ids
   seen for the first time; :func:`start_daily_pushes` recomputes the days a batch
   touched. Both write through ``foreachBatch`` keyed by the batch id, so a replayed
@@ -28,7 +28,6 @@ from papertrail import schemas
 from papertrail.functions import month_of_timestamp, utc_date
 from papertrail.operators import links as L
 from papertrail.operators.skew import hot_values, salted_join
-from papertrail.sources import warehouse as W
 
 
 def archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -98,6 +97,16 @@ def start_push_activity(
     )
 
 
+ACTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("push_month", T.TimestampType()),
+        T.StructField("repo", T.StringType()),
+        T.StructField("push_count", T.LongType()),
+        T.StructField("month", T.DateType()),
+    ]
+)
+
+
 def start_repo_actions(
     events: DataFrame,
     paper: DataFrame,
@@ -111,18 +120,42 @@ def start_repo_actions(
 ) -> StreamingQuery:
     """Keeps activity counts per UTC month and repository up to date.
 
-    Counts live in the state store; after each batch the complete result replaces
-    the table (a new version, committed atomically). Late rows update their month.
+    Counts live in the state store. In update mode each batch emits the (month,
+    repository) totals it changed; they are merged into a table partitioned by month:
+    each touched month is rewritten as its old rows minus the updated keys plus the
+    updated rows (dynamic partition overwrite), so a batch costs its touched months
+    only. Totals, not increments, are written, so a replayed batch merges to the same
+    table. Late rows update the month of their event time.
     """
+    spark = events.sparkSession
+    path = f"{root.rstrip('/')}/{table}"
     matched = matched_push_stream(events, paper, links, hot)
     counts = matched.groupBy(
         month_of_timestamp("created_at").alias("push_month"), F.col("name").alias("repo")
     ).agg(F.count(F.lit(1)).alias("push_count"))
+    spark.createDataFrame([], ACTIONS_SCHEMA).write.mode("append").partitionBy("month").parquet(path)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        W.write_overwrite(batch, root, table)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        updated = batch.withColumn("month", utc_date("push_month")).persist()
+        try:
+            months = [r[0] for r in updated.select("month").distinct().collect()]
+            if not months:
+                return
+            old = spark.read.schema(ACTIONS_SCHEMA).parquet(path).where(F.col("month").isin(months))
+            kept = old.join(updated.select("push_month", "repo"), ["push_month", "repo"], "left_anti")
+            merged = kept.unionByName(updated.select(*ACTIONS_SCHEMA.names))
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+        finally:
+            updated.unpersist()
+
+    return _writer(counts, checkpoint, available_now, query_name).outputMode("update").foreachBatch(merge).start()
 
-    return _writer(counts, checkpoint, available_now, query_name).outputMode("complete").foreachBatch(publish).start()
+
+def read_repo_actions(spark: SparkSession, root: str, table: str = "repo_actions") -> DataFrame:
+    """The monthly activity counts kept so far."""
+    return spark.read.schema(ACTIONS_SCHEMA).parquet(f"{root.rstrip('/')}/{table}").select(
+        "push_month", "repo", "push_count"
+    )
 
 
 DEDUP_SCHEMA = T.StructType(
