@@ -26,11 +26,21 @@ def paper_has_code_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def push_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's pushes for each recent paper's repository with pushes.
+    """Next month's pushes for every repository of a recent paper.
 
-    Monthly histories run to the archive's last month, with zero months filled in.
+    Monthly histories run to the archive's last month, with zero months filled in; a
+    repository without any push is forecast zero for the same month.
     """
-    pushes = A.pushes_to_keys(A.push_rows(dumps.gh_archive(spark, data_dir)), recent_keys(spark, data_dir))
+    keys = recent_keys(spark, data_dir)
+    pushes = A.pushes_to_keys(A.push_rows(dumps.gh_archive(spark, data_dir)), keys)
     last_month = dumps.gh_archive(spark, data_dir).select(F.max(utc_month_date("created_at"))).scalar()
     series = Mo.monthly_series(pushes, utc_month_date("created_at"), last_month)
-    return Mo.trend_forecast(series)
+    forecast = Mo.trend_forecast(series)
+    return keys.join(forecast, "repo_key", "left").select(
+        "repo_key",
+        F.coalesce(F.col("forecast_month"), F.add_months(last_month, 1)).alias("forecast_month"),
+        F.coalesce(F.col("last_pushes"), F.lit(0).cast("long")).alias("last_pushes"),
+        F.coalesce(F.col("recent_mean"), F.lit(0.0)).alias("recent_mean"),
+        F.coalesce(F.col("slope"), F.lit(0.0)).alias("slope"),
+        F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"),
+    )

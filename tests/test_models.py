@@ -63,11 +63,13 @@ def test_monthly_series_fills_zero_months(spark):
     assert got == [(dt.date(2024, 1, 1), 1), (dt.date(2024, 2, 1), 0), (dt.date(2024, 3, 1), 1), (dt.date(2024, 4, 1), 0)]
 
 
-def test_push_forecast_covers_months_after_the_archive(spark, sf001):
-    result = PM.push_forecast(spark, sf001)
-    rows = result.collect()
+def test_push_forecast_covers_every_recent_repository(spark, sf001):
+    from papertrail.plans.activity import recent_keys
+
+    rows = PM.push_forecast(spark, sf001).collect()
     assert rows and all(r.forecast >= 0 for r in rows)
     assert {r.forecast_month for r in rows} == {dt.date(2025, 1, 1)}
+    assert sorted(r.repo_key for r in rows) == sorted(r.repo_key for r in recent_keys(spark, sf001).collect())
 
 
 def test_paper_has_code_model_scores_papers_without_links(spark, sf001):
