@@ -85,9 +85,17 @@ def start_push_activity(
     available_now: bool = True,
     query_name: str | None = None,
     hot: list | None = None,
+    files_per_shard: int = 2,
 ) -> StreamingQuery:
-    """Appends pushes to repositories of recent papers to a Parquet table as they arrive."""
+    """Appends pushes to repositories of recent papers to a Parquet table as they arrive.
+
+    Rows are clustered by shard and a hash bucket before the file sink, so each batch
+    writes at most ``files_per_shard`` files per shard and a busy shard is still
+    written by several tasks (adaptive rebalancing does not apply to streams).
+    """
     matched = matched_push_stream(events, paper, links, hot)
+    bucket = F.pmod(F.xxhash64("name", "created_at"), F.lit(files_per_shard))
+    matched = matched.repartition(F.col("event_date"), bucket)
     return (
         _writer(matched, checkpoint, available_now, query_name)
         .format("parquet")
