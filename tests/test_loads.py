@@ -1,5 +1,6 @@
 """Loads from JSON dumps built by the tests: declared columns, parsing, refusal of bad input."""
 
+import datetime
 import gzip
 import json
 
@@ -94,3 +95,15 @@ def test_tag_lists_of_any_shape_do_not_block_a_load(spark, tmp_path):
     root = scratch_folder(spark, "test-tag-lists")
     J.load_papers(spark, str(dump), root)
     assert [r.paper_url for r in W.scan_table(spark, root, "paper").collect()] == ["p1"]
+
+
+def test_materialize_sql_binds_typed_parameters(spark, tmp_path):
+    dump = tmp_path / "papers.json.gz"
+    _write_gz(dump, json.dumps([_paper("p1", date="2019-01-02"), _paper("p2", date="2023-03-04")]))
+    root = scratch_folder(spark, "test-sql")
+    J.load_papers(spark, str(dump), root)
+    stored = W.materialize_sql(
+        spark, "SELECT paper_url FROM paper WHERE date >= :since", root, "recent", args={"since": datetime.date(2020, 1, 1)}
+    )
+    assert [r.paper_url for r in stored.collect()] == ["p2"]
+    assert W.table_exists(spark, root, "recent")
