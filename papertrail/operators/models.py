@@ -153,3 +153,24 @@ def trend_forecast(series: DataFrame, window: int = 6) -> DataFrame:
         "slope",
         F.greatest(estimate, F.lit(0.0)).alias("forecast"),
     )
+
+
+def forecast_backtest(series: DataFrame, window: int = 6) -> DataFrame:
+    """Held-out accuracy of the trend forecast on each series' last month.
+
+    Each repository's last month is held out and forecast from the months before it
+    (repositories with a single month are skipped). Returns one row: ``repos``, and
+    the mean absolute error of the trend forecast, of repeating the last value, and
+    of the recent mean.
+    """
+    last_t = series.groupBy("repo_key").agg(F.max("t").alias("last_t"))
+    marked = series.join(last_t, "repo_key")
+    history = marked.where(F.col("t") < F.col("last_t")).drop("last_t")
+    actual = marked.where(F.col("t") == F.col("last_t")).select("repo_key", F.col("pushes").alias("actual"))
+    scored = trend_forecast(history, window).join(actual, "repo_key")
+    return scored.agg(
+        F.count(F.lit(1)).alias("repos"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae_trend"),
+        F.avg(F.abs(F.col("last_pushes") - F.col("actual"))).alias("mae_last_value"),
+        F.avg(F.abs(F.col("recent_mean") - F.col("actual"))).alias("mae_recent_mean"),
+    )

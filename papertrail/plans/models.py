@@ -44,3 +44,15 @@ def push_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("slope"), F.lit(0.0)).alias("slope"),
         F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"),
     )
+
+
+def push_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the push forecast on the archive's last month, with baselines.
+
+    Histories of recent papers' repositories run to the archive's last month; that
+    month is held out and forecast from the earlier months.
+    """
+    keys = recent_keys(spark, data_dir)
+    pushes = A.pushes_to_keys(A.push_rows(dumps.gh_archive(spark, data_dir)), keys)
+    last_month = dumps.gh_archive(spark, data_dir).select(F.max(utc_month_date("created_at"))).scalar()
+    return Mo.forecast_backtest(Mo.monthly_series(pushes, utc_month_date("created_at"), last_month))

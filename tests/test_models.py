@@ -78,3 +78,18 @@ def test_paper_has_code_model_scores_papers_without_links(spark, sf001):
     assert scored.join(linked, "paper_url").count() == 0
     probs = [r.code_probability for r in scored.collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_backtest_scores_a_held_out_month(spark):
+    months = [dt.date(2024, m, 1) for m in range(1, 9)]
+    rows = [("up", m, 10 + 2 * i) for i, m in enumerate(months)] + [("flat", m, 5) for m in months]
+    got = Mo.forecast_backtest(_series(spark, rows)).first()
+    assert got.repos == 2
+    assert abs(got.mae_trend) < 1e-9
+    assert abs(got.mae_last_value - 1.0) < 1e-9
+
+
+def test_push_forecast_backtest_on_the_archive(spark, sf001):
+    got = PM.push_forecast_backtest(spark, sf001).first()
+    assert got.repos > 0
+    assert got.mae_trend >= 0 and got.mae_last_value >= 0
