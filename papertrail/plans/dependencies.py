@@ -284,10 +284,10 @@ FRAMEWORK_SHARE_BY_YEAR_SQL = f"""WITH yk AS (
   SELECT DISTINCT CAST(year(date) AS INTEGER) AS year, repo_key FROM {_DATED_PAIRS} WHERE repo_key IS NOT NULL),
 m AS (SELECT yk.year, yk.repo_key FROM yk JOIN {Q.CHOSEN} c ON c.name = yk.repo_key),
 t AS (SELECT DISTINCT name, repo_dep FROM {Q.manifest_tokens_sql(normalize=True)}),
-f AS (SELECT unnest(['tensorflow', 'torch', 'theano', 'keras']) AS dl_framework)
-SELECT m.year, f.dl_framework,
-  count(*) FILTER (WHERE t.name IS NOT NULL) AS framework_repos,
+mf AS (SELECT year, repo_key, unnest(['tensorflow', 'torch', 'theano', 'keras']) AS dl_framework FROM m)
+SELECT mf.year, mf.dl_framework,
+  count(t.name) AS framework_repos,
   count(*) AS manifest_repos,
-  count(*) FILTER (WHERE t.name IS NOT NULL) / count(*) AS share
-FROM m CROSS JOIN f LEFT JOIN t ON t.name = m.repo_key AND t.repo_dep = f.dl_framework
-GROUP BY m.year, f.dl_framework"""
+  count(t.name) / count(*) AS share
+FROM mf LEFT JOIN t ON t.name = mf.repo_key AND t.repo_dep = mf.dl_framework
+GROUP BY mf.year, mf.dl_framework"""

@@ -146,6 +146,7 @@ def start_repo_actions(
     def merge(batch: DataFrame, batch_id: int) -> None:
         updated = batch.withColumn("month", utc_date("push_month")).persist()
         try:
+            # Bounded by the calendar months one batch touches.
             months = [r[0] for r in updated.select("month").distinct().collect()]
             if not months:
                 return
@@ -265,6 +266,7 @@ def start_daily_pushes(
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "day", "batch_id"
             ).parquet(log)
+            # Bounded by the calendar days one batch touches.
             days = [r[0] for r in batch.select("day").distinct().collect()]
         finally:
             batch.unpersist()
