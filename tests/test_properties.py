@@ -75,3 +75,27 @@ def test_requirement_tokens_match_python(spark, texts):
     got = [r.t for r in spark.createDataFrame([(t,) for t in texts], "t string").select(requirement_tokens("t").alias("t")).collect()]
     want = [[tok for tok in (re.match(r"[^#<=>]*", ln).group(0) for ln in t.split("\n")) if tok] for t in texts]
     assert got == want
+
+
+def _body(raw: bytes) -> str:
+    import base64
+    import json
+
+    encoded = base64.b64encode(raw).decode()
+    wrapped = "\n".join(encoded[i : i + 60] for i in range(0, len(encoded), 60)) + "\n"
+    return json.dumps({"name": "x", "path": "requirements.txt", "content": wrapped, "encoding": "base64"})
+
+
+@FAST
+@given(st.lists(st.one_of(st.text(max_size=300).map(str.encode), st.binary(max_size=80)), min_size=1, max_size=20))
+def test_decode_file_payload_round_trips(spark, payloads):
+    from papertrail.functions import decode_file_payload
+
+    rows = spark.createDataFrame([(_body(p),) for p in payloads], "b string").select(decode_file_payload("b").alias("t"))
+    want = []
+    for p in payloads:
+        try:
+            want.append(p.decode("utf-8"))
+        except UnicodeDecodeError:
+            want.append(None)
+    assert [r.t for r in rows.collect()] == want
