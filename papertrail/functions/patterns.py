@@ -30,8 +30,12 @@ DEP_NAME = r"^[\s\uFEFF]*([A-Za-z0-9][\w.-]*)\s*(?:$|[\[(;@#<=>!~])"
 # Characters that are not part of the base64 alphabet; removed before decoding.
 B64_NOISE = r"[^A-Za-z0-9+/=]"
 
-# Body of the Poetry dependency table: from its header line to the next '[' line.
-POETRY_SECTION = r"(?ms)^\[tool\.poetry\.dependencies\][^\n]*\n(.*?)(?:^\[|\z)"
+# Poetry dependency tables: the text is cut at every line starting with '[', and the
+# pieces that start with this header (without its '[') are the tables; a table's
+# body is its piece after the header line.
+POETRY_HEADER = "tool.poetry.dependencies]"
+SECTION_BREAK = r"\n\["
+AFTER_FIRST_LINE = r"(?s)^[^\n]*\n(.*)$"
 
 # A key line inside that table, with an optionally quoted name.
 POETRY_KEY = r"""(?m)^[ \t]*["']?([A-Za-z0-9][\w.-]*)["']?[ \t]*="""

@@ -17,9 +17,11 @@ from papertrail.functions.patterns import (
     PEP_ARRAY,
     PEP_ITEM,
     PEP_NAME,
+    AFTER_FIRST_LINE,
+    POETRY_HEADER,
     POETRY_KEY,
-    POETRY_SECTION,
     REQ_TOKEN,
+    SECTION_BREAK,
     REQUIREMENTS_PATH,
 )
 
@@ -77,17 +79,17 @@ def requirement_names(text: Column | str) -> Column:
 def pyproject_names(text: Column | str, lower: bool = False) -> Column:
     """Dependency names of a pyproject file, as an array, case kept unless ``lower``.
 
-    Names come from the keys of the ``[tool.poetry.dependencies]`` table (without
-    ``python``), then from the quoted items of a top-level PEP 621 ``dependencies``
+    Names come from the keys of each ``[tool.poetry.dependencies]`` table, from its
+    header line to the next line starting with ``[`` (without ``python``), then from the quoted items of a top-level PEP 621 ``dependencies``
     array (comments skipped, leading name of each item). Sections that are absent give
     nothing. Dotted sub-tables and inline tables spanning lines are not understood.
     """
     c = _col(text)
-    section = F.regexp_extract(c, POETRY_SECTION, 1)
-    poetry = F.filter(
-        F.regexp_extract_all(section, F.lit(POETRY_KEY), 1),
-        lambda n: (n != "") & (n != "python"),
-    )
+    pieces = F.split(F.concat(F.lit("\n"), c), SECTION_BREAK)
+    tables = F.filter(pieces, lambda p: p.startswith(POETRY_HEADER))
+    bodies = F.transform(tables, lambda p: F.regexp_extract(p, AFTER_FIRST_LINE, 1))
+    keys = F.flatten(F.transform(bodies, lambda b: F.regexp_extract_all(b, F.lit(POETRY_KEY), 1)))
+    poetry = F.filter(keys, lambda n: (n != "") & (n != "python"))
     array_body = F.regexp_extract(c, PEP_ARRAY, 1)
     items = F.filter(
         F.regexp_extract_all(array_body, F.lit(PEP_ITEM), 0), lambda i: ~i.startswith("#")

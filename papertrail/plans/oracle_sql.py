@@ -69,7 +69,7 @@ WHERE rn = 1)"""
 
 REQ_TOKEN_RE = "^[^#<=>]*"
 DEP_NAME_RE = r"^[\s\x{FEFF}]*([A-Za-z0-9][\w.-]*)\s*(?:$|[\[(;@#<=>!~])"
-POETRY_SECTION_RE = r"(?ms)^\[tool\.poetry\.dependencies\][^\n]*\n(.*?)(?:^\[|\z)"
+AFTER_FIRST_LINE_RE = r"(?s)^[^\n]*\n(.*)$"
 POETRY_KEY_RE = r"""(?m)^[ \t]*["']?([A-Za-z0-9][\w.-]*)["']?[ \t]*="""
 PEP_ARRAY_RE = r"""(?m)^dependencies\s*=\s*\[((?:"[^"]*"|'[^']*'|#[^\n]*|[^\]"'#]+)*)\]"""
 PEP_ITEM_RE = r"""#[^\n]*|"[^"]*"|'[^']*'"""
@@ -99,10 +99,15 @@ WHERE tok <> '')"""
 def pyproject_names_sql(files: str, lower: bool = False) -> str:
     """Rows (name, repo_dep) of the pyproject dependency names of a relation (name, text)."""
     case = "lower(n)" if lower else "n"
-    poetry = (
-        f"list_filter(regexp_extract_all(regexp_extract(text, {_q(POETRY_SECTION_RE)}, 1), "
-        f"{_q(POETRY_KEY_RE)}, 1), lambda x: x <> '' AND x <> 'python')"
+    tables = (
+        "list_filter(string_split(chr(10) || text, chr(10) || '['), "
+        "lambda p: starts_with(p, 'tool.poetry.dependencies]'))"
     )
+    keys = (
+        f"flatten(list_transform({tables}, lambda p: regexp_extract_all("
+        f"regexp_extract(p, {_q(AFTER_FIRST_LINE_RE)}, 1), {_q(POETRY_KEY_RE)}, 1)))"
+    )
+    poetry = f"list_filter({keys}, lambda x: x <> '' AND x <> 'python')"
     pep = (
         f"list_filter(list_transform(list_filter(regexp_extract_all(regexp_extract(text, "
         f"{_q(PEP_ARRAY_RE)}, 1), {_q(PEP_ITEM_RE)}, 0), lambda i: NOT starts_with(i, '#')), "

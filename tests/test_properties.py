@@ -99,3 +99,74 @@ def test_decode_file_payload_round_trips(spark, payloads):
         except UnicodeDecodeError:
             want.append(None)
     assert [r.t for r in rows.collect()] == want
+
+
+def py_pyproject_names(text: str) -> list:
+    """Line- and character-scanning version of the pyproject rules, for comparison."""
+    names, inside = [], False
+    for line in text.split("\n"):
+        if inside and line.startswith("["):
+            inside = False
+        if inside:
+            m = re.match(r"""^[ \t]*["']?([A-Za-z0-9][A-Za-z0-9_.-]*)["']?[ \t]*=""", line)
+            if m and m.group(1) != "python":
+                names.append(m.group(1))
+        if line.startswith("[tool.poetry.dependencies]"):
+            inside = True
+    start = re.search(r"(?m)^dependencies\s*=\s*\[", text)
+    if start:
+        i, items, closed = start.end(), [], False
+        while i < len(text):
+            c = text[i]
+            if c in "\"'":
+                j = text.find(c, i + 1)
+                if j < 0:
+                    break
+                items.append(text[i : j + 1])
+                i = j + 1
+            elif c == "#":
+                j = text.find("\n", i)
+                i = len(text) if j < 0 else j
+            elif c == "]":
+                closed = True
+                break
+            else:
+                i += 1
+        if closed:
+            for item in items:
+                m = re.match(r"""^["']\s*([A-Za-z0-9][A-Za-z0-9_.-]*)""", item)
+                if m:
+                    names.append(m.group(1))
+    return names
+
+
+pkg = st.text(alphabet="abcXY01_.-", min_size=1, max_size=6)
+poetry_line = st.builds(
+    lambda q, n, v: f"{q}{n}{q} = {v}",
+    st.sampled_from(["", '"', "'"]),
+    st.one_of(pkg, st.just("python")),
+    st.sampled_from(['"^1.0"', "{version = '2', extras = ['a']}", "'*'"]),
+)
+pep_item = st.one_of(
+    st.builds(lambda q, n, s: f"{q}{n}{s}{q}", st.sampled_from(['"', "'"]), pkg, st.sampled_from(["", ">=2", "[x]~=1", " ; python_version<'3'".replace("'", "")])),
+    st.just("# a comment ] with a bracket"),
+    st.just('"weird]name>=1"'),
+)
+sections = st.lists(
+    st.one_of(
+        st.lists(poetry_line, max_size=4).map(lambda ls: "\n".join(["[tool.poetry.dependencies]"] + ls)),
+        st.lists(pep_item, max_size=4).map(lambda its: "[project]\ndependencies = [\n  " + ",\n  ".join(its) + ",\n]"),
+        st.just("[build-system]\nrequires = ['setuptools']"),
+        st.just("[tool.black]\nline-length = 88"),
+    ),
+    max_size=4,
+).map(lambda parts: "\n".join(parts) + "\n")
+
+
+@FAST
+@given(st.lists(sections, min_size=1, max_size=10))
+def test_pyproject_names_match_scanner(spark, texts):
+    from papertrail.functions import pyproject_names
+
+    got = [r.n for r in spark.createDataFrame([(t,) for t in texts], "t string").select(pyproject_names("t").alias("n")).collect()]
+    assert got == [py_pyproject_names(t) for t in texts]
