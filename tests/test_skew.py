@@ -37,3 +37,26 @@ def test_salted_join_rejects_outer_joins(spark, frames):
     big, small = frames
     with pytest.raises(ValueError):
         salted_join(big, small, "name", "left")
+
+
+def test_hot_repository_is_salted_in_push_matching(spark):
+    import io
+    from contextlib import redirect_stdout
+
+    from pyspark.sql import functions as F
+
+    from papertrail.operators.activity import pushes_to_keys
+
+    # Made-up pushes: one repository holds half of 300,000 rows.
+    pushes = spark.range(300_000).select(
+        F.col("id"),
+        F.when(F.col("id") % 2 == 0, F.lit("hot/repo")).otherwise(F.concat(F.lit("r/"), (F.col("id") % 997).cast("string"))).alias("name"),
+    )
+    keys = spark.createDataFrame([("hot/repo",), ("r/1",), ("r/3",)], "repo_key string")
+    matched = pushes_to_keys(pushes, keys)
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        matched.explain()
+    assert "_salt" in buf.getvalue()
+    plain = pushes.join(keys.withColumnRenamed("repo_key", "name"), "name", "left_semi")
+    assert matched.count() == plain.count() == 150_000 + 2 * (150_000 // 997 + 1)
