@@ -1,16 +1,15 @@
-"""Connected components of a bipartite graph, as an iterative DataFrame job.
-
-Nodes on the left carry a label, initially their own id. Each round propagates the
-least label across edges (left -> right -> left) with two aggregations, then jumps
-each label to its label's label, which halves label chains. Rounds repeat until no
-label changes; each round's labels are checkpointed to the session's checkpoint
-directory so lineage stays short and a lost executor recomputes one round only.
-
-Every step is a join or an aggregation over edges, so no component, however large,
-is collected into one task: a high-degree node is reduced by partial aggregation, and
-its edges are salted across tasks in the joins (hot nodes are found once, up front).
-At the fixpoint each component's label is its least left node (byte order of UTF-8,
-which is code-point order).
+"""Connected components, as an iterative DataFrame job.
+
+Every node starts with the least of itself and its neighbours as its label. A round hands
+each node the least label among its neighbours, then replaces each label by its label's own
+label, which halves chains. Rounds repeat until no node learns a smaller label from a
+neighbour. A round's labels are written under the session's checkpoint folder, so lineage
+stays short and a lost executor repeats one round only.
+
+Labels shared by a giant component and nodes with very many neighbours are hot join keys.
+Both inputs of those joins are read straight from stored tables, so adaptive execution
+splits such a key over several tasks, and the minimum of a node's labels is combined
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -18,46 +17,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertrail.operators.skew import hot_values, salted_join
-from papertrail.sources.fs import checkpoint_root
+from papertrail.sources.fs import stored
 
 
-def component_labels(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Least left node of each left node's component: columns ``node``, ``label``.
+def least_reachable(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Least node reachable from each node of an undirected graph: ``node``, ``label``.
 
-    ``edges`` holds one row per edge between ``left`` and ``right`` nodes (repeats
-    are fine). Left nodes without edges do not appear.
+    ``edges`` holds one row per edge, in either direction; repeats and edges from a node
+    to itself are fine, and rows with a null end are left out. Both ends have one type.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    hot_left, hot_right = hot_values(e, "l"), hot_values(e, "r")
-    labels = e.select(F.col("l").alias("node"), F.col("l").alias("label")).distinct().checkpoint()
+    one_way = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
+    both_ways = stored(one_way.union(one_way.select("b", "a")).distinct(), "edges")
+    labels = stored(
+        both_ways.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels"
+    )
     while True:
-        right_labels = (
-            salted_join(e, labels.withColumnRenamed("node", "l"), "l", hot=hot_left)
-            .groupBy("r")
-            .agg(F.min("label").alias("rlab"))
-        )
-        spread = (
-            salted_join(e, right_labels, "r", hot=hot_right)
-            .groupBy(F.col("l").alias("node"))
-            .agg(F.min("rlab").alias("label"))
-        )
-        parents = spread.select(F.col("node").alias("label"), F.col("label").alias("parent"))
-        jumped = spread.join(parents, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        heard = both_ways.join(labels, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "label")
+        own = labels.select("node", "label", F.col("label").alias("own"))
+        hooked = stored(
+            own.unionByName(heard, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.min("own").alias("own")),
+            "labels",
         )
-        labels = jumped
-        if not changed:
+        if hooked.where(F.col("label") < F.col("own")).isEmpty():
             return labels
+        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("parent"))
+        labels = stored(hooked.join(parents, "label").select("node", F.col("parent").alias("label")), "labels")
+
+
+def component_labels(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Least left node of each left node's component in a bipartite graph: ``node``, ``label``.
+
+    ``edges`` holds one row per edge between ``left`` and ``right`` nodes, both strings
+    (repeats are fine). Left nodes without edges do not appear. Left nodes are marked to
+    sort before right ones, so the least node of every component is a left one.
+    """
+    marked = edges.select(
+        F.concat(F.lit("0"), F.col(left)).alias("l"), F.concat(F.lit("1"), F.col(right)).alias("r")
+    )
+    unmarked = [F.expr(f"substring({c}, 2)").alias(c) for c in ("node", "label")]
+    return least_reachable(marked, "l", "r").where(F.col("node").startswith("0")).select(*unmarked)
 
 
 def paper_components(edges: DataFrame) -> DataFrame:
