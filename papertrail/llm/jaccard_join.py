@@ -4,13 +4,14 @@ The documents and their shingles form a sparse incidence matrix, and the overlap
 pairs are its product with its own transpose. Most of that product is never formed:
 
 - Two sets of sizes ``m`` and ``n`` can only reach the threshold if their sizes are close
-  enough and if they share a shingle among the first few of each set, under any order that
+  enough, if their parity bits are close enough, and if they share a shingle among the first few of each set, under any order that
   all sets follow. Only these first entries enter the product.
 - The order puts the corpus' most widespread shingles last, so passages that very many
   documents quote hardly ever bring a pair together.
-- The product runs over blocks of columns: the documents of a column, in order of size.
-  First each document meets its neighbour in the column. That links most copies. Then only
-  documents that are still in different components meet.
+- Documents that are already in one component need not meet. Sketches of the sets bring
+  likely copies together beforehand, and each is compared with one neighbour a sketch. That
+  joins most groups with few comparisons; the product then only looks for links between
+  different components.
 
 Pairs that pass the bounds are counted over their whole sets, so no link between different
 components is lost and none is made below the threshold.
@@ -33,6 +34,12 @@ from papertrail.sources.fs import stored
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
+# Sketches of a set, and minimum hashes in each: sets of similarity 0.8 share one of them with a
+# chance of 0.9998. They save work in the product and decide nothing.
+SKETCHES = 12
+SKETCH_HASHES = 3
+# 64-bit words of a set's parity bits. Sets that differ in d shingles differ in d bits at most.
+PARITY_WORDS = 4
 # Widespread shingles that are told apart from the rest; a bound on what every task receives.
 WIDESPREAD_SHINGLES = 1 << 18
 
@@ -57,6 +64,28 @@ def _sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield grams[new], np.searchsorted(rows[new], np.arange(len(block.offsets)))
 
 
+def _sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of ``SKETCHES`` hashes for each set; empty sets get zeros."""
+    filled = np.flatnonzero(np.diff(bounds))
+    out = np.zeros((len(bounds) - 1, SKETCHES), np.uint64)
+    if len(filled):
+        factors = np.random.default_rng(7).integers(1 << 62, 1 << 63, (SKETCHES, SKETCH_HASHES), np.uint64) | np.uint64(1)
+        for sketch, row in enumerate(factors):
+            for factor in row:
+                least = np.minimum.reduceat(shingles * factor, bounds[filled])
+                out[filled, sketch] = mix(out[filled, sketch] * np.uint64(3) + least)
+    return out
+
+
+def _parity(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each set holds an odd number of shingles of each hash range, as bits of a row of words."""
+    bits = 64 * PARITY_WORDS
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    ranges = (mix(shingles) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(rows * bits + ranges, minlength=(len(bounds) - 1) * bits) & 1
+    return np.packbits(odd.astype(bool).reshape(-1, bits), axis=1).view(np.int64)
+
+
 def _prefix_length(size: int, min_percent: int) -> int:
     """How many first shingles of a set must hold one of any similar set."""
     return size - -(-min_percent * size // 100) + 1
@@ -67,8 +96,10 @@ def shingle_table(
     size: int = SHINGLE_WORDS,
     min_percent: int | None = None,
     widespread: np.ndarray | None = None,
+    sketched: bool = False,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``content`` (a hash of the set) and ``shingles``.
+    """Per document: ``doc_id``, ``n_shingles``, ``content`` (a hash of the set), ``parity``,
+    ``sketches`` and ``shingles``.
 
     With ``min_percent``, only the first shingles that a set of that similarity must share
     are returned; those in ``widespread`` (sorted) come last in the order.
@@ -82,6 +113,8 @@ def shingle_table(
                 sizes = np.diff(bounds)
                 sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(size)))))
                 content = mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64))
+                sketches = _sketches(shingles, bounds) if sketched else np.zeros((len(sizes), 0), np.uint64)
+                parity = _parity(shingles, bounds)
                 if min_percent is not None:
                     rows = np.repeat(np.arange(len(sizes)), sizes)
                     if len(last):
@@ -96,14 +129,17 @@ def shingle_table(
                         batch.column("doc_id").slice(at, len(sizes)),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(content.view(np.int64)),
+                        pa.array(list(parity), pa.list_(pa.int64())),
+                        pa.array(list(sketches.view(np.int64)), pa.list_(pa.int64())),
                         pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64))),
                     ],
-                    ["doc_id", "n_shingles", "content", "shingles"],
+                    ["doc_id", "n_shingles", "content", "parity", "sketches", "shingles"],
                 )
                 at += len(sizes)
 
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return columns.mapInArrow(batches, "doc_id long, n_shingles long, content long, shingles array<long>")
+    schema = "doc_id long, n_shingles long, content long, parity array<long>, sketches array<long>, shingles array<long>"
+    return columns.mapInArrow(batches, schema)
 
 
 def _sizes_fit(m: Column, n: Column, min_percent: int) -> Column:
@@ -134,7 +170,7 @@ def near_duplicates(
     and is linked with nothing. Rows that share a ``doc_id`` count as one document. Rows
     without a ``doc_id`` keep a null component. Other columns are ignored.
     """
-    found = stored(shingle_table(documents, size, min_percent), "shingles")
+    found = stored(shingle_table(documents, size, min_percent, sketched=True), "shingles")
     counts = found.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
     top = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "shingle").limit(WIDESPREAD_SHINGLES)
     widespread = np.sort(np.array([r[0] for r in top.select("shingle").toLocalIterator()], np.int64).view(np.uint64))
@@ -142,38 +178,50 @@ def near_duplicates(
     # Equal sets are one class, which its least document stands for.
     filled = found.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = stored(filled.groupBy("content", "n_shingles").agg(F.min("doc_id").alias("first")), "classes")
-    copies = filled.join(classes, ["content", "n_shingles"]).where("doc_id <> first").select("first", "doc_id")
-    firsts = join_counted(
-        documents, classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"
-    )
+    members = stored(filled.drop("shingles").join(classes, ["content", "n_shingles"]), "members")
+    copies = members.where("doc_id <> first").select("first", "doc_id")
 
-    column = W.partitionBy("shingle").orderBy("n_shingles", "doc_id")
-    entries = shingle_table(firsts, size, min_percent, widespread).select(
-        F.explode("shingles").alias("shingle"), "n_shingles", "doc_id"
+    sketched = members.where("doc_id = first").select("doc_id", "n_shingles", "sketches", F.posexplode("sketches"))
+    near = W.partitionBy("pos", "col").orderBy(F.expr(f"sketches[(pos + 1) % {SKETCHES}]"), "n_shingles", "doc_id")
+    before = sketched.select(
+        "doc_id", "n_shingles", F.lag("doc_id").over(near).alias("other"), F.lag("n_shingles").over(near).alias("size")
     )
-    before = F.lag(F.struct("n_shingles", "doc_id")).over(column).alias("before")
-    after = F.lead("doc_id").over(column).alias("after")
-    shared = stored(
-        entries.select("*", before, after).where(F.coalesce("before.doc_id", "after").isNotNull()), "columns"
-    )
-    neighbours = shared.where(_sizes_fit(F.col("n_shingles"), F.col("before.n_shingles"), min_percent)).select(
-        F.least("doc_id", "before.doc_id").alias("a"), F.greatest("doc_id", "before.doc_id").alias("b")
+    neighbours = before.where(_sizes_fit(F.col("n_shingles"), F.col("size"), min_percent)).select(
+        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")
     )
     neighbours = stored(neighbours.where("a <> b").distinct(), "pairs")
     links = stored(_linked(documents, neighbours, size, min_percent), "links")
-
-    # Documents of one component need not meet again.
     labels = least_reachable(links, "a", "b")
-    placed = shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "shingle", "n_shingles", "doc_id", F.coalesce("label", "doc_id").alias("label")
+
+    # The product: documents of different components that share a first entry.
+    firsts = join_counted(documents, classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    column = W.partitionBy("shingle")
+    by_size = column.orderBy("n_shingles", "doc_id")
+    entries = shingle_table(firsts, size, min_percent, widespread).select(
+        F.posexplode("shingles").alias("place", "shingle"), "n_shingles", "doc_id"
+    )
+    shared = stored(
+        entries.select("*", F.lag("doc_id").over(by_size).alias("before"), F.lead("doc_id").over(by_size).alias("after"))
+        .where(F.coalesce("before", "after").isNotNull())
+        .drop("before", "after"),
+        "columns",
     )
+    known = members.where("doc_id = first").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    known = stored(known.select("doc_id", "parity", F.coalesce("label", "doc_id").alias("label")), "known")
+    placed = stored(shared.join(known, "doc_id"), "columns")
     spread = placed.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     mixed = stored(placed.join(spread.where("low <> high").select("shingle"), "shingle"), "columns")
     left, right = mixed.alias("left"), mixed.alias("right")
+    both = F.expr("left.n_shingles + right.n_shingles")
+    # What can still be shared from the first common entry on.
+    most = F.least(F.expr("left.n_shingles - left.place"), F.expr("right.n_shingles - right.place"))
+    bits = [F.bit_count(F.expr(f"left.parity[{i}] ^ right.parity[{i}]")) for i in range(PARITY_WORDS)]
     apart = (
         (F.col("left.shingle") == F.col("right.shingle"))
         & (F.col("left.label") < F.col("right.label"))
         & _sizes_fit(F.col("left.n_shingles"), F.col("right.n_shingles"), min_percent)
+        & (most * (100 + min_percent) >= both * min_percent)
+        & (sum(bits) * (100 + min_percent) <= both * (100 - min_percent))
     )
     others = left.join(right, apart).select(F.col("left.doc_id").alias("a"), F.col("right.doc_id").alias("b"))
     others = stored(others.distinct(), "pairs")

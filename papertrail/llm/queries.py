@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from papertrail.llm import jaccard_join
+from papertrail.llm import jaccard_join, language_model, license_scan, packing
+from papertrail.llm.folds import in_fold
+
+# Vocabulary that sequences are packed for, in the folder that TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +18,22 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of at most 2048 tokens."""
+    return packing.pack(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def license_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or carries, and where."""
+    return license_scan.license_labels(documents(spark, data_dir))
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under models learned from four fifths of the corpus."""
+    scored = language_model.score_texts(documents(spark, data_dir), ~in_fold("doc_id", 1))
+    return scored.withColumn("held_out", in_fold("doc_id", 1)).select("doc_id", "held_out", *scored.columns[1:])
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by at least 80%."""
     return jaccard_join.near_duplicates(documents(spark, data_dir))

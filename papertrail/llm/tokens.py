@@ -108,19 +108,24 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power_table("down", len(data) + 1)[starts])
 
 
-def block_words(block: Block, word_bytes: np.ndarray) -> Words:
-    """Words of a block: longest runs of ``word_bytes`` inside each text, A-Z lowered."""
-    data = lowered(block.data)
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = word_bytes[data]
-    before = np.zeros(len(data) + 1, bool)
-    before[1:] = inside[:-1]
-    before[block.offsets] = False  # a word never runs over from the text before
-    starts = np.flatnonzero(inside & ~before)
-    after = np.zeros(len(data) + 1, bool)
-    after[:-1] = inside[1:]
-    after[block.offsets[1:] - 1] = False
-    ends = np.flatnonzero(inside & ~after) + 1
+def text_hashes(block: Block) -> np.ndarray:
+    """Hash of each whole text of a block."""
+    return span_hashes(block.data, block.offsets[:-1], block.offsets[1:])
+
+
+def block_words(block: Block, kinds: np.ndarray, lower: bool = True) -> Words:
+    """Words of a block: longest runs of bytes of one kind inside each text.
+
+    ``kinds`` gives each byte's kind, a number or flag; bytes of kind 0 separate words.
+    """
+    data = lowered(block.data) if lower else block.data
+    kind = np.zeros(len(data) + 2, np.uint8)
+    kind[1:-1] = kinds[data]
+    cut = kind[1:] != kind[:-1]
+    cut[block.offsets] = True  # a word never runs over into the next text
+    inside = kind[1:-1] != 0
+    starts = np.flatnonzero(cut[:-1] & inside)
+    ends = np.flatnonzero(cut[1:] & inside) + 1
     rows = np.searchsorted(block.offsets, starts, "right") - 1
     return Words(span_hashes(data, starts, ends), rows, starts, ends)
 
