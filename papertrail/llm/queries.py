@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from papertrail.llm import jaccard_join, language_model, license_scan, packing
+from papertrail.llm import jaccard_join, language_id, language_model, license_scan, packing, quality, toxicity
 from papertrail.llm.folds import in_fold
 
 # Vocabulary that sequences are packed for, in the folder that TOKENIZER_DIR names.
@@ -37,3 +38,29 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by at least 80%."""
     return jaccard_join.near_duplicates(documents(spark, data_dir))
+
+
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of the documents that models may learn from: ``doc_id``, ``quality``, ``toxic``."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").where(~in_fold("doc_id", 0))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is toxic; a fifth of the labels is held out."""
+    docs = documents(spark, data_dir)
+    scored = docs.select("doc_id", toxicity.toxicity(docs, labels(spark, data_dir)).alias("score"))
+    return scored.select("doc_id", in_fold("doc_id", 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is of good quality; a fifth of the labels is held out."""
+    docs = documents(spark, data_dir)
+    scored = docs.select("doc_id", quality.quality(docs, labels(spark, data_dir)).alias("score"))
+    return scored.select("doc_id", in_fold("doc_id", 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document; a fifth of the documents is held out from training."""
+    docs = documents(spark, data_dir)
+    found = docs.select("doc_id", language_id.language(docs, ~in_fold("doc_id", 0)).alias("found"))
+    return found.select("doc_id", in_fold("doc_id", 0).alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score")
