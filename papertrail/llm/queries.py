@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertrail.llm import jaccard_join, language_id, language_model, license_scan, packing, quality, toxicity
+from papertrail.llm import embedding_dedup, jaccard_join, language_id, language_model, license_scan, packing, quality, toxicity
 from papertrail.llm.folds import in_fold
 
 # Vocabulary that sequences are packed for, in the folder that TOKENIZER_DIR names.
@@ -64,3 +64,8 @@ def language_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     found = docs.select("doc_id", language_id.language(docs, ~in_fold("doc_id", 0)).alias("found"))
     return found.select("doc_id", in_fold("doc_id", 0).alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked by a cosine of at least 0.9, and the one to keep of each group."""
+    return embedding_dedup.embedding_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
