@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertrail.llm import embedding_dedup, jaccard_join, language_id, language_model, license_scan, packing, quality, toxicity
+from papertrail.llm import decontamination, embedding_dedup, jaccard_join, language_id, language_model, license_scan, packing, quality, toxicity
 from papertrail.llm.folds import in_fold
 
 # Vocabulary that sequences are packed for, in the folder that TOKENIZER_DIR names.
@@ -69,3 +69,13 @@ def language_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings linked by a cosine of at least 0.9, and the one to keep of each group."""
     return embedding_dedup.embedding_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages found in documents, also with single words replaced."""
+    return decontamination.find_leaks(documents(spark, data_dir), benchmark(spark, data_dir))
+
+
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that no training text may hold: ``item_id``, ``text``."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
