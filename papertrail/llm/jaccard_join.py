@@ -142,11 +142,11 @@ def shingle_table(
     return columns.mapInArrow(batches, schema)
 
 
-def _sizes_fit(m: Column, n: Column, min_percent: int) -> Column:
+def sizes_fit(m: Column, n: Column, min_percent: int) -> Column:
     return F.least(m, n) * 100 >= F.greatest(m, n) * min_percent
 
 
-def _linked(documents: DataFrame, pairs: DataFrame, size: int, min_percent: int) -> DataFrame:
+def linked_pairs(documents: DataFrame, pairs: DataFrame, size: int, min_percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole sets reach the threshold."""
     members = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "members")
     sets = shingle_table(join_counted(documents, members, "doc_id", "left_semi"), size).select("doc_id", "shingles")
@@ -186,11 +186,11 @@ def near_duplicates(
     before = sketched.select(
         "doc_id", "n_shingles", F.lag("doc_id").over(near).alias("other"), F.lag("n_shingles").over(near).alias("size")
     )
-    neighbours = before.where(_sizes_fit(F.col("n_shingles"), F.col("size"), min_percent)).select(
+    neighbours = before.where(sizes_fit(F.col("n_shingles"), F.col("size"), min_percent)).select(
         F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")
     )
     neighbours = stored(neighbours.where("a <> b").distinct(), "pairs")
-    links = stored(_linked(documents, neighbours, size, min_percent), "links")
+    links = stored(linked_pairs(documents, neighbours, size, min_percent), "links")
     labels = least_reachable(links, "a", "b")
 
     # The product: documents of different components that share a first entry.
@@ -219,13 +219,13 @@ def near_duplicates(
     apart = (
         (F.col("left.shingle") == F.col("right.shingle"))
         & (F.col("left.label") < F.col("right.label"))
-        & _sizes_fit(F.col("left.n_shingles"), F.col("right.n_shingles"), min_percent)
+        & sizes_fit(F.col("left.n_shingles"), F.col("right.n_shingles"), min_percent)
         & (most * (100 + min_percent) >= both * min_percent)
         & (sum(bits) * (100 + min_percent) <= both * (100 - min_percent))
     )
     others = left.join(right, apart).select(F.col("left.doc_id").alias("a"), F.col("right.doc_id").alias("b"))
     others = stored(others.distinct(), "pairs")
-    late_links = _linked(documents, others, size, min_percent)
+    late_links = linked_pairs(documents, others, size, min_percent)
 
     edges = links.union(late_links).union(copies)
     labels = least_reachable(edges, "a", "b").withColumnRenamed("node", "doc_id")

@@ -30,7 +30,8 @@ EXCERPT = 192
 STEPS = 600
 BATCH = 256
 UNDETERMINED = "und"
-NO_LANGUAGE = 0.5
+# Below this probability a text is taken to be in none of the known languages.
+LEAST_SCORE = 0.34
 
 
 class Direction(NamedTuple):

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertrail.llm import decontamination, embedding_dedup, jaccard_join, language_id, language_model, license_scan, packing, quality, toxicity
+from papertrail.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    language_id,
+    language_model,
+    license_scan,
+    packing,
+    paragraph_dedup,
+    quality,
+    toxicity,
+)
 from papertrail.llm.folds import in_fold
 
 # Vocabulary that sequences are packed for, in the folder that TOKENIZER_DIR names.
@@ -79,3 +90,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that no training text may hold: ``item_id``, ``text``."""
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraphs that stand in several documents, and which of them to keep."""
+    return paragraph_dedup.repeated_paragraphs(documents(spark, data_dir))
