@@ -74,6 +74,7 @@ def _back(layer: Direction, data: np.ndarray, kept: list[tuple], slopes: np.ndar
     units = layer.state.shape[1]
     inputs, weights = np.zeros_like(layer.inputs), np.zeros_like(layer.state)
     later = np.zeros_like(slopes[0])
+    changes = np.empty((3 * units, *data.shape), np.float32)
     for time in range(len(data) - 1, -1, -1):
         state, update, reset, new, own = kept[time]
         slope = slopes[time] + later
@@ -81,12 +82,12 @@ def _back(layer: Direction, data: np.ndarray, kept: list[tuple], slopes: np.ndar
         d_update = slope * (state - new) * update * (1 - update)
         d_reset = d_new * own * reset * (1 - reset)
         at_state = np.concatenate((d_update, d_reset, d_new * reset))
-        at_input = np.concatenate((d_update, d_reset, d_new))
+        changes[:, time] = np.concatenate((d_update, d_reset, d_new))
         later = slope * update + layer.state.T @ at_state
         weights += at_state @ state.T
-        for row, change in zip(inputs, at_input, strict=True):
-            row += np.bincount(data[time], change, 256).astype(np.float32)
-    assert weights.shape[0] == 3 * units
+    read = data.ravel()
+    for row, change in enumerate(changes):
+        inputs[row] = np.bincount(read, change.ravel(), 256)
     return Direction(inputs, weights)
 
 

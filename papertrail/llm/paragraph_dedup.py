@@ -43,7 +43,7 @@ def _paragraphs(documents: DataFrame) -> DataFrame:
 
 
 def _labels(documents: DataFrame, min_percent: int) -> DataFrame:
-    """Paragraphs that are similar to others: ``key`` and ``label``, the least key of the component."""
+    """All paragraphs that are long enough: ``key`` and ``label``, the least key of the component."""
     lines = _paragraphs(documents).select(F.col("key").alias("doc_id"), F.col("line").alias("text"))
     prints = shingle_table(lines, SHINGLE_WORDS, 100, sketched=True).where(F.col("n_shingles") >= MIN_SHINGLES)
     prints = stored(prints.select("doc_id", "n_shingles", "parity", "sketches"), "prints")
@@ -78,8 +78,10 @@ def _labels(documents: DataFrame, min_percent: int) -> DataFrame:
     )
     others = left.join(right, apart).select(F.col("left.doc_id").alias("a"), F.col("right.doc_id").alias("b"))
     late_links = linked_pairs(lines, stored(others.distinct(), "pairs"), SHINGLE_WORDS, min_percent)
-    alone = prints.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
-    return least_reachable(links.union(late_links).union(alone), "a", "b").toDF("key", "label")
+    labels = least_reachable(links.union(late_links), "a", "b").toDF("doc_id", "label")
+    return prints.select("doc_id").distinct().join(labels, "doc_id", "left").select(
+        F.col("doc_id").alias("key"), F.coalesce("label", "doc_id").alias("label")
+    )
 
 
 def repeated_paragraphs(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
