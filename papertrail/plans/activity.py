@@ -31,7 +31,7 @@ STALE_SINCE = dt.date(2024, 7, 1)
 HEAVY_SHARE = 0.01
 TOP_PER_YEAR = 10
 # Relative standard deviations of the distinct-count sketches.
-PUSHERS_RSD = 0.01
+PUSHERS_SKETCH_BITS = 14
 MONTHLY_REPOS_RSD = 0.005
 # Rank accuracy of the percentile sketch (relative rank error about 1/accuracy).
 QUANTILE_ACCURACY = 10_000
@@ -170,12 +170,8 @@ def owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("paper_url").alias("papers"), F.count_distinct("repo_key").alias("repos")
     )
     keys = kl.select("repo_key", "owner").distinct()
-    per_key = (
-        A.pushes_to_keys(_pushes(spark, data_dir), keys)
-        .groupBy(F.col("name").alias("repo_key"))
-        .agg(F.count_distinct("id").alias("pushes"))
-    )
-    owner_pushes = keys.join(per_key, "repo_key").groupBy("owner").agg(F.sum("pushes").alias("pushes"))
+    pushes = A.pushes_to_keys(_pushes(spark, data_dir), keys)
+    owner_pushes = pushes.groupBy(key_owner("name").alias("owner")).agg(F.count_distinct("id").alias("pushes"))
     return owners.join(owner_pushes, "owner", "left").select(
         "owner", "papers", "repos", F.coalesce(F.col("pushes"), F.lit(0)).cast("long").alias("pushes")
     )
@@ -198,10 +194,14 @@ def framework_push_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pushers_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct pushing accounts per repository of a recent paper (HyperLogLog++)."""
+    """Estimated distinct pushing accounts per repository of a recent paper.
+
+    The sketches start small and grow with the accounts seen, and are exact for small groups
+    but for very rare collisions.
+    """
     pushes = A.pushes_to_keys(_pushes(spark, data_dir), recent_keys(spark, data_dir))
     return pushes.groupBy(F.col("name").alias("repo_key")).agg(
-        F.approx_count_distinct("actor_id", PUSHERS_RSD).alias("pushers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("actor_id", PUSHERS_SKETCH_BITS)).alias("pushers")
     )
 
 

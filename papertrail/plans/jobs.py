@@ -7,10 +7,10 @@ Commit rules, so that a stopped or repeated run is safe:
 
 - Loads write a new table version; a NULL in a required column raises inside the
   write job, so the version never commits and the previous one stays current.
-- A dependency refresh writes one partition per paper window. A window counts as
-  done only when its commit marker exists. A repeated window replaces its own
-  partition and skips only repositories stored by *other* windows, so it rewrites
-  the same rows.
+- A dependency refresh writes one partition per run, which counts as done only when
+  its commit marker exists. A repeated run of a window adds a partition for what is
+  new and never touches committed rows; a run that stopped before its marker is
+  written anew.
 - An activity refresh replaces exactly the shards it loaded. The first run's
   backfill counts as done only after its marker is written, which happens after
   the data commits; a stopped backfill is simply run again.
@@ -19,6 +19,8 @@ Commit rules, so that a stopped or repeated run is safe:
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +105,17 @@ class DependencyRun:
         return f"{self.date_from.isoformat()}_{self.date_to.isoformat()}"
 
 
+def _run_names(window_id: str) -> Iterator[str]:
+    """Partition names for the runs of one window: its id, then the id with a run number."""
+    yield window_id
+    for number in itertools.count(2):
+        yield f"{window_id}_run{number}"
+
+
+def _window_of(run_name: str) -> str:
+    return run_name.partition("_run")[0]
+
+
 def refresh_dependencies(
     spark: SparkSession,
     root: str,
@@ -119,27 +132,31 @@ def refresh_dependencies(
 
     Window: ``[date_from, date_to or yesterday]`` when given (a catch-up); otherwise
     ``[since, yesterday]`` on a first run and ``[yesterday, yesterday]`` later. Links whose
-    ``repo_url`` already has rows from another window are skipped; links sharing a
-    ``repo_url`` within the run all get rows. A repository without a manifest stays
-    pending.
+    ``repo_url`` already has rows are skipped; links sharing a ``repo_url`` within the run
+    all get rows. A repository without a manifest stays pending.
+
+    Rows of a committed run are never replaced: when its window is run again, new rows
+    get a partition of their own. Only what a run left that stopped before its commit
+    mark is written anew.
     """
     run_date = _date(run_date)
     yesterday = run_date - dt.timedelta(days=1)
     W.ensure_table(spark, root, DEPS)
+    done = _committed_windows(spark, root)
     if date_from is not None:
         window = (_date(date_from), _date(date_to) if date_to is not None else yesterday)
         first = False
     else:
         first_window = (_date(since), yesterday)
-        done = _committed_windows(spark, root)
-        first = not (done - {f"{first_window[0].isoformat()}_{first_window[1].isoformat()}"})
+        first = {_window_of(name) for name in done} <= {DependencyRun(*first_window, True).window_id}
         window = first_window if first else (yesterday, yesterday)
     run = DependencyRun(window[0], window[1], first)
-    stored = _stored_deps(spark, root).where(F.col(W.RUN_COLUMN) != run.window_id)
+    attempt = next(name for name in _run_names(run.window_id) if name not in done)
+    stored = _stored_deps(spark, root).where(F.col(W.RUN_COLUMN) != attempt)
     items = L.pending_links(paper, links, stored, run.date_from, run.date_to)
     rows = M.extract_dependencies(items, repo_file, normalize=normalize)
-    W.replace_partitions(rows.withColumn(W.RUN_COLUMN, F.lit(run.window_id)), root, DEPS)
-    W.mark(spark, root, DEPS, RUN_MARK_PREFIX + run.window_id)
+    W.replace_partitions(rows.withColumn(W.RUN_COLUMN, F.lit(attempt)), root, DEPS)
+    W.mark(spark, root, DEPS, RUN_MARK_PREFIX + attempt)
     return run
 
 
