@@ -50,8 +50,8 @@ class Model(NamedTuple):
     languages: list[str]
 
 
-def _run(layer: Direction, data: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-    """States after each byte of ``data[time, window]``, with what the way back needs."""
+def _run(layer: Direction, data: np.ndarray, keep: bool) -> tuple[np.ndarray, list[tuple]]:
+    """States after each byte of ``data[time, window]``, with what the way back needs if asked to ``keep`` it."""
     units = layer.state.shape[1]
     state = np.zeros((units, data.shape[1]), np.float32)
     states, kept = np.empty((len(data), units, data.shape[1]), np.float32), []
@@ -63,7 +63,8 @@ def _run(layer: Direction, data: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         gates *= np.float32(0.5)
         update, reset = gates[:units], gates[units:]
         new = np.tanh(given[2 * units :] + reset * own[2 * units :])
-        kept.append((state, update, reset, new, own[2 * units :]))
+        if keep:
+            kept.append((state, update, reset, new, own[2 * units :]))
         state = new + update * (state - new)
         states[time] = state
     return states, kept
@@ -91,10 +92,10 @@ def _back(layer: Direction, data: np.ndarray, kept: list[tuple], slopes: np.ndar
     return Direction(inputs, weights)
 
 
-def _label(model: Model, data: np.ndarray) -> tuple[np.ndarray, tuple]:
+def _label(model: Model, data: np.ndarray, keep: bool = False) -> tuple[np.ndarray, tuple]:
     """Probabilities ``[time, language, window]`` of every byte."""
-    ahead, kept_ahead = _run(model.forward, data)
-    behind, kept_behind = _run(model.backward, data[::-1])
+    ahead, kept_ahead = _run(model.forward, data, keep)
+    behind, kept_behind = _run(model.backward, data[::-1], keep)
     states = np.concatenate((ahead, behind[::-1]), axis=1)
     scores = model.output[:, :-1] @ states + model.output[:, -1:]
     scores = np.exp(scores - scores.max(1, keepdims=True))
@@ -129,7 +130,7 @@ def train(texts: pa.Array, labels: np.ndarray, languages: list[str], steps: int
     for step in range(1, steps + 1):
         batch = random.integers(0, data.shape[1], BATCH)
         values = data[:, batch]
-        found, (states, ahead, behind) = _label(model, values)
+        found, (states, ahead, behind) = _label(model, values, keep=True)
         found[:, truth[batch], np.arange(BATCH)] -= 1
         found *= (values != 0)[:, None] / max(1, np.count_nonzero(values))
         at_states = model.output[:, :-1].T @ found
