@@ -1,35 +1,46 @@
 """Models over papers and activity, trained and applied as distributed Spark jobs.
 
 - Code-availability classifier: a Spark ML pipeline (tokenizer, hashed term
-  frequencies with IDF weights, one-hot venue, logistic regression). Training
-  aggregates gradients across partitions; scoring is a per-row transform.
-- Push forecast: a least-squares trend per repository over its recent monthly
-  history, computed with the SQL regression aggregates, so each repository's fit is
-  one grouped aggregation.
+  frequencies with IDF weights, hashed venue, logistic regression). Training
+  aggregates gradients across partitions; scoring is a per-row transform, by a model
+  that has not seen the paper.
+- Push forecast: per repository, a least-squares line over its whole monthly history
+  where that explains the counts, else their median, in which recent months weigh more.
+  Each repository's fit is one grouped aggregation.
 """
 
 from __future__ import annotations
 
+import warnings
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
+    FeatureHasher,
     HashingTF,
     IDF,
-    OneHotEncoder,
     RegexTokenizer,
     StopWordsRemover,
-    StringIndexer,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Share of papers (by hash of paper_url) held out from training for evaluation.
-HOLDOUT_BUCKETS = 5
+# Parts that papers are dealt into by a hash of their paper_url; a model learns from all but one.
+FOLDS = 2
 TEXT_FEATURES = 1 << 14
+VENUE_FEATURES = 1 << 12
+# Most steps of the optimizer, which stops earlier once it has converged.
+MAX_STEPS = 100
+# Months after which a month weighs half as much in a forecast.
+HALF_LIFE = 6
+# Least part of a history's variance that a line must explain, over at least so many months.
+TREND_FIT = 0.5
+TREND_MONTHS = 3
 # Venue value of papers without a proceeding label.
 NO_VENUE = "NONE"
 
@@ -55,12 +66,12 @@ def paper_examples(paper: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def holdout(paper_url: Column) -> Column:
-    """True for the evaluation share of papers, chosen by a hash of the paper_url."""
-    return F.pmod(F.xxhash64(paper_url), F.lit(HOLDOUT_BUCKETS)) == 0
+def holdout(paper_url: Column, fold: int = 0) -> Column:
+    """True for the papers of one fold, chosen by a hash of the paper_url."""
+    return F.pmod(F.xxhash64(paper_url), F.lit(FOLDS)) == fold
 
 
-def code_pipeline(reg_param: float = 0.01) -> Pipeline:
+def code_pipeline(reg_param: float = 0.01, max_steps: int = MAX_STEPS) -> Pipeline:
     """Text and venue features feeding a logistic regression on ``label``."""
     return Pipeline(
         stages=[
@@ -68,33 +79,44 @@ def code_pipeline(reg_param: float = 0.01) -> Pipeline:
             StopWordsRemover(inputCol="tokens", outputCol="words"),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=TEXT_FEATURES),
             IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-            StringIndexer(inputCol="venue", outputCol="venue_idx", handleInvalid="keep"),
-            OneHotEncoder(inputCol="venue_idx", outputCol="venue_vec", handleInvalid="keep"),
+            FeatureHasher(inputCols=["venue"], outputCol="venue_vec", numFeatures=VENUE_FEATURES),
             VectorAssembler(inputCols=["tfidf", "venue_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=20),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_steps),
         ]
     )
 
 
-def fit_code_model(examples: DataFrame) -> PipelineModel:
-    """Trains the pipeline on the papers outside the held-out share.
+def fit_code_model(examples: DataFrame, fold: int = 0, max_steps: int = MAX_STEPS) -> PipelineModel:
+    """Trains the pipeline on the papers outside one fold; warns if it stops before it has converged.
 
-    The training rows are persisted for the passes of the fit (IDF, indexer, and the
-    optimizer's iterations) and released afterwards.
+    The training rows are persisted for the passes of the fit (IDF and the optimizer's
+    steps) and released afterwards.
     """
-    train = examples.where(~holdout(F.col("paper_url"))).persist(StorageLevel.MEMORY_AND_DISK)
+    train = examples.where(~holdout(F.col("paper_url"), fold)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return code_pipeline().fit(train)
+        model = code_pipeline(max_steps=max_steps).fit(train)
     finally:
         train.unpersist()
+    if model.stages[-1].summary.totalIterations >= max_steps:
+        warnings.warn(f"the code model had not converged after {max_steps} steps", stacklevel=2)
+    return model
 
 
-def holdout_auc(model: PipelineModel, examples: DataFrame) -> float:
+def holdout_auc(model: PipelineModel, examples: DataFrame, fold: int = 0) -> float:
     """Area under the ROC curve on the held-out papers."""
-    scored = model.transform(examples.where(holdout(F.col("paper_url"))))
+    scored = model.transform(examples.where(holdout(F.col("paper_url"), fold)))
     return BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
 
 
+def score_unseen(examples: DataFrame, wanted: Column) -> DataFrame:
+    """Scores the ``wanted`` examples, each by the model that did not learn from its fold."""
+    parts = [
+        score_papers(fit_code_model(examples, fold), examples.where(wanted & holdout(F.col("paper_url"), fold)))
+        for fold in range(FOLDS)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def score_papers(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Probability of a code link: ``paper_url``, ``code_probability``, ``predicted_code``."""
     scored = model.transform(examples)
@@ -125,37 +147,41 @@ def monthly_series(pushes: DataFrame, month: Column, last_month: Column) -> Data
     )
 
 
-def trend_forecast(series: DataFrame, window: int = 6) -> DataFrame:
-    """Next month's pushes per repository from a least-squares line over the last months.
+def trend_forecast(series: DataFrame) -> DataFrame:
+    """Next month's pushes per repository from its whole monthly history.
 
-    Uses the last ``window`` months of each series (all of them if shorter). With one
-    month the forecast is that month's count. Forecasts are clipped at zero.
-    Columns: ``repo_key``, ``forecast_month``, ``last_pushes``, ``recent_mean``,
-    ``slope``, ``forecast``.
+    Where a least-squares line explains at least ``TREND_FIT`` of the counts' variance it is
+    continued by a month, never below zero. Other histories have no trend to follow: their
+    forecast is the median month, in which a month's weight halves every ``HALF_LIFE``
+    months. Columns: ``repo_key``, ``forecast_month``, ``last_pushes``, ``recent_mean`` (with
+    the same weights), ``slope``, ``forecast``.
     """
     last_t = series.groupBy("repo_key").agg(F.max("t").alias("last_t"))
-    recent = series.join(last_t, "repo_key").where(F.col("t") > F.col("last_t") - window)
-    fit = recent.groupBy("repo_key").agg(
+    weight = F.pow(F.lit(0.5), (F.col("last_t") - F.col("t")) / HALF_LIFE)
+    fit = series.join(last_t, "repo_key").withColumn("weight", weight).groupBy("repo_key").agg(
         F.max("month").alias("last_month"),
         F.max("last_t").alias("last_t"),
+        F.count(F.lit(1)).alias("months"),
         F.max_by("pushes", "t").alias("last_pushes"),
-        F.avg("pushes").alias("recent_mean"),
+        (F.sum(F.col("pushes") * F.col("weight")) / F.sum("weight")).alias("recent_mean"),
+        F.percentile("pushes", 0.5, F.ceil(F.col("weight") * 1000).cast("long")).alias("median"),
         F.coalesce(F.regr_slope("pushes", "t"), F.lit(0.0)).alias("slope"),
         F.regr_intercept("pushes", "t").alias("intercept"),
+        F.regr_r2("pushes", "t").alias("explained"),
     )
     line = F.col("intercept") + F.col("slope") * (F.col("last_t") + 1)
-    estimate = F.coalesce(line, F.col("recent_mean"))
+    trend = (F.col("months") >= TREND_MONTHS) & (F.col("explained") >= TREND_FIT)
     return fit.select(
         "repo_key",
         F.add_months("last_month", 1).alias("forecast_month"),
         F.col("last_pushes").cast("long").alias("last_pushes"),
         "recent_mean",
         "slope",
-        F.greatest(estimate, F.lit(0.0)).alias("forecast"),
+        F.greatest(F.when(trend, line).otherwise(F.col("median")), F.lit(0.0)).alias("forecast"),
     )
 
 
-def forecast_backtest(series: DataFrame, window: int = 6) -> DataFrame:
+def forecast_backtest(series: DataFrame) -> DataFrame:
     """Held-out accuracy of the trend forecast on each series' last month.
 
     Each repository's last month is held out and forecast from the months before it
@@ -167,7 +193,7 @@ def forecast_backtest(series: DataFrame, window: int = 6) -> DataFrame:
     marked = series.join(last_t, "repo_key")
     history = marked.where(F.col("t") < F.col("last_t")).drop("last_t")
     actual = marked.where(F.col("t") == F.col("last_t")).select("repo_key", F.col("pushes").alias("actual"))
-    scored = trend_forecast(history, window).join(actual, "repo_key")
+    scored = trend_forecast(history).join(actual, "repo_key")
     return scored.agg(
         F.count(F.lit(1)).alias("repos"),
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae_trend"),

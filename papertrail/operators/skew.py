@@ -7,10 +7,9 @@ the case after a ``distinct`` or an aggregation. These helpers isolate hot keys
 explicitly:
 
 1. Count rows per key on the big side (map-side combined) and keep the keys above
-   ``share`` of all rows and above ``min_rows`` rows. At most ``1 / share`` keys can
-   pass, so the list collected to the driver has a proven bound (1,000 keys at the
-   default share). Keys with fewer rows than one task comfortably handles are left
-   alone, so small inputs are joined plainly.
+   ``share`` of all rows. At most ``1 / share`` keys can pass, so the list collected to
+   the driver has a proven bound (1,000 keys at the default share). The rule is the
+   same for every input size.
 2. Give each row of a hot key a salt from a hash of the row, spreading it over
    ``buckets`` tasks; other rows get salt 0.
 3. Replicate only the hot keys' rows of the small side once per salt, and join on
@@ -23,20 +22,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys above this share of the big side's rows, and above MIN_HOT_ROWS rows, are salted.
+# Keys above this share of the big side's rows are salted.
 HOT_SHARE = 0.001
-MIN_HOT_ROWS = 100_000
 SALT = "_salt"
 
 
-def hot_values(df: DataFrame, column: str, share: float = HOT_SHARE, min_rows: int = MIN_HOT_ROWS) -> list:
-    """Values of ``column`` with more than ``share`` of the rows and more than ``min_rows``.
+def hot_values(df: DataFrame, column: str, share: float = HOT_SHARE) -> list:
+    """Values of ``column`` with more than ``share`` of the rows; NULL, which joins with nothing, is left out.
 
     At most ``1 / share`` values qualify, which bounds what is collected.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.select(F.sum("_n")).scalar()
-    hot = (F.col("_n") > F.lit(share) * total) & (F.col("_n") > F.lit(min_rows))
+    hot = F.col(column).isNotNull() & (F.col("_n") > F.lit(share) * total)
     return [r[0] for r in counts.where(hot).select(column).collect()]
 
 

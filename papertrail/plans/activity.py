@@ -18,6 +18,7 @@ from papertrail.functions import (
 from papertrail.operators import activity as A
 from papertrail.operators import links as L
 from papertrail.operators import reports as R
+from papertrail.operators.skew import salted_join
 from papertrail.plans.dependencies import key_frameworks
 from papertrail.plans.papers import link_table, paper_table
 from papertrail.plans import oracle_sql as Q
@@ -101,8 +102,10 @@ def monthly_active_repositories(spark: SparkSession, data_dir: str) -> DataFrame
 def first_push_after_publication(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each recent paper and linked repository, the first push on or after publication.
 
-    Pushes are first reduced to the earliest push per repository and UTC day, so the
-    join with the papers' dates touches at most one row per active day of a repository.
+    Pushes are first reduced to the earliest push per repository and UTC day, and
+    each publication date joins its repository's days as one more row. A running minimum
+    from the last day back then gives the first push on or after every date, so papers are
+    never paired with days.
     """
     pairs = recent_pairs(spark, data_dir).where(F.col("repo_key").isNotNull())
     paper_dates = pairs.groupBy("paper_url").agg(F.min("date").alias("paper_date"))
@@ -113,13 +116,15 @@ def first_push_after_publication(spark: SparkSession, data_dir: str) -> DataFram
         .groupBy(F.col("name").alias("repo_key"), utc_date("created_at").alias("day"))
         .agg(F.min("created_at").alias("first_at"))
     )
+    dates = targets.select("repo_key", F.col("paper_date").alias("day")).distinct()
+    days = daily_first.unionByName(dates.withColumn("first_at", F.lit(None).cast("timestamp")))
+    from_here = Window.partitionBy("repo_key").orderBy(F.desc("day"))
     firsts = (
-        targets.join(daily_first, "repo_key")
-        .where(F.col("day") >= F.col("paper_date"))
-        .groupBy("paper_url", "repo_key")
-        .agg(F.min("first_at").alias("first_push"))
+        days.withColumn("first_push", F.min("first_at").over(from_here))
+        .groupBy("repo_key", F.col("day").alias("paper_date"))
+        .agg(F.min("first_push").alias("first_push"))
     )
-    return targets.join(firsts, ["paper_url", "repo_key"], "left").select(
+    return targets.join(firsts, ["repo_key", "paper_date"], "left").select(
         "paper_url",
         "repo_key",
         "first_push",
@@ -180,14 +185,14 @@ def owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def framework_push_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly distinct pushes to linked repositories whose manifest names each framework."""
     keys = L.linked_keys(dumps.link_dump(spark, data_dir))
-    frameworks = keys.join(key_frameworks(spark, data_dir), "repo_key")
-    pushes = (
-        A.pushes_to_keys(_pushes(spark, data_dir), frameworks)
-        .select("id", F.col("name").alias("repo_key"), month_of_timestamp("created_at").alias("push_month"))
-        .distinct()
+    frameworks = (
+        keys.join(key_frameworks(spark, data_dir), "repo_key")
+        .groupBy(F.col("repo_key").alias("name"))
+        .agg(F.collect_set("dl_framework").alias("frameworks"))
     )
     return (
-        pushes.join(frameworks, "repo_key")
+        salted_join(_pushes(spark, data_dir), frameworks, "name")
+        .select("id", month_of_timestamp("created_at").alias("push_month"), F.explode("frameworks").alias("dl_framework"))
         .groupBy("push_month", "dl_framework")
         .agg(F.count_distinct("id").alias("push_count"))
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +12,11 @@ from papertrail.functions.patterns import MANIFEST_PATHS
 from papertrail.operators import links as L
 from papertrail.operators import manifests as M
 from papertrail.operators import reports as R
+from papertrail.operators.skew import salted_join
 from papertrail.plans.papers import link_table, paper_table
 from papertrail.plans import oracle_sql as Q
 from papertrail.sources import dumps
+from papertrail.sources.fs import stored
 
 # Repositories that must share a pair of packages for the pair to be reported.
 MIN_PAIR_REPOS = 10
@@ -112,24 +113,29 @@ def deps_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
 def dependency_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unordered package pairs used together by at least ten linked repositories.
 
-    Each repository's distinct packages, sorted, form a sequence; frequent patterns of
-    length two in such sequences are exactly the pairs ``a < b`` present together.
-    They are mined with PrefixSpan, capped at length two so that a manifest copied
-    into many repositories cannot blow up into all its subsets, and distributed over
-    prefix projections rather than by emitting each repository's pairs. The support
-    fraction is set just under ten repositories, so the threshold is exact.
+    Packages of fewer repositories can't be in such a pair and are dropped first.
+    Repositories with the same remaining packages are merged into one weighted set, so a
+    manifest copied into many repositories gives its pairs once; partial sums then add up
+    the weights before the shuffle. The packages are stored, so manifests are decoded once.
     """
-    sets = repo_package_sets(spark, data_dir)
-    sequences = sets.select(F.transform(F.array_sort("packages"), lambda p: F.array(p)).alias("sequence"))
-    n = sequences.count()
-    if n < MIN_PAIR_REPOS:
-        return spark.createDataFrame([], "dep_a string, dep_b string, repo_count long")
-    miner = PrefixSpan(minSupport=(MIN_PAIR_REPOS - 0.5) / n, maxPatternLength=2, sequenceCol="sequence")
-    patterns = miner.findFrequentSequentialPatterns(sequences).where(F.size("sequence") == 2)
-    return patterns.select(
-        F.get(F.get("sequence", 0), 0).alias("dep_a"),
-        F.get(F.get("sequence", 1), 0).alias("dep_b"),
-        F.col("freq").alias("repo_count"),
+    packages = stored(
+        repo_package_sets(spark, data_dir).select("repo_key", F.explode("packages").alias("package")), "packages"
+    )
+    common = packages.groupBy("package").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAIR_REPOS)
+    sets = (
+        salted_join(packages, common.select("package"), "package", "left_semi")
+        .groupBy("repo_key")
+        .agg(F.array_sort(F.collect_list("package")).alias("packages"))
+        .groupBy("packages")
+        .agg(F.count(F.lit(1)).alias("repos"))
+    )
+    firsts = sets.select("packages", "repos", F.posexplode("packages").alias("at", "dep_a"))
+    rest = F.slice("packages", F.col("at") + 2, F.size("packages"))
+    return (
+        firsts.select("dep_a", F.explode(rest).alias("dep_b"), "repos")
+        .groupBy("dep_a", "dep_b")
+        .agg(F.sum("repos").alias("repo_count"))
+        .where(F.col("repo_count") >= MIN_PAIR_REPOS)
     )
 
 

@@ -17,12 +17,11 @@ def paper_has_code_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores papers without a code link by their predicted chance of getting one.
 
     The classifier learns from title, abstract and venue of all papers (label: has
-    a link), holding out a fifth of the papers; it then scores the papers that have
-    no link. Columns: ``paper_url``, ``code_probability``, ``predicted_code``.
+    a link); papers that have no link are scored by a model that did not learn from
+    them. Columns: ``paper_url``, ``code_probability``, ``predicted_code``.
     """
     examples = Mo.paper_examples(paper_table(spark, data_dir), link_table(spark, data_dir))
-    model = Mo.fit_code_model(examples)
-    return Mo.score_papers(model, examples.where(F.col("label") == 0.0))
+    return Mo.score_unseen(examples, F.col("label") == 0.0)
 
 
 def push_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,11 @@ def scan_json_dump(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """One row per element of a (gzipped) JSON array file or folder of such files.
 
     ``FAILFAST`` makes a malformed file fail the read instead of producing an all-NULL
-    row. A single gzipped file is one task; give a folder of files for parallelism.
+    row. A single gzipped file is read by one task; its rows are then spread over
+    partitions of even size, so that later steps and writes run in parallel.
     """
-    return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    rows = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    return rows.hint("rebalance")
 
 
 def scan_dump(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

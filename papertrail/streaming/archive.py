@@ -9,8 +9,8 @@ watermark: late rows, however late, are counted where they belong.
 
 - :func:`start_push_activity` appends matched pushes through the file sink, whose
   commit log records each batch's files once.
-- :func:`start_repo_actions` keeps the monthly counts in the state store and merges
-  the totals each batch changed into the months they belong to.
+- :func:`start_repo_actions` keeps the monthly counts in the state store and writes
+  the totals that each batch changed.
 - :func:`start_dedup_events` keeps one state row per event id and writes only ids
   seen for the first time; :func:`start_daily_pushes` recomputes the days a batch
   touched. Both write through ``foreachBatch`` keyed by the batch id, so a replayed
@@ -110,7 +110,7 @@ ACTIONS_SCHEMA = T.StructType(
         T.StructField("push_month", T.TimestampType()),
         T.StructField("repo", T.StringType()),
         T.StructField("push_count", T.LongType()),
-        T.StructField("month", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -129,11 +129,10 @@ def start_repo_actions(
     """Keeps activity counts per UTC month and repository up to date.
 
     Counts live in the state store. In update mode each batch emits the (month,
-    repository) totals it changed; they are merged into a table partitioned by month:
-    each touched month is rewritten as its old rows minus the updated keys plus the
-    updated rows (dynamic partition overwrite), so a batch costs its touched months
-    only. Totals, not increments, are written, so a replayed batch merges to the same
-    table. Late rows update the month of their event time.
+    repository) totals it changed, which are written to ``batch_id=n`` of the table;
+    the latest batch's total of a key is the valid one. No earlier output is touched, so
+    a job may stop at any moment: the replayed batch writes the same totals to the same
+    place. Late rows update the month of their event time.
     """
     spark = events.sparkSession
     path = f"{root.rstrip('/')}/{table}"
@@ -141,30 +140,18 @@ def start_repo_actions(
     counts = matched.groupBy(
         month_of_timestamp("created_at").alias("push_month"), F.col("name").alias("repo")
     ).agg(F.count(F.lit(1)).alias("push_count"))
-    spark.createDataFrame([], ACTIONS_SCHEMA).write.mode("append").partitionBy("month").parquet(path)
+    spark.createDataFrame([], ACTIONS_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(path)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.withColumn("month", utc_date("push_month")).persist()
-        try:
-            # Bounded by the calendar months one batch touches.
-            months = [r[0] for r in updated.select("month").distinct().collect()]
-            if not months:
-                return
-            old = spark.read.schema(ACTIONS_SCHEMA).parquet(path).where(F.col("month").isin(months))
-            kept = old.join(updated.select("push_month", "repo"), ["push_month", "repo"], "left_anti")
-            merged = kept.unionByName(updated.select(*ACTIONS_SCHEMA.names))
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
-        finally:
-            updated.unpersist()
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(path, batch_id))
 
-    return _writer(counts, checkpoint, available_now, query_name).outputMode("update").foreachBatch(merge).start()
+    return _writer(counts, checkpoint, available_now, query_name).outputMode("update").foreachBatch(write_totals).start()
 
 
 def read_repo_actions(spark: SparkSession, root: str, table: str = "repo_actions") -> DataFrame:
-    """The monthly activity counts kept so far."""
-    return spark.read.schema(ACTIONS_SCHEMA).parquet(f"{root.rstrip('/')}/{table}").select(
-        "push_month", "repo", "push_count"
-    )
+    """The monthly activity counts kept so far: each key's total from its latest batch."""
+    totals = spark.read.schema(ACTIONS_SCHEMA).parquet(f"{root.rstrip('/')}/{table}")
+    return totals.groupBy("push_month", "repo").agg(F.max_by("push_count", "batch_id").alias("push_count"))
 
 
 DEDUP_SCHEMA = T.StructType(

@@ -19,9 +19,9 @@ def frames(spark):
 
 def test_hot_values_are_bounded_by_share(spark, frames):
     big, _ = frames
-    assert hot_values(big, "name", share=0.25, min_rows=0) == ["hot"]
-    assert len(hot_values(big, "name", share=0.01, min_rows=0)) <= 100
-    assert hot_values(big, "name", share=0.25) == []
+    assert hot_values(big, "name", share=0.25) == ["hot"]
+    assert len(hot_values(big, "name", share=0.01)) <= 100
+    assert hot_values(big, "name", share=0.75) == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
