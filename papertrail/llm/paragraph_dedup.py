@@ -47,8 +47,9 @@ def _labels(documents: DataFrame, min_percent: int) -> DataFrame:
     lines = _paragraphs(documents).select(F.col("key").alias("doc_id"), F.col("line").alias("text"))
     prints = shingle_table(lines, SHINGLE_WORDS, 100, sketched=True).where(F.col("n_shingles") >= MIN_SHINGLES)
     prints = stored(prints.select("doc_id", "n_shingles", "parity", "sketches"), "prints")
-    bands = prints.select("doc_id", "n_shingles", "sketches", F.posexplode("sketches").alias("band", "value")).distinct()
-    near = W.partitionBy("band", "value").orderBy(F.expr(f"sketches[(band + 1) % {SKETCHES}]"), "n_shingles", "doc_id")
+    bands = prints.dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "sketches", F.posexplode("sketches").alias("band", "value"))
+    bands = bands.withColumn("next", F.expr(f"sketches[(band + 1) % {SKETCHES}]")).drop("sketches")
+    near = W.partitionBy("band", "value").orderBy("next", "n_shingles", "doc_id")
     met = bands.select(
         "band",
         "value",
@@ -64,20 +65,23 @@ def _labels(documents: DataFrame, min_percent: int) -> DataFrame:
     links = stored(linked_pairs(lines, stored(neighbours.distinct(), "pairs"), SHINGLE_WORDS, min_percent), "links")
 
     labels = least_reachable(links, "a", "b").toDF("doc_id", "label")
-    known = prints.select("doc_id", "parity").dropDuplicates(["doc_id"]).join(labels, "doc_id", "left")
+    known = prints.select("doc_id", "parity", "sketches").dropDuplicates(["doc_id"]).join(labels, "doc_id", "left")
     placed = met.drop("before", "after").join(known, "doc_id").withColumn("label", F.coalesce("label", "doc_id"))
     placed = stored(placed, "bands")
     left, right = placed.alias("left"), placed.alias("right")
     bits = sum(F.bit_count(F.expr(f"left.parity[{i}] ^ right.parity[{i}]")) for i in range(PARITY_WORDS))
+    # Two paragraphs may share several bands; the first of these brings them together.
+    shared = F.coalesce(*(F.expr(f"if(left.sketches[{i}] = right.sketches[{i}], {i}, null)") for i in range(SKETCHES)))
     apart = (
         (F.col("left.band") == F.col("right.band"))
         & (F.col("left.value") == F.col("right.value"))
         & (F.col("left.label") < F.col("right.label"))
         & sizes_fit(F.col("left.n_shingles"), F.col("right.n_shingles"), min_percent)
         & (bits * (100 + min_percent) <= F.expr("left.n_shingles + right.n_shingles") * (100 - min_percent))
+        & (shared == F.col("left.band"))
     )
     others = left.join(right, apart).select(F.col("left.doc_id").alias("a"), F.col("right.doc_id").alias("b"))
-    late_links = linked_pairs(lines, stored(others.distinct(), "pairs"), SHINGLE_WORDS, min_percent)
+    late_links = linked_pairs(lines, stored(others, "pairs"), SHINGLE_WORDS, min_percent)
     labels = least_reachable(links.union(late_links), "a", "b").toDF("doc_id", "label")
     return prints.select("doc_id").distinct().join(labels, "doc_id", "left").select(
         F.col("doc_id").alias("key"), F.coalesce("label", "doc_id").alias("label")
