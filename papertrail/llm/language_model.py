@@ -6,13 +6,15 @@ escape to the next shorter context, where the bytes that the longer one would ha
 predicted are excluded. The chance of an escape follows from how many different bytes a
 context has shown.
 
-Every byte of the training texts is counted. The context tree keeps the contexts that make
-up at least ``MIN_SHARE`` of the corpus; rarer ones are served by their shorter ends. So the
-tree has at most ``1 / MIN_SHARE`` contexts of each length, however large the corpus is.
-Scores only look up finished distributions, a block of texts at a time.
-
-For comparison each document also gets the score of a smoothed word-frequency model. Frequent
-words, again a bounded number, are looked up in place; the others are joined.
+Every byte of the training texts is counted, and every context counts, however rare. The
+finished probabilities of all bytes in their contexts are a table that grows with the corpus.
+Most bytes of a text need not be joined with it: the distributions of frequent contexts (a
+tree) and the probabilities of frequent runs are looked up in place, a block of texts at a
+time. Both are bounded parts of the same model, so they change the work and not the scores.
+The other bytes are counted for each document and joined.
+
+For comparison each document also gets the score of a smoothed word-frequency model. Its
+frequent words are looked up in place too, and the others joined.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from papertrail.llm.tokens import NOT_SPACE, Block, block_words, text_blocks, text_hashes
@@ -30,8 +33,10 @@ from papertrail.sources.fs import stored
 
 # Bytes of the longest context.
 ORDER = 4
-# Least share of the training bytes that a kept context has.
+# Least share of the training bytes that a context in the tree has.
 MIN_SHARE = 2e-5
+# Runs of a context and its byte with at least this share of all bytes are looked up in place.
+FREQUENT_RUNS = 5e-7
 # Words with at least this share of the training tokens are looked up in place.
 FREQUENT_SHARE = 1e-6
 # Distinct counts that a task holds before it passes them on.
@@ -65,6 +70,14 @@ def byte_stream(block: Block) -> Stream:
     return Stream(data, places, rows)
 
 
+def run_keys(stream: Stream, places: np.ndarray) -> np.ndarray:
+    """The context, nearest byte first, and then the byte at each place, as one number."""
+    keys = stream.data[places].astype(np.uint64)
+    for back in range(1, ORDER + 1):
+        keys |= stream.data[places - back].astype(np.uint64) << np.uint64(8 * (ORDER + 1 - back))
+    return keys
+
+
 def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and their summed counts."""
     if counts is None:
@@ -73,15 +86,16 @@ def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     return distinct, np.bincount(which, counts, len(distinct)).astype(np.int64)
 
 
-def corpus_counts(texts: DataFrame) -> DataFrame:
+def corpus_counts(texts: DataFrame, training: Column | None = None) -> DataFrame:
     """How often each token and each byte with its context occurs in ``text``: ``kind``, ``key``, ``n``.
 
     Kind 0 are tokens, by the hash of the word (A-Z lowered); each text ends with one end token.
-    Kind 1 are bytes: the context, nearest byte first, and then the byte, as one number.
+    Kind 1 are bytes with their contexts, by ``run_keys``. Both are of the ``training`` rows, or of
+    all if not given. Kind 2 are bytes with their contexts in the other rows.
     """
 
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], [], []]
 
         def flush() -> Iterator[pa.RecordBatch]:
             for kind, parts in enumerate(held):
@@ -93,24 +107,29 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
                 parts.clear()
 
         for batch in incoming:
+            training_rows = batch.column("training").to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column("text")):
-                held[0].append(_counted(block_words(block, NOT_SPACE).hashes))
-                held[0].append((np.array([_END_TOKEN]), np.array([len(block.offsets) - 1])))
+                learned = training_rows[block.first : block.first + len(block.offsets) - 1]
+                if learned.any():
+                    words = block_words(block, NOT_SPACE)
+                    held[0].append(_counted(words.hashes[learned[words.rows]]))
+                    held[0].append((np.array([_END_TOKEN]), np.array([np.count_nonzero(learned)])))
                 stream = byte_stream(block)
-                keys = stream.data[stream.places].astype(np.uint64)
-                for back in range(1, ORDER + 1):
-                    keys |= stream.data[stream.places - back].astype(np.uint64) << np.uint64(8 * (ORDER + 1 - back))
-                held[1].append(_counted(keys))
+                keys, of_training = run_keys(stream, stream.places), learned[stream.rows]
+                held[1].append(_counted(keys[of_training]))
+                held[2].append(_counted(keys[~of_training]))
                 if sum(len(keys) for parts in held for keys, _ in parts) > HELD_COUNTS:
                     yield from flush()
         yield from flush()
 
-    parts = texts.select(F.col("text").cast("string").alias("text")).mapInArrow(batches, "kind int, key long, n long")
+    learn = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
+    columns = texts.select(F.col("text").cast("string").alias("text"), learn.alias("training"))
+    parts = columns.mapInArrow(batches, "kind int, key long, n long")
     return parts.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
 def context_tree(counts: DataFrame, min_share: float = MIN_SHARE) -> ContextTree:
-    """Builds the distributions of all kept contexts from the counts of kind 1."""
+    """Builds the distributions of the frequent contexts from the counts of kind 1."""
     grams = counts.where("kind = 1")
     total = grams.agg(F.sum("n")).first()[0] or 0
     levels = []
@@ -151,8 +170,53 @@ def context_tree(counts: DataFrame, min_share: float = MIN_SHARE) -> ContextTree
     return ContextTree(np.log10(np.concatenate(probabilities)).astype(np.float32), np.concatenate(children))
 
 
-def code_lengths(block: Block, tree: ContextTree) -> np.ndarray:
-    """Base-10 logarithm of the model's probability of each text of a block."""
+def run_logs(counts: DataFrame) -> DataFrame:
+    """Log10 probability of every counted byte in its context: ``key``, ``uses`` (in all texts), ``log``.
+
+    Bytes of kind 2 are in the table too, with what the training texts say about them. Each
+    length of context starts from the probabilities of the next shorter one.
+    """
+    learned = F.when(F.col("kind") == 1, F.col("n")).otherwise(0)
+    runs = counts.where("kind > 0").groupBy("key").agg(F.sum(learned).alias("n"), F.sum("n").alias("uses"))
+    runs = stored(runs, "runs")
+    whole = W.partitionBy("context")
+    seen = F.col("n") > 0
+    total, different = F.sum("n").over(whole), F.sum(seen.cast("int")).over(whole)
+    left = 1 - F.sum(F.when(seen, F.col("shorter")).otherwise(0.0)).over(whole)
+    chance = (
+        F.when(seen, F.col("n") / (F.col("total") + F.when(F.col("different") < 256, F.col("different")).otherwise(0)))
+        .when(F.col("total") > 0, F.col("different") * F.col("shorter") / F.col("left") / F.expr("total + different"))
+        .otherwise(F.col("shorter"))
+    )
+    finished = None
+    for order in range(ORDER + 1):
+        context = F.shiftrightunsigned("key", 8 * (ORDER + 1 - order))
+        level = runs.groupBy(context.alias("context"), F.col("key").bitwiseAND(255).alias("byte")).agg(
+            F.sum("n").alias("n"), F.sum("uses").alias("uses")
+        )
+        if finished is None:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            ends = finished.select(F.col("context").alias("end"), "byte", F.col("chance").alias("shorter"))
+            level = level.withColumn("end", F.shiftrightunsigned("context", 8)).join(ends, ["end", "byte"])
+        level = level.select("*", total.alias("total"), different.alias("different"), left.alias("left"))
+        finished = level.select("context", "byte", "uses", chance.alias("chance"))
+    return finished.select(F.expr("context * 256 + byte").alias("key"), "uses", F.log10("chance").alias("log"))
+
+
+def _lookup(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the order of the keys, with one more entry that no search returns by mistake."""
+    order = np.argsort(keys)
+    return np.append(keys[order], np.uint64(2**64 - 1)), np.append(values[order], 0)
+
+
+def code_lengths(
+    block: Block, tree: ContextTree, runs: np.ndarray, logs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Base-10 logarithm of the model's probability of each text of a block, as far as it is known here.
+
+    Also returns what is to be added: rows, ``run_keys`` and how often each stands in the row.
+    """
     stream = byte_stream(block)
     node = np.zeros(len(stream.places), np.int32)
     known = np.ones(len(node), bool)
@@ -160,29 +224,44 @@ def code_lengths(block: Block, tree: ContextTree) -> np.ndarray:
         longer = tree.child[node, stream.data[stream.places - back]]
         known &= longer > 0
         node = np.where(known, longer, node)
-    return np.bincount(stream.rows, tree.log10[node, stream.data[stream.places]], len(block.offsets) - 1)
-
-
-def score_texts(documents: DataFrame, training: Column, min_share: float = MIN_SHARE) -> DataFrame:
+    found = tree.log10[node, stream.data[stream.places]].astype(float)
+    rare = np.flatnonzero(~known)
+    keys = run_keys(stream, stream.places[rare])
+    at = np.searchsorted(runs[:-1], keys)
+    here = runs[at] == keys
+    found[rare] = np.where(here, logs[at], 0)
+    row_bits = np.uint64(8 * (ORDER + 1))
+    others, uses = np.unique(stream.rows[rare[~here]].astype(np.uint64) << row_bits | keys[~here], return_counts=True)
+    sums = np.bincount(stream.rows, found, len(block.offsets) - 1)
+    return sums, (others >> row_bits).astype(np.int64), others & np.uint64((1 << int(row_bits)) - 1), uses
+
+
+def score_texts(
+    documents: DataFrame, training: Column, min_share: float = MIN_SHARE, frequent_runs: float = FREQUENT_RUNS
+) -> DataFrame:
     """Log-probability of every document under models learned from the ``training`` rows.
 
     Columns: ``doc_id``; ``n_tokens``, words between white space and one end; ``n_known``, those
     seen in training; ``train_tokens``; ``base_score``, the sum over tokens of
     ``log10((c + 0.5) / (N + 0.5 * (V + 1)))`` for ``c`` occurrences of the token among the ``N``
     training tokens, ``V`` of them different; ``score``, the context model's log10 probability of
-    the text's bytes and its end.
+    the text's bytes and its end. ``min_share`` and ``frequent_runs`` bound what is looked up in place;
+    the scores don't depend on them.
 
     A null text counts as empty. Repeated rows of one ``doc_id`` and text are returned once.
     Without any training text the context model is uniform.
     """
-    counts = stored(corpus_counts(documents.where(training)), "counts")
+    counts = stored(corpus_counts(documents, training), "counts")
     tree = context_tree(counts, min_share)
+    runs = stored(run_logs(counts), "runs")
+    all_uses = runs.agg(F.sum("uses")).first()[0] or 0
+    table = runs.where(F.col("uses") >= frequent_runs * all_uses).toArrow()
+    run_at, run_log = _lookup(table.column("key").to_numpy().view(np.uint64), table.column("log").to_numpy())
     tokens = counts.where("kind = 0").select(F.col("key").alias("word"), "n")
     total, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = tokens.where(F.col("n") >= FREQUENT_SHARE * total).toArrow()
-    words, n = frequent.column("word").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
-    order = np.argsort(words)
-    words, logs = np.append(words[order], np.uint64(2**64 - 1)), np.append(np.log10(n[order] + 0.5), 0)
+    n = frequent.column("n").to_numpy()
+    words, logs = _lookup(frequent.column("word").to_numpy().view(np.uint64), np.log10(n + 0.5))
 
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in incoming:
@@ -192,8 +271,19 @@ def score_texts(documents: DataFrame, training: Column, min_share: float = MIN_S
                 hashes = np.concatenate((found.hashes, np.full(size, _END_TOKEN)))
                 at = np.searchsorted(words[:-1], hashes)
                 here = words[at] == hashes
-                sort = np.argsort(rows[~here], kind="stable")
-                bounds = np.concatenate((np.zeros(1, np.int64), np.cumsum(np.bincount(rows[~here], minlength=size))))
+                score, run_rows, keys, uses = code_lengths(block, tree, run_at, run_log)
+                other_rows, rare_words = np.concatenate((rows[~here], run_rows)), hashes[~here]
+                sort = np.argsort(other_rows, kind="stable")
+                bounds = np.concatenate((np.zeros(1, np.int64), np.cumsum(np.bincount(other_rows, minlength=size))))
+                kinds = np.repeat(np.array([0, 1], np.int32), (len(rare_words), len(keys)))
+                others = pa.StructArray.from_arrays(
+                    [
+                        pa.array(kinds[sort]),
+                        pa.array(np.concatenate((rare_words, keys))[sort].view(np.int64)),
+                        pa.array(np.concatenate((np.ones(len(rare_words), np.int64), uses))[sort]),
+                    ],
+                    ["kind", "key", "uses"],
+                )
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(block.first, size),
@@ -201,10 +291,8 @@ def score_texts(documents: DataFrame, training: Column, min_share: float = MIN_S
                         pa.array(np.bincount(rows, minlength=size).astype(np.int64)),
                         pa.array(np.bincount(rows[here], minlength=size).astype(np.int64)),
                         pa.array(np.bincount(rows[here], logs[at[here]], size)),
-                        pa.array(code_lengths(block, tree)),
-                        pa.ListArray.from_arrays(
-                            pa.array(bounds, pa.int32()), pa.array(hashes[~here][sort].view(np.int64))
-                        ),
+                        pa.array(score),
+                        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), others),
                     ],
                     ["doc_id", "content", "n_tokens", "n_frequent", "frequent_logs", "score", "others"],
                 )
@@ -212,18 +300,26 @@ def score_texts(documents: DataFrame, training: Column, min_share: float = MIN_S
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = (
         "doc_id long, content long, n_tokens long, n_frequent long, frequent_logs double, score double, "
-        "others array<long>"
+        "others array<struct<kind: int, key: long, uses: long>>"
     )
     text = ["doc_id", "content"]
     found = stored(columns.mapInArrow(batches, schema), "scores")
-    others = found.select(*text, F.explode("others").alias("word")).join(tokens, "word", "left")
-    logs = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
-    rest = others.groupBy(*text).agg(F.count("n").alias("n_other"), F.sum(logs).alias("other_logs"))
+    others = found.select(*text, F.inline("others"))
+    known = tokens.select(F.lit(0).alias("kind"), F.col("word").alias("key"), F.log10(F.col("n") + 0.5).alias("log"))
+    rare_runs = runs.where(F.col("uses") < frequent_runs * all_uses).select(F.lit(1).alias("kind"), "key", "log")
+    others = others.join(known.union(rare_runs), ["kind", "key"], "left")
+    is_word, log = F.col("kind") == 0, F.coalesce("log", F.log10(F.lit(0.5)))
+    rest = others.groupBy(*text).agg(
+        F.count(F.when(is_word, F.col("log"))).alias("n_other"),
+        F.sum(F.when(is_word, log)).alias("other_logs"),
+        F.sum(F.when(~is_word, F.col("uses") * F.col("log"))).alias("other_score"),
+    )
     # A row for each text; equal rows have brought their words along once each.
     texts = found.groupBy(*text, "n_tokens", "n_frequent", "frequent_logs", "score").agg(F.count(F.lit(1)).alias("rows"))
     same = (texts.content == rest.content) & texts.doc_id.eqNullSafe(rest.doc_id)
     n_other = F.coalesce((F.col("n_other") / F.col("rows")).cast("long"), F.lit(0))
     other_logs = F.coalesce(F.col("other_logs") / F.col("rows"), F.lit(0.0))
+    other_score = F.coalesce(F.col("other_score") / F.col("rows"), F.lit(0.0))
     smoothing = F.log10(F.lit(total + 0.5 * (distinct + 1)))
     return texts.join(rest, same, "left").select(
         texts.doc_id,
@@ -231,5 +327,5 @@ def score_texts(documents: DataFrame, training: Column, min_share: float = MIN_S
         (F.col("n_frequent") + n_other).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("frequent_logs") + other_logs - F.col("n_tokens") * smoothing).alias("base_score"),
-        "score",
+        (F.col("score") + other_score).alias("score"),
     )

@@ -3,6 +3,8 @@
 All texts here are made up for the tests.
 """
 
+import functools
+import math
 import os
 import random
 import re
@@ -186,6 +188,35 @@ def test_language_model_scores_add_up_to_one_and_prefer_the_corpus(spark, corpus
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_rare_contexts_count_as_much_as_frequent_ones(spark, corpus):
+    docs, rows = corpus
+    learn = F.col("doc_id") % 3 > 0
+    seen = [{} for _ in range(5)]
+    for doc_id, text, *_ in rows:
+        data = bytes(4) + (text or "").encode() + b"\0"
+        for at in range(4, len(data)) if doc_id is not None and doc_id % 3 else ():
+            for order in range(5):
+                after = seen[order].setdefault(data[at - order : at], {})
+                after[data[at]] = after.get(data[at], 0) + 1
+
+    @functools.cache
+    def chance(context, byte):
+        shorter = (lambda b: chance(context[1:], b)) if context else (lambda b: 1 / 256)
+        after = seen[len(context)].get(context)
+        if not after:
+            return shorter(byte)
+        whole = sum(after.values()) + len(after)
+        return after[byte] / whole if byte in after else len(after) * shorter(byte) / (1 - sum(map(shorter, after))) / whole
+
+    for in_tree, in_place in ((2e-5, 5e-7), (0.01, 2), (2, 2), (0.01, 1e-4)):
+        scored = language_model.score_texts(docs, learn, in_tree, in_place).where("doc_id < 67").collect()
+        assert len(scored) == 67
+        for row in scored:
+            data = bytes(4) + rows[row.doc_id][1].encode() + b"\0"
+            expected = sum(math.log10(chance(data[at - 4 : at], data[at])) for at in range(4, len(data)))
+            assert math.isclose(row.score, expected, rel_tol=1e-5)
+
+
 def test_classifiers_on_held_out_texts(spark, empty):
     draw = random.Random(5)
     rows, labels = [], []
