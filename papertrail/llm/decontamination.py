@@ -4,7 +4,9 @@ A spaced seed is a fixed mask over neighbouring words: it hashes some of them an
 rest, so it still hits where an ignored word was replaced. Several masks with different gaps
 catch replacements anywhere. Seeds of all documents are joined with those of the benchmark;
 around every hit the passage is laid over the text, word for word, and counts as found if
-enough of its words agree.
+enough words agree in some stretch of it, so a part of a passage is found too. Where words were
+put in or left out, the rest of the passage stands a few words off; hits that are off by so
+little are laid over the text together.
 
 Everything is made of Spark's own functions. Texts are never shuffled as long as the
 benchmark's seeds are few enough to be sent to every executor, which is counted first.
@@ -12,7 +14,10 @@ benchmark's seeds are few enough to be sent to every executor, which is counted
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from papertrail.llm.joins import join_counted
@@ -20,11 +25,13 @@ from papertrail.sources.fs import stored
 
 # 1: the word is part of the seed; 0: any word may stand there. All masks have one length.
 MASKS = ("1111111000", "1101100111", "1110011011", "1010111101")
-# Words that agree: at least so many, and this part of those compared around the hit.
+# Words that agree: at least so many, and this part of the stretch that they stand in.
 MIN_WORDS = 12
 MIN_AGREE = 0.75
 # Words compared on either side of a hit's first word, at most.
 REACH = 40
+# Words put in or left out between two hits of one passage, at most.
+SHIFT = 8
 
 
 def words(text: Column) -> Column:
@@ -47,13 +54,36 @@ def _seeded(texts: DataFrame, *columns: str) -> DataFrame:
     return placed.select(*columns, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _longest_stretch(same: Column) -> Column:
+    """The longest part of an array of flags in which ``MIN_AGREE`` of them are true: ``length`` and ``end``."""
+    step = lambda x: F.when(x, 1 - MIN_AGREE).otherwise(-MIN_AGREE)
+    add = lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + step(x)))
+
+    def longest(sums: Column) -> Column:
+        # A stretch agrees enough if the sum at its end is not below that at its start.
+        lows = F.transform(sums, lambda _, at: F.array_min(F.slice(sums, 1, at + 1)))
+        start = lambda lows, x: F.size(F.filter(lows, lambda low: low > x))
+        ends = lambda lows: F.transform(
+            sums, lambda x, end: F.struct((end - start(lows, x)).alias("length"), end.alias("end"))
+        )
+        return F.array_max(_with(lows, ends))
+
+    return _with(F.aggregate(same, F.array(F.lit(0.0)), add), longest)
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``first_word``, ``n_same``, ``n_compared``.
 
-    An item is found where at least ``MIN_WORDS`` of its words, and ``MIN_AGREE`` of those compared
-    within ``REACH`` words of a hit, stand at the same places in the text. One row for each
-    document and item, with the place that agrees most (the first of equals; it can be
-    negative if the text begins inside the item).
+    An item is found where a stretch of it, within ``REACH`` words of a hit, has at least ``MIN_WORDS``
+    words that stand at the same places in the text, and these are ``MIN_AGREE`` of the stretch. The
+    places may move by up to ``SHIFT`` words from one hit to the next. One row for each document and
+    item, with the stretch that agrees most (the first of equals). ``first_word`` is where the item
+    would begin in the text; it can be negative if the text begins inside the item.
 
     Null and empty texts, and items of fewer than ``MIN_WORDS`` words, are never found. Repeated rows
     give one row.
@@ -67,25 +97,35 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("first_word")).agg(
         F.min("place").alias("low"), F.max("place").alias("high")
     )
+    in_order = W.partitionBy("doc_id", "item_id").orderBy("first_word")
+    apart = F.col("first_word") - F.lag("first_word").over(in_order) > SHIFT
+    hits = hits.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
+    hits = hits.withColumn("part", F.sum("apart").over(in_order)).groupBy("doc_id", "item_id", "part").agg(
+        F.min_by("first_word", F.struct("low", "first_word")).alias("first_word"),
+        F.collect_list("first_word").alias("firsts"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
     hits = stored(hits, "hits")
 
     hit_texts = join_counted(texts, stored(hits.select("doc_id").distinct(), "hits"), "doc_id", "left_semi")
     laid = hits.join(hit_texts, "doc_id").join(items.withColumnRenamed("words", "item"), "item_id")
-    low = F.greatest(F.col("low") - REACH, F.lit(0), -F.col("first_word"))
-    high = F.least(F.col("high") + REACH, F.size("item") - 1, F.size("words") - 1 - F.col("first_word"))
-    same = F.zip_with(
-        F.slice("item", low + 1, high - low + 1),
-        F.slice("words", F.col("first_word") + low + 1, high - low + 1),
-        lambda x, y: (x == y).cast("int"),
-    )
+    low = F.greatest(F.col("low") - REACH, F.lit(0), -F.array_max("firsts"))
+    high = F.least(F.col("high") + REACH, F.size("item") - 1, F.size("words") - 1 - F.array_min("firsts"))
+    stands = lambda place: F.exists("firsts", lambda first: F.get("words", first + place) == F.get("item", place))
+    same = F.transform(F.sequence(low, high), lambda place: F.coalesce(stands(place), F.lit(False)))
+    laid = stored(laid.select("doc_id", "item_id", "first_word", same.alias("same")), "laid")
+    laid = laid.select("*", _longest_stretch(F.col("same")).alias("stretch"))
+    stretch = F.slice("same", F.expr("stretch.end - stretch.length + 1"), F.col("stretch.length"))
     laid = laid.select(
         "doc_id",
         "item_id",
         "first_word",
-        F.aggregate(same, F.lit(0), lambda total, x: total + x).alias("n_same"),
-        (high - low + 1).alias("n_compared"),
+        F.size(F.filter(stretch, lambda x: x)).alias("n_same"),
+        F.col("stretch.length").alias("n_compared"),
     )
-    enough = (F.col("n_same") >= MIN_WORDS) & (F.col("n_same") >= MIN_AGREE * F.col("n_compared"))
+    laid = stored(laid, "laid")
+    enough = F.col("n_same") >= MIN_WORDS
     best = F.max_by(F.struct("first_word", "n_same", "n_compared"), F.struct("n_same", -F.col("first_word")))
     return laid.where(enough).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 

@@ -164,6 +164,23 @@ def test_leaks_are_found_despite_replaced_words(spark, corpus, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
+def test_parts_of_benchmark_items_are_found(spark):
+    draw = random.Random(7)
+    items = [sentence(draw, 40).split() for _ in range(5)]
+    around = lambda words: " ".join([sentence(draw, 50, "bb"), *words, sentence(draw, 50, "bb")])
+    rows = [
+        (0, around(items[0][:24])),
+        (1, around([*items[1][:20], "added", *items[1][20:]])),
+        (2, around([*items[2][5:15], *items[2][16:26]])),
+        (3, around(items[3][:10])),
+        (4, around(word if at % 4 or at < 8 else "other" for at, word in enumerate(items[4]))),
+    ]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    same = {(r.doc_id, r.item_id, r.first_word): r.n_same for r in found}
+    assert same == {(0, 0, 50): 24, (1, 1, 50): 40, (2, 2, 45): 20, (4, 4, 50): 32}
+
+
 def test_repeated_passage_is_cut_but_for_its_first_place(corpus, empty):
     docs, _ = corpus
     found = paragraph_dedup.repeated_paragraphs(docs)
