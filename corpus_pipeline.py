@@ -17,7 +17,12 @@ from papertrail.sources.fs import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops texts without letters and those of which no language holds a third of the bytes' probability."""
+    """Drops texts without letters and those of which no language holds a third of the bytes' probability.
+
+    If no document has a ``lang`` to learn from, only texts without letters are dropped.
+    """
+    if docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.language(docs, F.lit(True))
     rows = docs.select(F.struct(*docs.columns).alias("row"), found.alias("found"))
     return rows.where(F.col("found.score") >= language_id.LEAST_SCORE).select("row.*")

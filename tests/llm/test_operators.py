@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from papertrail.llm import (
     decontamination,
     embedding_dedup,
@@ -181,6 +182,11 @@ def test_parts_of_benchmark_items_are_found(spark):
     assert same == {(0, 0, 50): 24, (1, 1, 50): 40, (2, 2, 45): 20, (4, 4, 50): 32}
 
 
+def test_language_stage_keeps_a_corpus_without_labels(spark):
+    docs = spark.createDataFrame([(1, "kalo miru", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
 def test_repeated_passage_is_cut_but_for_its_first_place(corpus, empty):
     docs, _ = corpus
     found = paragraph_dedup.repeated_paragraphs(docs)
