@@ -1,4 +1,4 @@
-"""Removes passages that repeat across documents, paragraph by paragraph.
+"""Removes passages that repeat across documents: paragraphs, and runs of words anywhere.
 
 Each paragraph (a line of the text) gets a number of MinHash bands. Paragraphs that share a
 band meet, and their sets of five-word shingles are compared exactly. The bands are tuned for
@@ -8,11 +8,21 @@ recall: at a similarity of 0.8, two paragraphs miss each other in all bands with
 Equal paragraphs are one from the start. Within a band each paragraph first meets its
 neighbour only; all others meet unless they are in one component by then. So a crowd of similar
 paragraphs needs few comparisons, yet no link between components is left out.
+
+Passages that stand inside longer lines, or are wrapped at other places, are found by runs of
+``RUN_WORDS`` words across line ends. A run is chosen if its hash is the least of some window of
+neighbouring runs. Equal windows choose equal runs, so any ``PASSAGE_WORDS`` words in a row that
+two documents share give both at least one run in common.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -26,11 +36,16 @@ from papertrail.llm.jaccard_join import (
     sizes_fit,
 )
 from papertrail.llm.joins import join_counted
+from papertrail.llm.tokens import NOT_SPACE, block_words, gram_hashes, text_blocks
 from papertrail.operators.components import least_reachable
 from papertrail.sources.fs import stored
 
 # Distinct shingles of the shortest paragraph that is looked at: some 20 words.
 MIN_SHINGLES = 16
+# Words in a row that are always found if another document has them too, and words of the runs
+# that are compared for it.
+PASSAGE_WORDS = 51
+RUN_WORDS = 32
 
 
 def _paragraphs(documents: DataFrame) -> DataFrame:
@@ -88,39 +103,125 @@ def _labels(documents: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def repeated_paragraphs(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Paragraphs whose like stands in another document too.
+def _chosen(runs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Flags the runs whose hash is the least of a window inside their text."""
+    width = PASSAGE_WORDS - RUN_WORDS + 1
+    if len(runs) < width:
+        return np.zeros(len(runs), bool)
+    least = np.zeros(len(runs) + width - 1, np.uint64)
+    inside = rows[: len(runs) - width + 1] == rows[width - 1 :]
+    least[width - 1 : len(runs)] = np.where(inside, sliding_window_view(runs, width).min(1), 0)
+    return sliding_window_view(least, width).max(1) == runs
+
+
+def _runs(documents: DataFrame) -> DataFrame:
+    """Chosen runs of words: ``doc_id``, ``content``, ``start`` and ``end`` in characters, and ``group_id``, their hash."""
+
+    def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in incoming:
+            for block in text_blocks(batch.column("text")):
+                words = block_words(block, NOT_SPACE)
+                runs, firsts = gram_hashes(words, RUN_WORDS)
+                chosen = _chosen(runs, words.rows[firsts])
+                runs, firsts = runs[chosen], firsts[chosen]
+                rows = words.rows[firsts]
+                characters = np.zeros(len(block.data) + 1, np.int64)
+                np.cumsum((block.data & 0xC0) != 0x80, out=characters[1:])
+                before = characters[block.offsets[rows]]
+                places = pa.array(block.first + rows)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").take(places),
+                        batch.column("content").take(places),
+                        pa.array(characters[words.starts[firsts]] - before),
+                        pa.array(characters[words.ends[firsts + RUN_WORDS - 1]] - before),
+                        pa.array(runs.view(np.int64)),
+                    ],
+                    ["doc_id", "content", "start", "end", "group_id"],
+                )
 
-    Columns: ``doc_id``; ``content``, a hash of the whole text; ``paragraph``, the line's number from 0;
-    ``group_id``; and ``kept``, true for the first place (by ``doc_id``, then line) of a group. Lines of
-    fewer than about 20 words, null and empty texts and rows without a ``doc_id`` give none;
-    lines repeated within one document only are left alone.
-    """
+    text = F.col("text").cast("string")
+    columns = documents.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("content"), text.alias("text")
+    )
+    return columns.mapInArrow(batches, "doc_id long, content long, start long, end long, group_id long")
+
+
+def _repeated(places: DataFrame, at: str) -> DataFrame:
+    """The ``places`` whose ``group_id`` more than one document has, with ``kept``, true for the first of each."""
+    place = F.struct("doc_id", "content", at)
+    groups = places.groupBy("group_id").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
+    groups = stored(groups.where(F.col("first.doc_id") < F.col("last")), "groups")
+    return places.join(groups, "group_id").withColumn("kept", place == F.col("first")).drop("first", "last")
+
+
+def _repeated_lines(documents: DataFrame, min_percent: int) -> DataFrame:
     labels = stored(_labels(documents, min_percent), "labels")
     places = _paragraphs(documents).select("doc_id", "content", "paragraph", "key")
     places = stored(stored(places, "places").join(labels, "key").withColumnRenamed("label", "group_id"), "places")
-    groups = places.groupBy("group_id").agg(
-        F.min(F.struct("doc_id", "content", "paragraph")).alias("first"), F.max("doc_id").alias("last")
-    )
-    groups = stored(groups.where(F.col("first.doc_id") < F.col("last")), "groups")
-    kept = F.struct("doc_id", "content", "paragraph") == F.col("first")
-    return places.join(groups, "group_id").select("doc_id", "content", "paragraph", "group_id", kept.alias("kept"))
+    return _repeated(places.drop("key"), "paragraph")
 
 
-def without_repeats(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """``documents`` with every repeated paragraph but the first of its kind cut out of ``text``.
+def _repeated_runs(documents: DataFrame) -> DataFrame:
+    return _repeated(stored(_runs(documents), "runs"), "start")
+
 
-    Documents of which nothing but white space is left are dropped; all others, and all
-    columns, stay as they are.
+def repeated_paragraphs(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Paragraphs and runs of words whose like stands in another document too.
+
+    Columns: ``doc_id``; ``content``, a hash of the whole text; ``paragraph``, the line's number from 0,
+    null for a run; ``start`` and ``end`` of a run in characters, null for a paragraph; ``group_id``; and
+    ``kept``, true for the first place (by ``doc_id``, then place in the text) of a group.
+
+    Lines of fewer than about 20 words, null and empty texts and rows without a ``doc_id`` give no
+    paragraphs, and texts of fewer than ``PASSAGE_WORDS`` words no runs. What is repeated within one
+    document only is left alone. A long passage gives several runs, which may overlap.
     """
-    extra = repeated_paragraphs(documents, min_percent).where(~F.col("kept"))
-    cuts = extra.groupBy("doc_id", "content").agg(F.collect_set("paragraph").alias("cut"))
+    found = _repeated_lines(documents, min_percent).unionByName(_repeated_runs(documents), allowMissingColumns=True)
+    return found.select("doc_id", "content", "paragraph", "start", "end", "group_id", "kept")
+
+
+def _cut(documents: DataFrame, extra: DataFrame, cut: Column, without: Callable[[Column, Column], Column]) -> DataFrame:
+    """``documents`` with ``without(text, cut)`` as the text where ``extra`` has rows, unless that is blank."""
+    cuts = extra.groupBy("doc_id", "content").agg(cut.alias("cut"))
     cuts = stored(cuts.select(F.struct("doc_id", "content").alias("place"), "cut"), "cuts")
     text = F.col("row.text")
     rows = documents.select(F.struct(*documents.columns).alias("row"))
     rows = rows.withColumn("place", F.struct("row.doc_id", F.xxhash64(text.cast("string")).alias("content")))
-    left = F.filter(F.split(text, "\n"), lambda line, number: ~F.array_contains("cut", number))
-    rest = F.when(F.col("cut").isNull(), text).otherwise(F.array_join(left, "\n"))
+    rest = F.when(F.col("cut").isNull(), text).otherwise(without(text, F.col("cut")))
     cleaned = join_counted(rows, cuts, "place", "left").select("row", "cut", rest.alias("rest"))
     columns = [F.col("rest").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns]
     return cleaned.where(F.col("cut").isNull() | F.col("rest").rlike(r"\S")).select(*columns)
+
+
+def _without_lines(text: Column, cut: Column) -> Column:
+    left = F.filter(F.split(text, "\n"), lambda line, number: ~F.array_contains(cut, number))
+    return F.array_join(left, "\n")
+
+
+def _without_spans(text: Column, cut: Column) -> Column:
+    @F.arrow_udf("string")
+    def rest(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        out = []
+        for whole, spans in zip(texts.to_pylist(), cuts.to_pylist(), strict=True):
+            parts, at = [], 0
+            for span in spans or ():
+                parts.append(whole[at : span["start"]])
+                at = max(at, span["end"])
+            out.append(whole and "".join(parts) + whole[at:])
+        return pa.array(out, pa.string())
+
+    return rest(F.when(cut.isNotNull(), text), cut)
+
+
+def without_repeats(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """``documents`` with every repeated paragraph and run but the first of its kind cut out of ``text``.
+
+    Runs are looked for in what the paragraphs leave, so the first place of a run is never cut as
+    part of a paragraph. Documents of which nothing but white space is left are dropped; all
+    others, and all columns, stay as they are.
+    """
+    lines = _repeated_lines(documents, min_percent).where(~F.col("kept"))
+    left = stored(_cut(documents, lines, F.collect_set("paragraph"), _without_lines), "lines")
+    runs = _repeated_runs(left).where(~F.col("kept"))
+    return _cut(left, runs, F.array_sort(F.collect_list(F.struct("start", "end"))), _without_spans)

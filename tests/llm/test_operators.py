@@ -200,6 +200,26 @@ def test_repeated_passage_is_cut_but_for_its_first_place(corpus, empty):
     assert paragraph_dedup.without_repeats(empty).count() == 0
 
 
+def test_passage_is_found_inside_lines_and_across_line_ends(spark):
+    draw = random.Random(8)
+    passage = [sentence(draw, 1, "bb") for _ in range(51)]
+    short_lines = "\n".join(" ".join(passage[i : i + 9]) for i in range(0, 51, 9))
+    around = [(sentence(draw, 70, "aa") + " ", " " + sentence(draw, 70, "aa")) for _ in range(4)]
+    middles = [" ".join(passage), short_lines, "", " ".join(passage[:31])]
+    rows = [(i, before + middle + after) for i, ((before, after), middle) in enumerate(zip(around, middles, strict=True))]
+    rows[2] = (2, f"{around[2][0]}\n{' '.join(passage[:25])}\n{' '.join(passage[25:])}{around[2][1]}")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = paragraph_dedup.repeated_paragraphs(docs).where("start is not null").collect()
+    assert {(r.doc_id, r.kept) for r in found} == {(0, True), (1, False), (2, False)}
+    for r in found:
+        assert " ".join(rows[r.doc_id][1][r.start : r.end].split()) in " ".join(passage)
+    left = {r.doc_id: r.text for r in paragraph_dedup.without_repeats(docs).collect()}
+    assert (left[0], left[3]) == (rows[0][1], rows[3][1])
+    for i in (1, 2):
+        assert left[i].startswith(around[i][0]) and left[i].endswith(around[i][1])
+        assert len(left[i].split()) <= 140 + 51 - 32
+
+
 def test_language_model_scores_add_up_to_one_and_prefer_the_corpus(spark, corpus, empty):
     docs, rows = corpus
     tree = language_model.context_tree(language_model.corpus_counts(docs))
