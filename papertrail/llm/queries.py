@@ -14,10 +14,13 @@ from papertrail.llm import (
     language_id,
     language_model,
     license_scan,
+    manifest,
     packing,
     paragraph_dedup,
     quality,
+    suffix_dedup,
     toxicity,
+    whitening,
 )
 from papertrail.llm.folds import in_fold
 
@@ -95,3 +98,26 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraphs that stand in several documents, and which of them to keep."""
     return paragraph_dedup.repeated_paragraphs(documents(spark, data_dir))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings on their 32 strongest components, each with a variance of one."""
+    found = whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hash for the corpus, and whether each document of a copy, some of them altered, still fits it.
+
+    In the copy, the texts of a third of the documents are in lower case, as if someone had tampered with them.
+    """
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    text = F.when(altered, manifest.lowered("text")).otherwise(F.col("text"))
+    found = manifest.manifest(documents(spark, data_dir), text)
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.proof_hash().alias("proof_sha256"), "folded_root", "verified")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that belong to a passage of 400 bytes found elsewhere too."""
+    found = suffix_dedup.remove_repeats(documents(spark, data_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")

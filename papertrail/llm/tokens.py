@@ -101,11 +101,21 @@ def _power_table(kind: str, length: int) -> np.ndarray:
     return table
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each byte span; equal bytes give equal hashes wherever they stand."""
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which :func:`hashes_between` takes the hash of any span."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * _power_table("up", len(data))[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table("down", len(data) + 1)[starts])
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte span of the text that ``sums`` belong to."""
+    return mix((sums[ends] - sums[starts]) * _power_table("down", len(sums))[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte span; equal bytes give equal hashes wherever they stand."""
+    return hashes_between(prefix_sums(data), starts, ends)
 
 
 def text_hashes(block: Block) -> np.ndarray:
