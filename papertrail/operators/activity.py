@@ -68,3 +68,11 @@ def repo_activity_summary(pushes: DataFrame) -> DataFrame:
         F.count_distinct(utc_date("created_at")).alias("active_days"),
         F.count_distinct("actor_id").alias("pushers"),
     )
+
+
+def creations(events: DataFrame) -> DataFrame:
+    """Creations of repositories, not of branches or tags: ``name``, ``repo_id``, ``created_at``, ``event_date``."""
+    kind = F.get_json_object("payload", "$.ref_type")
+    return events.where((F.col("type") == "CreateEvent") & (kind == "repository")).select(
+        F.col("repo.name").alias("name"), F.col("repo.id").alias("repo_id"), "created_at", "event_date"
+    )

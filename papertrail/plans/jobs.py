@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,23 +58,27 @@ def _guard_required(df: DataFrame, columns: list[str], table: str) -> DataFrame:
     return df
 
 
-def load_papers(spark: SparkSession, dump_path: str, root: str) -> str:
+def load_papers(spark: SparkSession, dump_path: str, root: str, run_date: dt.date | None = None) -> str:
     """Full refresh of ``paper`` from the papers dump; returns the committed version folder.
 
     Declared columns only, the date parsed, every row kept; author and tag lists are
     not read. Any NULL ``paper_url`` fails the write, leaving the previous version
     readable and current.
     """
-    raw = dumps.scan_dump(spark, dump_path, schemas.PAPER_DUMP_LOAD)
-    table = _guard_required(L.papers(raw), schemas.required_columns(schemas.PAPER), "paper")
-    return W.write_overwrite(table, root, "paper")
+    return store_papers(dumps.scan_dump(spark, dump_path, schemas.PAPER_DUMP_LOAD), root, run_date)
 
 
-def load_links(spark: SparkSession, dump_path: str, root: str) -> str:
+def store_papers(dump: DataFrame, root: str, run_date: dt.date | None = None) -> str:
+    """The same for a dump that is already a DataFrame."""
+    table = _guard_required(L.papers(dump), schemas.required_columns(schemas.PAPER), "paper")
+    return W.write_overwrite(table, root, "paper", run_date)
+
+
+def load_links(spark: SparkSession, dump_path: str, root: str, run_date: dt.date | None = None) -> str:
     """Full refresh of ``paper_repo`` from the links dump; NULL keys fail the write."""
     raw = dumps.scan_dump(spark, dump_path, schemas.LINK_DUMP)
     table = _guard_required(L.paper_links(raw), schemas.required_columns(schemas.PAPER_REPO), "paper_repo")
-    return W.write_overwrite(table, root, "paper_repo")
+    return W.write_overwrite(table, root, "paper_repo", run_date)
 
 
 # ---------------------------------------------------------------- dependencies
@@ -219,35 +223,46 @@ REPORT_KEYS = {
 }
 
 
-def report_plans(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six reports over the warehouse tables, as lazy DataFrames."""
-    paper = W.scan_table(spark, root, "paper")
-    links = W.scan_table(spark, root, "paper_repo")
-    deps = W.scan_table(spark, root, DEPS)
-    activity = W.scan_table(spark, root, ACTIVITY)
-    return {
-        "by_conference": R.by_conference(paper),
-        "dl_framework_counts": R.dl_framework_counts(deps),
-        "monthly_paper_with_repo_ratio": R.monthly_paper_with_repo_ratio(paper, links),
-        "repo_actions": R.repo_actions(activity),
-        "top_github_paper_publishers": R.top_github_paper_publishers(links),
-        "top_libs_in_research": R.top_libs_in_research(deps),
+REPORTS = (
+    "by_conference",
+    "dl_framework_counts",
+    "monthly_paper_with_repo_ratio",
+    "repo_actions",
+    "top_github_paper_publishers",
+    "top_libs_in_research",
+)
+
+
+def report_plan(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the six reports over the warehouse tables, as a lazy DataFrame."""
+
+    def table(source: str) -> DataFrame:
+        return W.scan_table(spark, root, source)
+
+    plans = {
+        "by_conference": lambda: R.by_conference(table("paper")),
+        "dl_framework_counts": lambda: R.dl_framework_counts(table(DEPS)),
+        "monthly_paper_with_repo_ratio": lambda: R.monthly_paper_with_repo_ratio(table("paper"), table("paper_repo")),
+        "repo_actions": lambda: R.repo_actions(table(ACTIVITY)),
+        "top_github_paper_publishers": lambda: R.top_github_paper_publishers(table("paper_repo")),
+        "top_libs_in_research": lambda: R.top_libs_in_research(table(DEPS)),
     }
+    return plans[name]()
 
 
 class ReportKeyError(ValueError):
     """A stored report repeats a value of its declared unique key."""
 
 
-def build_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuilds the six report tables and checks the five declared unique keys.
+def build_reports(spark: SparkSession, root: str, names: Iterable[str] = REPORTS) -> DataFrame:
+    """Rebuilds the report tables, all six unless named, and checks their declared unique keys.
 
     Returns one row per report with the rows written. Raises :class:`ReportKeyError`
     if a stored report repeats a non-NULL key value.
     """
     counts = []
-    for name, plan in report_plans(spark, root).items():
-        W.write_overwrite(plan, root, name)
+    for name in names:
+        W.write_overwrite(report_plan(spark, root, name), root, name)
         stored = W.scan_table(spark, root, name)
         if name in REPORT_KEYS:
             key = REPORT_KEYS[name]
@@ -263,6 +278,37 @@ def build_reports(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(counts, "report string, row_count long")
 
 
+HISTORY = "report_history"
+
+
+def record_reports(spark: SparkSession, root: str, run_date: dt.date | str) -> bool:
+    """Adds the dependency reports, as they now stand, to ``report_history`` under a run date.
+
+    Rows: ``run_date``, ``report``, ``repo_dep`` (framework or token) and ``row_count``. A date that is
+    recorded stays as it is; False then.
+    """
+    run_date = _date(run_date)
+    deps = W.scan_table(spark, root, DEPS)
+    counts = {"dl_framework_counts": R.framework_deps(deps), "top_libs_in_research": deps}
+    rows = [
+        rows.groupBy("repo_dep")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(run_date).alias("run_date"), F.lit(report).alias("report"), "repo_dep", "row_count")
+        for report, rows in counts.items()
+    ]
+    return W.write_append(rows[0].union(rows[1]), root, HISTORY, run_date.isoformat())
+
+
+# ---------------------------------------------------------------- repository creations
+
+CREATIONS = "repo_creation"
+
+
+def append_creations(archive: DataFrame, root: str, year: int) -> bool:
+    """Appends one year's repository creations to ``repo_creation``; False if the year is there already."""
+    return W.write_append(A.creations(dumps.scan_events_year(archive, year)), root, CREATIONS, str(year))
+
+
 # ---------------------------------------------------------------- the daily run
 
 
@@ -289,8 +335,8 @@ def refresh_warehouse(
     A failed load raises before the later steps run. Returns the row count of each
     warehouse table after the run.
     """
-    load_papers(spark, inputs.paper_dump, root)
-    load_links(spark, inputs.link_dump, root)
+    load_papers(spark, inputs.paper_dump, root, _date(run_date))
+    load_links(spark, inputs.link_dump, root, _date(run_date))
     paper = W.scan_table(spark, root, "paper")
     links = W.scan_table(spark, root, "paper_repo")
     repo_file = dumps.scan_dump(spark, inputs.repo_file, schemas.REPO_FILE)

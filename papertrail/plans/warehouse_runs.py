@@ -41,6 +41,29 @@ WHERE year(p.date) >= :first_year
 GROUP BY year(p.date)
 """
 
+# Two derived tables in a row: papers and code by year, from a stored report, then the same
+# beside the pushes of that year. Push months are instants, so their year is taken in UTC.
+CODE_BY_YEAR_SQL = """
+SELECT year(month) AS year,
+       sum(paper_count) AS paper_count,
+       sum(paper_with_repo_count) AS paper_with_repo_count
+FROM monthly_paper_with_repo_ratio
+WHERE month IS NOT NULL
+GROUP BY year(month)
+"""
+
+CODE_AND_PUSHES_SQL = """
+SELECT c.year, c.paper_count, c.paper_with_repo_count,
+       c.paper_with_repo_count / c.paper_count AS code_share,
+       coalesce(p.push_count, 0) AS push_count
+FROM code_by_year c
+LEFT JOIN (
+  SELECT year(date_from_unix_date(CAST(unix_micros(push_month) DIV 86400000000 AS INT))) AS year,
+         sum(push_count) AS push_count
+  FROM repo_actions GROUP BY 1
+) p ON p.year = c.year
+"""
+
 
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -112,6 +135,29 @@ def refresh_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_activity_runs(spark, data_dir, root, ACTIVITY_RUNS)
 
 
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often packages and frameworks were used at each run date, after four dependency runs.
+
+    The last date runs twice, which changes nothing.
+    """
+    root = loaded_warehouse(spark, data_dir, "report-history")
+    for run_date in DEPENDENCY_RUNS:
+        replay_dependency_runs(spark, data_dir, root, [run_date])
+        J.record_reports(spark, root, run_date)
+    return W.scan_table(spark, root, J.HISTORY)
+
+
+def report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers with code and pushes by year, by SQL over stored reports and a table derived from them."""
+    root = loaded_warehouse(spark, data_dir, "report-sql")
+    pairs = L.recent_pairs(W.scan_table(spark, root, "paper"), W.scan_table(spark, root, "paper_repo"))
+    pushes = dumps.push_events(dumps.gh_archive(spark, data_dir))
+    W.replace_partitions(A.match_activity(pushes, pairs), root, J.ACTIVITY)
+    J.build_reports(spark, root, ["monthly_paper_with_repo_ratio", "repo_actions"])
+    W.materialize_sql(spark, CODE_BY_YEAR_SQL, root, "code_by_year")
+    return W.materialize_sql(spark, CODE_AND_PUSHES_SQL, root, "code_and_pushes_by_year")
+
+
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows written per report after loading the warehouse and rebuilding the reports."""
     root = loaded_warehouse(spark, data_dir, "build-reports")
@@ -165,3 +211,28 @@ UNION ALL SELECT 'paper_repo', count(*) FROM link_dump
 UNION ALL SELECT 'paper_repo_deps', count(*) FROM ({Q.refresh_runs_sql([("2023-01-01", "2023-12-31")])})
 UNION ALL SELECT 'paper_repo_activity', count(*) FROM {Q.MATCHED_ACTIVITY}
   WHERE event_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'"""
+
+
+REPORT_SQL_SQL = f"""WITH m AS (
+  SELECT p.paper_url, CAST(date_trunc('month', p.date) AS DATE) AS month,
+    bool_or(p.paper_url IN (SELECT paper_url FROM link_dump)) AS linked
+  FROM {Q.PAPER} p WHERE p.date IS NOT NULL GROUP BY 1, 2),
+y AS (SELECT CAST(year(month) AS INTEGER) AS year, count(*) AS papers, count_if(linked) AS with_code FROM m GROUP BY 1),
+a AS (SELECT year(timezone('UTC', created_at)) AS year, count(*) AS pushes FROM {Q.MATCHED_ACTIVITY} GROUP BY 1)
+SELECT y.year, papers, with_code, with_code / papers, coalesce(a.pushes, 0) FROM y LEFT JOIN a ON a.year = y.year"""
+
+
+def _recorded_sql(run_date: str, windows: list[tuple[str, str]]) -> str:
+    """Rows that a run date adds to the report history, after runs over the given windows."""
+    rows = f"({Q.refresh_runs_sql(windows)})"
+    return f"""SELECT DATE '{run_date}' AS run_date, 'top_libs_in_research' AS report, repo_dep, count(*) AS row_count
+FROM {rows} GROUP BY repo_dep
+UNION ALL SELECT DATE '{run_date}', 'dl_framework_counts', repo_dep, count(*)
+FROM {rows} WHERE repo_dep IN {Q.FRAMEWORK_LIST} GROUP BY repo_dep"""
+
+
+_WINDOWS = [("2023-01-01", "2024-05-31"), ("2024-06-01", "2024-06-01"), ("2024-06-02", "2024-06-02")]
+
+REPORT_HISTORY_SQL = " UNION ALL ".join(
+    _recorded_sql(run_date, _WINDOWS[: runs + 1]) for runs, run_date in enumerate(("2024-06-01", "2024-06-02", "2024-06-03"))
+)

@@ -80,6 +80,8 @@ RAW = {
     "link_dump": LINK_DUMP,
     "repo_file": REPO_FILE,
     "gh_archive": GH_ARCHIVE,
+    "create_archive": GH_ARCHIVE,
+    "manifest_history": REPO_FILE,
 }
 
 # ---------------------------------------------------------------- warehouse tables

@@ -55,6 +55,16 @@ def gh_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_table(spark, data_dir, "gh_archive")
 
 
+def create_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creation events of repositories, branches and tags, over more years than the event archive."""
+    return raw_table(spark, data_dir, "create_archive")
+
+
+def manifest_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root manifests as fetched at several times: like ``repo_file``, with a row per fetch."""
+    return raw_table(spark, data_dir, "manifest_history")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The event archive from one Parquet file or a folder of ``event_date=`` shards.
 

@@ -1,16 +1,24 @@
 """Small file-system helpers over the Hadoop FileSystem API of the session.
 
-They work on any store Spark can write to (local disk, HDFS, object stores), and are
-used only for listing table versions and writing commit markers.
+They work on any store Spark can write to (local disk, HDFS, object stores). They list table
+versions, write commit markers and remove tables that this application wrote itself.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Folders that this application wrote. Nothing else is ever deleted.
+_written: set[str] = set()
+# Intermediate tables of each open ``temporary_tables`` block.
+_temporary: list[list[str]] = []
+
+
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -44,6 +52,36 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def note_written(path: str) -> None:
+    """Remembers a folder as written by this application, so that it may remove it again."""
+    _written.add(path)
+
+
+def remove_written(spark: SparkSession, path: str) -> bool:
+    """Deletes a folder if this application wrote it; False, and nothing done, if not."""
+    if path not in _written:
+        return False
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+    _written.discard(path)
+    return True
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediate tables that the block stored, once it ends.
+
+    What the block is for must have been written or collected by then: a DataFrame that still
+    reads an intermediate table can't be used after the block.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            remove_written(spark, path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
@@ -79,5 +117,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
+    note_written(path)
+    if _temporary:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

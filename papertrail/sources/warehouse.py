@@ -1,23 +1,29 @@
 """Warehouse tables stored as Parquet folders under one root.
 
-Three layouts, chosen so that a failed or repeated write never leaves a table half
+Four layouts, chosen so that a failed or repeated write never leaves a table half
 replaced, without a table format:
 
 - **Snapshot tables** (``paper``, ``paper_repo`` and the reports) are written whole.
   Each write goes to a new ``vNNNNNN`` folder; readers take the highest version whose
   job committed (Spark writes ``_SUCCESS`` last). A failed load leaves the previous
-  version current. Older versions are kept for retention tooling to clean up.
+  version current. :func:`remove_old_loads` deletes outdated versions.
 - **Run-partitioned tables** (``paper_repo_deps``) get one ``run=<id>`` partition per
   refresh, written with dynamic partition overwrite: the partition appears only when
   the job commits, and repeating a run replaces its own partition.
 - **Shard-partitioned tables** (``paper_repo_activity``) are partitioned by
   ``event_date`` and a refresh replaces exactly the shards it loaded.
+- **Appended tables** (``report_history``) grow by named batches. A batch is a folder of
+  its own, which readers see once its job has committed: all of its rows or none. A batch that
+  is already there is not written again.
 
 One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -30,6 +36,9 @@ SHARD_COLUMN = "event_date"
 # How each warehouse table is laid out; tables not listed are snapshots.
 PARTITIONED = {"paper_repo_deps": RUN_COLUMN, "paper_repo_activity": SHARD_COLUMN}
 
+BATCH_PREFIX = "batch="
+LOADED_PREFIX = "_LOADED-"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -48,11 +57,26 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     return None
 
 
+def committed_batches(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """Folder of each committed batch of an appended table, by batch name."""
+    base = table_path(root, name)
+    found = {}
+    for folder in fs.list_dirs(spark, base):
+        if folder.startswith(BATCH_PREFIX) and fs.exists(spark, f"{base}/{folder}/_SUCCESS"):
+            found.setdefault(folder[len(BATCH_PREFIX):].rpartition(".")[0], f"{base}/{folder}")
+    return found
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True once a table has a committed version (snapshot) or its folder (partitioned)."""
+    """True once a table has a committed version or batch, or (if partitioned) its folder."""
     if name in PARTITIONED:
         return fs.exists(spark, f"{table_path(root, name)}/_SUCCESS")
-    return current_version(spark, root, name) is not None
+    return current_version(spark, root, name) is not None or bool(committed_batches(spark, root, name))
+
+
+def stored_tables(spark: SparkSession, root: str) -> list[str]:
+    """Names of all tables that can be read: warehouse tables, reports and derived tables."""
+    return [name for name in fs.list_dirs(spark, root.rstrip("/")) if table_exists(spark, root, name)]
 
 
 def _schema_of(name: str, schema: T.StructType | None) -> T.StructType | None:
@@ -76,33 +100,80 @@ def scan_table(
         df = reader.parquet(base)
         return df.drop(RUN_COLUMN) if part == RUN_COLUMN else df
     version = current_version(spark, root, name)
-    if version is None:
-        raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
+    paths = [version] if version else list(committed_batches(spark, root, name).values())
+    if not paths:
+        raise FileNotFoundError(f"table {name!r} has no committed rows under {root}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version)
+    return reader.parquet(*paths)
 
 
 def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
-    """Registers each existing warehouse table as a temporary view of the same name."""
+    """Registers stored tables, all unless named, as temporary views of the same names."""
     registered = []
-    for name in names or list(schemas.WAREHOUSE):
+    for name in names or stored_tables(spark, root):
         if table_exists(spark, root, name):
             scan_table(spark, root, name).createOrReplaceTempView(name)
             registered.append(name)
     return registered
 
 
-def write_overwrite(df: DataFrame, root: str, name: str) -> str:
-    """Replaces a snapshot table with a DataFrame; readers switch only on commit."""
+def write_overwrite(df: DataFrame, root: str, name: str, run_date: dt.date | None = None) -> str:
+    """Replaces a snapshot table with a DataFrame; readers switch only on commit.
+
+    With a ``run_date`` the load can be found by its age later.
+    """
     spark = df.sparkSession
     base = table_path(root, name)
     existing = _versions(spark, base)
     nxt = 1 + max((int(v[1:]) for v in existing), default=0)
     out = f"{base}/v{nxt:06d}"
     df.write.mode("errorifexists").parquet(out)
+    fs.note_written(out)
+    if run_date is not None:
+        fs.touch(spark, f"{out}/{LOADED_PREFIX}{run_date.isoformat()}")
     return out
 
 
+def dated_loads(spark: SparkSession, root: str, name: str) -> list[tuple[dt.date | None, str]]:
+    """Run date and folder of each committed load of a snapshot table, oldest first."""
+    base = table_path(root, name)
+    loads = []
+    for version in sorted(_versions(spark, base)):
+        files = fs.list_files(spark, f"{base}/{version}")
+        if "_SUCCESS" in files:
+            dates = [f[len(LOADED_PREFIX):] for f in files if f.startswith(LOADED_PREFIX)]
+            loads.append((dt.date.fromisoformat(dates[0]) if dates else None, f"{base}/{version}"))
+    return loads
+
+
+def load_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every dated load still stored: ``table_name``, ``run_date``, ``row_count`` (read from storage)."""
+    rows = [
+        (name, loaded, spark.read.parquet(folder).count())
+        for name in stored_tables(spark, root)
+        for loaded, folder in dated_loads(spark, root, name)
+        if loaded is not None
+    ]
+    return spark.createDataFrame(rows, "table_name string, run_date date, row_count long")
+
+
+def remove_old_loads(spark: SparkSession, root: str, run_date: dt.date, keep_days: int = 30) -> dict[str, bool]:
+    """Deletes loads more than ``keep_days`` older than the run date, but never a table's newest one.
+
+    Returns each outdated load's folder and whether it was deleted. Only loads that this
+    application wrote are; those of earlier applications are left to a retention
+    rule of the storage, which can go by the list. Loads without a run date are kept.
+    """
+    oldest = run_date - dt.timedelta(days=keep_days)
+    outdated = {}
+    for name in stored_tables(spark, root):
+        if name not in PARTITIONED:
+            for loaded, folder in dated_loads(spark, root, name)[:-1]:
+                if loaded is not None and loaded < oldest:
+                    outdated[folder] = fs.remove_written(spark, folder)
+    return outdated
+
+
 def ensure_table(spark: SparkSession, root: str, name: str) -> bool:
     """Creates an empty table with its declared schema if absent; True if it created one."""
     if table_exists(spark, root, name):
@@ -119,9 +190,19 @@ def ensure_table(spark: SparkSession, root: str, name: str) -> bool:
     return True
 
 
-def write_append(df: DataFrame, root: str, name: str) -> None:
-    """Adds rows to a table; an empty DataFrame changes nothing."""
-    df.write.mode("append").parquet(table_path(root, name))
+def write_append(df: DataFrame, root: str, name: str, batch: str) -> bool:
+    """Appends a batch of rows to an appended table; False, and nothing written, if it is there already.
+
+    Each attempt writes a folder of its own. It becomes part of the table when its job
+    commits, so readers see all of a batch or none, and a failed attempt leaves no trace in the table.
+    """
+    spark = df.sparkSession
+    if name in PARTITIONED or current_version(spark, root, name):
+        raise ValueError(f"{name!r} is not a table of batches")
+    if batch in committed_batches(spark, root, name):
+        return False
+    df.write.parquet(f"{table_path(root, name)}/{BATCH_PREFIX}{batch}.{uuid.uuid4().hex[:12]}")
+    return True
 
 
 def replace_partitions(df: DataFrame, root: str, name: str) -> None:
@@ -181,11 +262,15 @@ def has_mark(spark: SparkSession, root: str, name: str, marker: str) -> bool:
 def materialize_sql(
     spark: SparkSession, sql: str, root: str, name: str, args: dict | None = None
 ) -> DataFrame:
-    """Runs SQL over the warehouse tables (registered as views) and stores the result.
+    """Runs SQL over all stored tables (registered as views) and stores the result as a table.
 
-    The SQL is Spark's dialect; ``args`` binds named parameters (``:name``) as typed
-    literals instead of splicing text. Returns the stored table read back.
+    The statement may name warehouse tables, reports and tables derived earlier. It is in Spark's
+    dialect; ``args`` binds named parameters (``:name``) as typed literals instead of
+    splicing text. If it fails, a table of that name stays as it was. Tables that jobs add rows
+    to can't be replaced this way. Returns the stored table read back.
     """
+    if name in schemas.WAREHOUSE or committed_batches(spark, root, name):
+        raise ValueError(f"{name!r} is kept by a job; store the result under another name")
     register_views(spark, root)
     result = spark.sql(sql, args=args) if args else spark.sql(sql)
     write_overwrite(result, root, name)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("paper_dump", "link_dump", "repo_file", "gh_archive")
+RAW_TABLES = ("paper_dump", "link_dump", "repo_file", "gh_archive", "create_archive", "manifest_history")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

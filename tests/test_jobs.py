@@ -11,6 +11,8 @@ CASES = {
     "refresh_dependencies": (WR.refresh_dependencies, WR.REFRESH_DEPENDENCIES_SQL),
     "refresh_dependencies_catch_up": (WR.refresh_dependencies_catch_up, WR.REFRESH_DEPENDENCIES_CATCH_UP_SQL),
     "refresh_activity": (WR.refresh_activity, WR.REFRESH_ACTIVITY_SQL),
+    "report_history": (WR.report_history, WR.REPORT_HISTORY_SQL),
+    "report_sql": (WR.report_sql, WR.REPORT_SQL_SQL),
     "refresh_warehouse": (WR.refresh_warehouse, WR.REFRESH_WAREHOUSE_SQL),
 }
 
@@ -21,7 +23,7 @@ def test_job_matches_oracle_sql(spark, sf001, name):
     assert_same_rows(query(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name", ["refresh_dependencies", "refresh_activity"])
+@pytest.mark.parametrize("name", ["refresh_dependencies", "refresh_activity", "report_history", "report_sql"])
 def test_job_on_odd_rows(spark, odd, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd), odd, sql)
