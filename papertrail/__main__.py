@@ -4,8 +4,10 @@ Subcommands:
 
 - ``refresh``: the daily run for one run date (loads both dumps, refreshes dependencies
   and activity) and prints the row count of each warehouse table.
-- ``reports``: rebuilds the six reports and checks their unique keys.
-- ``sql``: stores the result of a SQL file over the warehouse tables as a new table.
+- ``catch-up``: adds dependencies of papers in a date window that daily runs missed.
+- ``reports``: rebuilds the six reports and checks their unique keys; with a run date, the
+  dependency reports are also added to their history.
+- ``sql``: stores the result of a SQL file over any stored tables as a new table.
 
 The run date is always an argument; nothing reads the clock.
 """
@@ -16,10 +18,11 @@ import argparse
 import datetime as dt
 from pathlib import Path
 
+from papertrail import schemas
 from papertrail.operators.links import DEFAULT_SINCE
 from papertrail.plans import jobs
 from papertrail.session import build_session
-from papertrail.sources import warehouse
+from papertrail.sources import dumps, warehouse
 
 
 def _date(text: str) -> dt.date:
@@ -40,8 +43,15 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--run-date", required=True, type=_date, help="run date, YYYY-MM-DD")
     r.add_argument("--since", type=_date, default=DEFAULT_SINCE, help="first paper date that counts as recent")
 
+    c = sub.add_parser("catch-up", help="dependencies of papers in a date window")
+    c.add_argument("--warehouse", required=True)
+    c.add_argument("--files", required=True, help="landed file responses (repo_file)")
+    c.add_argument("--from", required=True, type=_date, dest="date_from", help="first paper date, YYYY-MM-DD")
+    c.add_argument("--to", required=True, type=_date, dest="date_to", help="last paper date")
+
     b = sub.add_parser("reports", help="rebuild the reports")
     b.add_argument("--warehouse", required=True)
+    b.add_argument("--run-date", type=_date, help="date to keep the dependency reports under")
 
     q = sub.add_parser("sql", help="store a SQL result over the warehouse tables")
     q.add_argument("--warehouse", required=True)
@@ -56,8 +66,16 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         inputs = jobs.Inputs(args.papers, args.links, args.files, args.events)
         jobs.refresh_warehouse(spark, inputs, args.warehouse, args.run_date, args.since).show(truncate=False)
+    elif args.command == "catch-up":
+        paper, links = (warehouse.scan_table(spark, args.warehouse, name) for name in ("paper", "paper_repo"))
+        files = dumps.scan_dump(spark, args.files, schemas.REPO_FILE)
+        window = {"date_from": args.date_from, "date_to": args.date_to}
+        run = jobs.refresh_dependencies(spark, args.warehouse, paper, links, files, args.date_to, **window)
+        print(f"dependencies of papers from {run.date_from} to {run.date_to} are up to date")
     elif args.command == "reports":
         jobs.build_reports(spark, args.warehouse).show(truncate=False)
+        if args.run_date:
+            jobs.record_reports(spark, args.warehouse, args.run_date)
     else:
         stored = warehouse.materialize_sql(spark, args.file.read_text(), args.warehouse, args.name)
         print(f"{args.name}: {stored.count()} rows")

@@ -13,10 +13,6 @@ from pyspark.sql import types as T
 from papertrail.functions import GITHUB_PREFIX, parse_date, repo_key, url_host, utc_date
 
 
-class RequiredColumnError(ValueError):
-    """A table has NULLs in a required column and must not be written."""
-
-
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Each repeated non-NULL value of a column with its count: ``value``, ``occurrences``."""
     return (
@@ -40,13 +36,6 @@ def check_required(df: DataFrame, columns: list[str], table_name: str) -> DataFr
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def require_no_nulls(df: DataFrame, columns: list[str], table_name: str) -> None:
-    """Raises :class:`RequiredColumnError` if any required column holds a NULL."""
-    bad = [(r["column_name"], r["null_count"]) for r in check_required(df, columns, table_name).collect() if r["null_count"]]
-    if bad:
-        raise RequiredColumnError(f"{table_name}: NULL values in required columns {bad}")
-
-
 def duplicate_papers(paper_dump: DataFrame) -> DataFrame:
     """paper_url values with two or more dump rows, and whether those rows disagree.
 

@@ -67,12 +67,13 @@ def paper_components(edges: DataFrame) -> DataFrame:
     paper_url, and counts are distinct papers and keys in it.
     """
     labels = component_labels(edges, "paper_url", "repo_key")
-    sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("papers"))
-    repos = (
+    sizes = stored(labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("papers")), "sizes")
+    repos = stored(
         edges.select("paper_url", "repo_key")
         .join(labels.select(F.col("node").alias("paper_url"), F.col("label").alias("component")), "paper_url")
         .groupBy("component")
-        .agg(F.count_distinct("repo_key").alias("repos"))
+        .agg(F.count_distinct("repo_key").alias("repos")),
+        "repos",
     )
     return (
         labels.select(F.col("node").alias("paper_url"), F.col("label").alias("component"))
@@ -88,7 +89,7 @@ def owner_groups(edges: DataFrame) -> DataFrame:
     ``edges`` has ``owner`` and ``paper_url``: owners connect through shared papers.
     """
     labels = component_labels(edges, "owner", "paper_url")
-    sizes = labels.groupBy(F.col("label").alias("group_root")).agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = stored(labels.groupBy(F.col("label").alias("group_root")).agg(F.count(F.lit(1)).alias("group_size")), "sizes")
     return labels.select(F.col("node").alias("owner"), F.col("label").alias("group_root")).join(
         sizes, "group_root"
     ).select("owner", "group_root", "group_size")

@@ -1,7 +1,8 @@
 """Dependency manifests: choosing each repository's manifest and extracting its tokens.
 
 Landed file responses are decoded and tokenized once per repository, then joined to
-the link pairs, so a repository linked by many papers is parsed once. Tokens travel
+the link pairs, so a repository linked by many papers is parsed once. Where the wanted
+repositories are known, files of others are dropped before they are decoded. Tokens travel
 as an array on the one manifest row per key and are exploded after the join.
 """
 
@@ -19,6 +20,7 @@ from papertrail.functions import (
     requirement_tokens,
 )
 from papertrail.functions.patterns import MANIFEST_PATHS, PYPROJECT_PATH, REQUIREMENTS_PATH
+from papertrail.sources.fs import stored
 
 
 def decoded_files(repo_file: DataFrame, root_only: bool = False) -> DataFrame:
@@ -36,19 +38,22 @@ def readable_manifests(repo_file: DataFrame) -> DataFrame:
     return decoded_files(repo_file, root_only=True).where(F.col("text").isNotNull())
 
 
-def chosen_manifests(repo_file: DataFrame) -> DataFrame:
+def chosen_manifests(repo_file: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Each repository's manifest: root ``requirements.txt`` when readable, even empty,
     else root ``pyproject.toml`` when readable. One row per ``name``.
 
-    A repository has at most one row per path, so the choice is the readable
-    requirements files plus the readable pyproject files of repositories without one:
-    a union and an anti-join, both hash-partitioned, with no sort of file texts.
+    With ``keys`` (a ``repo_key`` column) only these repositories are looked at. Their files are joined as
+    they landed, so nothing else is decoded, and the choice is made by an aggregation: a filter on the
+    decoded text would be moved below the join and decode every file.
     """
-    readable = readable_manifests(repo_file)
-    requirements = readable.where(F.col("path") == REQUIREMENTS_PATH)
-    pyproject = readable.where(F.col("path") == PYPROJECT_PATH)
-    fallback = pyproject.join(requirements.select("name"), "name", "left_anti")
-    return requirements.unionByName(fallback)
+    files = repo_file.where(F.col("path").isin(*MANIFEST_PATHS))
+    if keys is not None:
+        files = files.join(keys.select(F.col("repo_key").alias("name")).distinct(), "name", "left_semi")
+    texts = files.select("name", "path", decode_file_payload("body").alias("text"))
+    of = {path: F.max(F.when(F.col("path") == path, F.col("text"))) for path in MANIFEST_PATHS}
+    found = texts.groupBy("name").agg(of[REQUIREMENTS_PATH].alias("requirements"), of[PYPROJECT_PATH].alias("pyproject"))
+    path = F.when(F.col("requirements").isNotNull(), REQUIREMENTS_PATH).otherwise(PYPROJECT_PATH)
+    return found.select("name", path.alias("path"), F.coalesce("requirements", "pyproject").alias("text")).where("text IS NOT NULL")
 
 
 def resolve_manifest(keys: DataFrame, repo_file: DataFrame) -> DataFrame:
@@ -56,18 +61,18 @@ def resolve_manifest(keys: DataFrame, repo_file: DataFrame) -> DataFrame:
 
     Keys without a readable root manifest drop out; names match keys exactly.
     """
-    chosen = chosen_manifests(repo_file).withColumnRenamed("name", "repo_key")
-    return keys.select("repo_key").distinct().join(chosen, "repo_key")
+    return chosen_manifests(repo_file, keys).withColumnRenamed("name", "repo_key")
 
 
-def manifest_token_arrays(repo_file: DataFrame, normalize: bool = False) -> DataFrame:
+def manifest_token_arrays(repo_file: DataFrame, normalize: bool = False, keys: DataFrame | None = None) -> DataFrame:
     """Per repository with a manifest: ``repo_key``, ``path``, ``tokens`` (array).
 
     Raw tokens by default (requirements lines cut at the first version sign, pyproject
-    names as written); normalized package names with ``normalize``.
+    names as written); normalized package names with ``normalize``. With ``keys`` only these
+    repositories are looked at.
     """
     fn = manifest_names if normalize else manifest_tokens
-    return chosen_manifests(repo_file).select(
+    return chosen_manifests(repo_file, keys).select(
         F.col("name").alias("repo_key"), "path", fn("path", "text").alias("tokens")
     )
 
@@ -95,9 +100,9 @@ def extract_dependencies(pairs: DataFrame, repo_file: DataFrame, normalize: bool
     ``pairs`` needs ``paper_url``, ``repo_url`` and ``repo_key``. Pairs with a NULL key
     or no manifest give nothing; an empty requirements file gives nothing and does
     not fall back to pyproject. Output: ``paper_url``, ``repo_url``, ``repo_dep``.
-    Both join inputs reach the join through plain shuffles, so adaptive execution can
+    The tokens are stored first: both join inputs are plain shuffles then, so adaptive execution can
     split the partition of a repository linked by a large share of the pairs.
     """
-    tokens = manifest_token_arrays(repo_file, normalize).select("repo_key", "tokens")
     keyed = pairs.select("paper_url", "repo_url", "repo_key").where(F.col("repo_key").isNotNull())
+    tokens = stored(manifest_token_arrays(repo_file, normalize, keyed).select("repo_key", "tokens"), "tokens")
     return keyed.join(tokens, "repo_key").select("paper_url", "repo_url", F.explode("tokens").alias("repo_dep"))

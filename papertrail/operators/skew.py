@@ -9,7 +9,8 @@ explicitly:
 1. Count rows per key on the big side (map-side combined) and keep the keys above
    ``share`` of all rows. At most ``1 / share`` keys can pass, so the list collected to
    the driver has a proven bound (1,000 keys at the default share). The rule is the
-   same for every input size.
+   same for every input size. The keys are looked for once per set of input files, and all
+   later queries over these files share them.
 2. Give each row of a hot key a salt from a hash of the row, spreading it over
    ``buckets`` tasks; other rows get salt 0.
 3. Replicate only the hot keys' rows of the small side once per salt, and join on
@@ -26,12 +27,25 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.001
 SALT = "_salt"
 
+# Hot keys found so far, by input files, column and share. They decide how rows are spread and never
+# which rows a join returns, so queries may share them even if they filter the files differently.
+_found: dict[tuple, list] = {}
+
 
 def hot_values(df: DataFrame, column: str, share: float = HOT_SHARE) -> list:
     """Values of ``column`` with more than ``share`` of the rows; NULL, which joins with nothing, is left out.
 
-    At most ``1 / share`` values qualify, which bounds what is collected.
+    At most ``1 / share`` values qualify, which bounds what is collected. The first call for a set of
+    input files runs a job; further ones return what it found.
     """
+    files = frozenset(df.inputFiles())
+    snapshot = (files, column, share)
+    if not files or snapshot not in _found:
+        _found[snapshot] = _counted_hot_values(df, column, share)
+    return _found[snapshot]
+
+
+def _counted_hot_values(df: DataFrame, column: str, share: float) -> list:
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.select(F.sum("_n")).scalar()
     hot = F.col(column).isNotNull() & (F.col("_n") > F.lit(share) * total)

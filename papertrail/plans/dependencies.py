@@ -94,10 +94,8 @@ def repo_package_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     ``packages`` is the distinct normalized names of its manifest.
     """
     keys = L.linked_keys(dumps.link_dump(spark, data_dir))
-    names = M.manifest_token_arrays(dumps.repo_file(spark, data_dir), normalize=True)
-    return keys.join(names, "repo_key").select(
-        "repo_key", "path", F.array_distinct("tokens").alias("packages")
-    )
+    names = M.manifest_token_arrays(dumps.repo_file(spark, data_dir), normalize=True, keys=keys)
+    return names.select("repo_key", "path", F.array_distinct("tokens").alias("packages"))
 
 
 def deps_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +201,7 @@ def framework_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     year_keys = pairs.where(F.col("repo_key").isNotNull()).select(
         F.year("date").alias("year"), "repo_key"
     ).distinct()
-    names = M.manifest_token_arrays(dumps.repo_file(spark, data_dir), normalize=True)
+    names = M.manifest_token_arrays(dumps.repo_file(spark, data_dir), normalize=True, keys=year_keys)
     uses = year_keys.join(names, "repo_key").select(
         "year", F.explode(framework_array()).alias("dl_framework"), "tokens"
     )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from papertrail.functions import utc_month_date
 from papertrail.operators import activity as A
+from papertrail.operators import links as L
 from papertrail.operators import models as Mo
+from papertrail.operators import venues as V
 from papertrail.plans.activity import recent_keys
 from papertrail.plans.papers import link_table, paper_table
 from papertrail.sources import dumps
@@ -55,3 +57,20 @@ def push_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     pushes = A.pushes_to_keys(A.push_rows(dumps.gh_archive(spark, data_dir)), keys)
     last_month = dumps.gh_archive(spark, data_dir).select(F.max(utc_month_date("created_at"))).scalar()
     return Mo.forecast_backtest(Mo.monthly_series(pushes, utc_month_date("created_at"), last_month))
+
+
+def guess_conference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Can the conference of a paper be guessed from its repository's push activity?
+
+    One row per repository that is pushed to and linked by a paper with a venue.
+    """
+    venues = dumps.paper_dump(spark, data_dir).select("paper_url", V.venue("proceeding").alias("venue"))
+    links = L.key_links(dumps.link_dump(spark, data_dir)).select("paper_url", "repo_key").distinct()
+    repos = links.join(venues.where(F.col("venue").isNotNull()).distinct(), "paper_url").select("repo_key", "venue").distinct()
+    pushes = A.pushes_to_keys(A.push_rows(dumps.gh_archive(spark, data_dir)), repos)
+    return V.guess_venues(repos, V.push_pattern(pushes))
+
+
+def guess_conference_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of repositories whose conference is guessed, beside always naming the commonest one."""
+    return V.share_of_hits(guess_conference(spark, data_dir))

@@ -51,14 +51,18 @@ PUSHES = """(SELECT id, repo.name AS name, created_at, actor.id AS actor_id, eve
 # UTC month start of created_at, as a timestamp with time zone.
 PUSH_MONTH = "date_trunc('month', timezone('UTC', created_at)) AT TIME ZONE 'UTC'"
 
-# Text of each landed response (see functions.payloads.decode_file_payload).
-DECODED = """(SELECT name, path,
+def decoded_sql(files: str = "repo_file", keys: str = "name, path") -> str:
+    """Text of each landed response (see functions.payloads.decode_file_payload), with some of its columns."""
+    return f"""(SELECT {keys},
   CASE WHEN body IS NULL OR NOT json_valid(body) THEN NULL
        WHEN json_extract_string(body, '$.encoding') = 'base64'
        THEN try(decode(from_base64(regexp_replace(json_extract_string(body, '$.content'),
                                                   '[^A-Za-z0-9+/=]', '', 'g'))))
        ELSE json_extract_string(body, '$.content') END AS text
-FROM repo_file)"""
+FROM {files})"""
+
+
+DECODED = decoded_sql()
 
 # Each repository's chosen manifest: readable root requirements.txt, else pyproject.toml.
 CHOSEN = f"""(SELECT name, path, text FROM (

@@ -14,18 +14,10 @@ from papertrail.operators import links as L
 from papertrail.operators import manifests as M
 from papertrail.plans import dependencies as D
 from papertrail.plans import papers as P
+from papertrail.plans.jobs import REPORT_KEYS
 from papertrail.plans.oracle_sql import CHOSEN, PAPER, PARSED_DATE, REPO_KEY, repo_key_sql
 from papertrail.sources import dumps
 
-# The unique key declared for each keyed report.
-REPORT_KEYS = {
-    "by_conference": "proceeding",
-    "dl_framework_counts": "dl_framework",
-    "monthly_paper_with_repo_ratio": "month",
-    "top_github_paper_publishers": "github_user",
-    "top_libs_in_research": "repo_dep",
-}
-
 _REPORTS = {
     "by_conference": P.by_conference,
     "dl_framework_counts": D.dl_framework_counts,

@@ -3,9 +3,11 @@
 import pytest
 
 from papertrail.plans import activity as A
+from papertrail.plans import catalog as C
 from papertrail.plans import dependencies as D
 from papertrail.plans import papers as P
 from papertrail.plans import quality as Q
+from papertrail.plans import timelines as T
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -61,6 +63,12 @@ CASES = {
     "owner_activity": (A.owner_activity, A.OWNER_ACTIVITY_SQL),
     "framework_push_months": (A.framework_push_months, A.FRAMEWORK_PUSH_MONTHS_SQL),
     "heavy_pushed_repos": (A.heavy_pushed_repos, A.HEAVY_PUSHED_REPOS_SQL),
+    "paper_code_catalog": (C.paper_code_catalog, C.PAPER_CODE_CATALOG_SQL),
+    "activity_around_publication": (T.activity_around_publication, T.ACTIVITY_AROUND_PUBLICATION_SQL),
+    "contributor_retention": (T.contributor_retention, T.CONTRIBUTOR_RETENTION_SQL),
+    "paper_code_latency": (T.paper_code_latency, T.PAPER_CODE_LATENCY_SQL),
+    "dependency_changes": (T.dependency_changes, T.DEPENDENCY_CHANGES_SQL),
+    "package_adoption": (T.package_adoption, T.PACKAGE_ADOPTION_SQL),
     "repo_engagement": (A.repo_engagement, A.REPO_ENGAGEMENT_SQL),
 }
 
