@@ -1,13 +1,15 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles, exactly.
 
 The documents and their shingles form a sparse incidence matrix, and the overlaps of all
-pairs are its product with its own transpose. Most of that product is never formed:
-
-- Two sets of sizes ``m`` and ``n`` can only reach the threshold if their sizes are close
-  enough, if their parity bits are close enough, and if they share a shingle among the first few of each set, under any order that
-  all sets follow. Only these first entries enter the product.
-- The order puts the corpus' most widespread shingles last, so passages that very many
-  documents quote hardly ever bring a pair together.
+pairs are its product with its own transpose. The product is made in blocks of columns: each task
+multiplies its columns and adds up how many each pair of documents shares there, and the
+counts of all blocks are added up per pair. Most of it is never formed:
+
+- Two similar sets share a good part of their first shingles, under any order that all sets follow.
+  Only these first entries enter the product, and a pair whose count stays below what the
+  two sizes call for is dropped.
+- The order puts widespread shingles last, so passages that many documents quote
+  hardly ever bring a pair together.
 - Documents that are already in one component need not meet. Sketches of the sets bring
   likely copies together beforehand, and each is compared with one neighbour a sketch. That
   joins most groups with few comparisons; the product then only looks for links between
@@ -40,8 +42,15 @@ SKETCHES = 12
 SKETCH_HASHES = 3
 # 64-bit words of a set's parity bits. Sets that differ in d shingles differ in d bits at most.
 PARITY_WORDS = 4
-# Widespread shingles that are told apart from the rest; a bound on what every task receives.
-WIDESPREAD_SHINGLES = 1 << 18
+# A shingle is widespread if it stands in ``WIDESPREAD_SETS`` of some thousand neighbouring documents, of
+# which ``SAMPLE_SHINGLES`` are looked at together. The commonest ones are told apart from the rest, a
+# bound on what every task receives. They decide the order of entries, never what is found.
+SAMPLE_SHINGLES = 1 << 22
+WIDESPREAD_SETS = 4
+WIDESPREAD_SHINGLES = 1 << 20
+# Entries that a task multiplies, about, and the most of one column among them.
+TASK_ENTRIES = 50_000
+COLUMN_ENTRIES = 1024
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -86,6 +95,12 @@ def _parity(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool).reshape(-1, bits), axis=1).view(np.int64)
 
 
+def _content(shingles: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each set of shingles."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(size)))))
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
+
+
 def _prefix_length(size: int, min_percent: int) -> int:
     """How many first shingles of a set must hold one of any similar set."""
     return size - -(-min_percent * size // 100) + 1
@@ -98,8 +113,8 @@ def shingle_table(
     widespread: np.ndarray | None = None,
     sketched: bool = False,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``content`` (a hash of the set), ``parity``,
-    ``sketches`` and ``shingles``.
+    """Per document: ``doc_id``, ``n_shingles``, ``content`` (a hash of the set), ``shingles``, and if
+    ``sketched`` also ``parity`` and ``sketches``.
 
     With ``min_percent``, only the first shingles that a set of that similarity must share
     are returned; those in ``widespread`` (sorted) come last in the order.
@@ -111,10 +126,9 @@ def shingle_table(
             at = 0
             for shingles, bounds in _sets(batch.column("text"), size):
                 sizes = np.diff(bounds)
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(size)))))
-                content = mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64))
+                content = _content(shingles, bounds, size)
                 sketches = _sketches(shingles, bounds) if sketched else np.zeros((len(sizes), 0), np.uint64)
-                parity = _parity(shingles, bounds)
+                parity = _parity(shingles, bounds) if sketched else np.zeros((len(sizes), 0), np.int64)
                 if min_percent is not None:
                     rows = np.repeat(np.arange(len(sizes)), sizes)
                     if len(last):
@@ -142,6 +156,45 @@ def shingle_table(
     return columns.mapInArrow(batches, schema)
 
 
+def _sketch_table(documents: DataFrame, size: int) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles``, ``content`` and ``sketches``.
+
+    Further rows without ``n_shingles`` list the ``common`` shingles of some thousand documents each.
+    """
+
+    def common(pending: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(pending), return_counts=True)
+        found = found[counts >= WIDESPREAD_SETS].view(np.int64)
+        return row([None], [None], [None], [None], [found])
+
+    def row(ids: pa.Array, sizes: list, content: list, sketches: list, common: list) -> pa.RecordBatch:
+        lists = [pa.array(values, pa.list_(pa.int64())) for values in (sketches, common)]
+        ids = ids if isinstance(ids, pa.Array) else pa.array(ids, pa.int64())
+        columns = [ids, pa.array(sizes, pa.int64()), pa.array(content, pa.int64()), *lists]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "content", "sketches", "common"])
+
+    def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, held = [], 0
+        for batch in incoming:
+            at = 0
+            for shingles, bounds in _sets(batch.column("text"), size):
+                sizes = np.diff(bounds)
+                content = _content(shingles, bounds, size).view(np.int64)
+                sketches = list(_sketches(shingles, bounds).view(np.int64))
+                yield row(batch.column("doc_id").slice(at, len(sizes)), sizes, content, sketches, [None] * len(sizes))
+                at += len(sizes)
+                pending.append(shingles)
+                held += len(shingles)
+                if held >= SAMPLE_SHINGLES:
+                    yield common(pending)
+                    pending, held = [], 0
+        if pending:
+            yield common(pending)
+
+    columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return columns.mapInArrow(batches, "doc_id long, n_shingles long, content long, sketches array<long>, common array<long>")
+
+
 def sizes_fit(m: Column, n: Column, min_percent: int) -> Column:
     return F.least(m, n) * 100 >= F.greatest(m, n) * min_percent
 
@@ -157,6 +210,74 @@ def linked_pairs(documents: DataFrame, pairs: DataFrame, size: int, min_percent:
     return both.where(shared * 100 >= union * min_percent).select("a", "b").distinct()
 
 
+def _column_pairs(column: np.ndarray, part: np.ndarray, sizes: np.ndarray, labels: np.ndarray, min_percent: int) -> Iterator:
+    """Pairs of entries in one column whose sizes fit and whose labels and parts differ.
+
+    Entries are sorted by column, then size. ``part`` is -1 where all of a column's entries may meet.
+    """
+    left, step = np.arange(len(column)), 1
+    while len(left):
+        left = left[left + step < len(column)]
+        right = left + step
+        near = (column[left] == column[right]) & (sizes[left] * 100 >= sizes[right] * min_percent)
+        left, right = left[near], right[near]  # later entries are larger still
+        apart = (labels[left] != labels[right]) & ((part[left] < 0) | (part[left] != part[right]))
+        yield left[apart], right[apart]
+        step += 1
+
+
+def shared_entries(entries: DataFrame, min_percent: int) -> DataFrame:
+    """How many first shingles documents of different components share: the blocked product.
+
+    ``entries`` has ``shingle``, ``held`` (entries of that column), ``doc_id``, ``n_shingles`` and ``label``. Returns
+    ``a``, ``b``, ``shared``, and the ``least`` sum and ``most`` of the two sizes. A long column is cut into
+    parts, and each pair of parts is a block of its own.
+    """
+
+    def product(table: pa.Table) -> pa.Table:
+        column, part, sizes, labels, ids = (
+            table.column(name).to_numpy() for name in ("column", "part", "n_shingles", "label", "doc_id")
+        )
+        order = np.lexsort((ids, sizes, column))
+        column, part, sizes, labels, ids = (x[order] for x in (column, part, sizes, labels, ids))
+        documents, place = np.unique(ids, return_inverse=True)
+        small, large = np.full(len(documents), np.iinfo(np.int64).max), np.zeros(len(documents), np.int64)
+        np.minimum.at(small, place, sizes)
+        np.maximum.at(large, place, sizes)
+        codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        pending, held = [], 0
+
+        def added() -> tuple[np.ndarray, np.ndarray]:
+            found, index = np.unique(np.concatenate([codes, *pending]), return_inverse=True)
+            weights = np.concatenate((counts, np.ones(len(index) - len(codes), np.int64)))
+            return found, np.bincount(index, weights, len(found)).astype(np.int64)
+
+        for left, right in _column_pairs(column, part, sizes, labels, min_percent):
+            ends = place[left], place[right]
+            pending.append(np.minimum(*ends) * len(documents) + np.maximum(*ends))
+            held += len(left)
+            if held > SAMPLE_SHINGLES:
+                codes, counts = added()
+                pending, held = [], 0
+        codes, counts = added()
+        a, b = np.divmod(codes, max(1, len(documents)))
+        found = [documents[a], documents[b], counts, small[a] + small[b], np.maximum(large[a], large[b])]
+        return pa.table([pa.array(x, pa.int64()) for x in found], ["a", "b", "shared", "least", "most"])
+
+    parts = F.ceil(F.col("held") / COLUMN_ENTRIES)
+    own = F.pmod(F.xxhash64("doc_id"), parts)
+    blocks = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: F.xxhash64("shingle", F.least(own, other), F.greatest(own, other)))
+    alone = F.xxhash64("shingle", own, own)
+    placed = entries.select("doc_id", "n_shingles", "label", own.alias("own"), alone.alias("alone"), F.explode(blocks).alias("column"))
+    part = F.when(F.col("column") == F.col("alone"), -1).otherwise(F.col("own")).alias("part")
+    tasks = entries.count() // TASK_ENTRIES + 1
+    task = F.pmod("column", F.lit(tasks)).alias("task")
+    found = placed.select(task, "column", part, "n_shingles", "label", "doc_id").groupBy("task").applyInArrow(
+        product, "a long, b long, shared long, least long, most long"
+    )
+    return found.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
+
+
 def near_duplicates(
     documents: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
@@ -170,15 +291,16 @@ def near_duplicates(
     and is linked with nothing. Rows that share a ``doc_id`` count as one document. Rows
     without a ``doc_id`` keep a null component. Other columns are ignored.
     """
-    found = stored(shingle_table(documents, size, min_percent, sketched=True), "shingles")
-    counts = found.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
-    top = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "shingle").limit(WIDESPREAD_SHINGLES)
+    sketches = stored(_sketch_table(documents, size), "sketches")
+    found = sketches.where(F.col("n_shingles").isNotNull()).drop("common")
+    counts = sketches.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
+    top = counts.orderBy(F.desc("count"), "shingle").limit(WIDESPREAD_SHINGLES)
     widespread = np.sort(np.array([r[0] for r in top.select("shingle").toLocalIterator()], np.int64).view(np.uint64))
 
     # Equal sets are one class, which its least document stands for.
     filled = found.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = stored(filled.groupBy("content", "n_shingles").agg(F.min("doc_id").alias("first")), "classes")
-    members = stored(filled.drop("shingles").join(classes, ["content", "n_shingles"]), "members")
+    members = stored(filled.join(classes, ["content", "n_shingles"]), "members")
     copies = members.where("doc_id <> first").select("first", "doc_id")
 
     sketched = members.where("doc_id = first").select("doc_id", "n_shingles", "sketches", F.posexplode("sketches"))
@@ -197,34 +319,21 @@ def near_duplicates(
     firsts = join_counted(documents, classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     column = W.partitionBy("shingle")
     by_size = column.orderBy("n_shingles", "doc_id")
-    entries = shingle_table(firsts, size, min_percent, widespread).select(
-        F.posexplode("shingles").alias("place", "shingle"), "n_shingles", "doc_id"
-    )
+    entries = shingle_table(firsts, size, min_percent, widespread).select(F.explode("shingles").alias("shingle"), "n_shingles", "doc_id")
     shared = stored(
         entries.select("*", F.lag("doc_id").over(by_size).alias("before"), F.lead("doc_id").over(by_size).alias("after"))
         .where(F.coalesce("before", "after").isNotNull())
         .drop("before", "after"),
         "columns",
     )
-    known = members.where("doc_id = first").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    known = stored(known.select("doc_id", "parity", F.coalesce("label", "doc_id").alias("label")), "known")
-    placed = stored(shared.join(known, "doc_id"), "columns")
-    spread = placed.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    mixed = stored(placed.join(spread.where("low <> high").select("shingle"), "shingle"), "columns")
-    left, right = mixed.alias("left"), mixed.alias("right")
-    both = F.expr("left.n_shingles + right.n_shingles")
-    # What can still be shared from the first common entry on.
-    most = F.least(F.expr("left.n_shingles - left.place"), F.expr("right.n_shingles - right.place"))
-    bits = [F.bit_count(F.expr(f"left.parity[{i}] ^ right.parity[{i}]")) for i in range(PARITY_WORDS)]
-    apart = (
-        (F.col("left.shingle") == F.col("right.shingle"))
-        & (F.col("left.label") < F.col("right.label"))
-        & sizes_fit(F.col("left.n_shingles"), F.col("right.n_shingles"), min_percent)
-        & (most * (100 + min_percent) >= both * min_percent)
-        & (sum(bits) * (100 + min_percent) <= both * (100 - min_percent))
-    )
-    others = left.join(right, apart).select(F.col("left.doc_id").alias("a"), F.col("right.doc_id").alias("b"))
-    others = stored(others.distinct(), "pairs")
+    placed = shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    placed = stored(placed, "columns")
+    spread = placed.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("held"))
+    mixed = stored(placed.join(spread.where("low <> high").select("shingle", "held"), "shingle"), "columns")
+    # Beyond the entries counted, a pair can share at most what is left of the larger set.
+    left = F.ceil(F.col("most") * min_percent / 100) - 1
+    enough = (F.col("shared") + left) * (100 + min_percent) >= F.col("least") * min_percent
+    others = stored(shared_entries(mixed, min_percent).where(enough).select("a", "b"), "pairs")
     late_links = linked_pairs(documents, others, size, min_percent)
 
     edges = links.union(late_links).union(copies)

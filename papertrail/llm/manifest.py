@@ -22,7 +22,7 @@ from papertrail.sources.fs import stored
 
 FANOUT = 8
 # Nodes of a level that one window partition holds: whole runs.
-BLOCK = FANOUT * 512
+BLOCK = FANOUT * 64
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
