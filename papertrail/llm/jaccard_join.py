@@ -1,15 +1,17 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles, exactly.
 
 The documents and their shingles form a sparse incidence matrix, and the overlaps of all
-pairs are its product with its own transpose. The product is made in blocks of columns: each task
-multiplies its columns and adds up how many each pair of documents shares there, and the
-counts of all blocks are added up per pair. Most of it is never formed:
+pairs are its product with its own transpose. The product is made in blocks: columns that start with the same
+component, which mostly hold the same documents, go to one task. It multiplies them and adds up
+how many each pair of documents shares there, and the counts of all blocks are added up per pair.
+Most of the product is never formed:
 
 - Two similar sets share a good part of their first shingles, under any order that all sets follow.
   Only these first entries enter the product, and a pair whose count stays below what the
   two sizes call for is dropped.
 - The order puts widespread shingles last, so passages that many documents quote
   hardly ever bring a pair together.
+- Two sets that differ in few shingles differ in few parity bits. Pairs that don't are dropped in the task.
 - Documents that are already in one component need not meet. Sketches of the sets bring
   likely copies together beforehand, and each is compared with one neighbour a sketch. That
   joins most groups with few comparisons; the product then only looks for links between
@@ -40,17 +42,21 @@ MIN_PERCENT = 80
 # chance of 0.9998. They save work in the product and decide nothing.
 SKETCHES = 12
 SKETCH_HASHES = 3
-# 64-bit words of a set's parity bits. Sets that differ in d shingles differ in d bits at most.
+# 64-bit words of a set's parity bits. Sets that differ in d shingles differ in d bits at most. The
+# product works on long texts too, which need more bits to tell them apart.
 PARITY_WORDS = 4
+PRODUCT_PARITY_WORDS = 16
 # A shingle is widespread if it stands in ``WIDESPREAD_SETS`` of some thousand neighbouring documents, of
 # which ``SAMPLE_SHINGLES`` are looked at together. The commonest ones are told apart from the rest, a
 # bound on what every task receives. They decide the order of entries, never what is found.
 SAMPLE_SHINGLES = 1 << 22
 WIDESPREAD_SETS = 4
 WIDESPREAD_SHINGLES = 1 << 20
-# Entries that a task multiplies, about, and the most of one column among them.
+# Entries that a task multiplies, about, and documents in one part of a block that has more.
 TASK_ENTRIES = 50_000
-COLUMN_ENTRIES = 1024
+BLOCK_DOCUMENTS = 1024
+# Pairs that are held or compared at once.
+PAIRS_AT_ONCE = 1 << 17
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -86,9 +92,9 @@ def _sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def _parity(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _parity(shingles: np.ndarray, bounds: np.ndarray, words: int) -> np.ndarray:
     """Whether each set holds an odd number of shingles of each hash range, as bits of a row of words."""
-    bits = 64 * PARITY_WORDS
+    bits = 64 * words
     rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     ranges = (mix(shingles) % np.uint64(bits)).astype(np.int64)
     odd = np.bincount(rows * bits + ranges, minlength=(len(bounds) - 1) * bits) & 1
@@ -112,14 +118,16 @@ def shingle_table(
     min_percent: int | None = None,
     widespread: np.ndarray | None = None,
     sketched: bool = False,
+    parity_words: int | None = None,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``content`` (a hash of the set), ``shingles``, and if
-    ``sketched`` also ``parity`` and ``sketches``.
+    ``sketched`` also ``sketches`` and ``parity``, of which ``parity_words`` sets the length.
 
     With ``min_percent``, only the first shingles that a set of that similarity must share
     are returned; those in ``widespread`` (sorted) come last in the order.
     """
     last = np.zeros(0, np.uint64) if widespread is None else widespread
+    words = parity_words or (PARITY_WORDS if sketched else 0)
 
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in incoming:
@@ -128,7 +136,7 @@ def shingle_table(
                 sizes = np.diff(bounds)
                 content = _content(shingles, bounds, size)
                 sketches = _sketches(shingles, bounds) if sketched else np.zeros((len(sizes), 0), np.uint64)
-                parity = _parity(shingles, bounds) if sketched else np.zeros((len(sizes), 0), np.int64)
+                parity = _parity(shingles, bounds, words) if words else np.zeros((len(sizes), 0), np.int64)
                 if min_percent is not None:
                     rows = np.repeat(np.arange(len(sizes)), sizes)
                     if len(last):
@@ -226,54 +234,67 @@ def _column_pairs(column: np.ndarray, part: np.ndarray, sizes: np.ndarray, label
         step += 1
 
 
+def _product(block: pa.Table, min_percent: int) -> pa.Table:
+    """Multiplies the columns of a task and drops pairs of documents that differ in too many parity bits."""
+    block = block.combine_chunks()
+    cell, part, sizes, labels, ids = (block.column(name).to_numpy() for name in ("cell", "part", "n_shingles", "label", "doc_id"))
+    lists = block.column("shingles").combine_chunks()
+    row = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
+    shingle = lists.flatten().to_numpy()
+    order = np.lexsort((row, sizes[row], shingle, cell[row]))
+    row, shingle = row[order], shingle[order]
+    opens = np.ones(len(row), bool)
+    opens[1:] = (shingle[1:] != shingle[:-1]) | (cell[row[1:]] != cell[row[:-1]])
+    codes, counts, pending, held = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+
+    def added() -> tuple[np.ndarray, np.ndarray]:
+        found, index = np.unique(np.concatenate([codes, *pending]), return_inverse=True)
+        weights = np.concatenate((counts, np.ones(len(index) - len(codes), np.int64)))
+        return found, np.bincount(index, weights, len(found)).astype(np.int64)
+
+    # Entries of a column are in order of size and row, so a pair has one code in all columns.
+    for left, right in _column_pairs(np.cumsum(opens), part[row], sizes[row], labels[row], min_percent):
+        pending.append(row[left] * len(ids) + row[right])
+        held += len(left)
+        if held > max(8 * PAIRS_AT_ONCE, len(codes)):
+            codes, counts = added()
+            pending, held = [], 0
+    codes, counts = added()
+    left, right = np.divmod(codes, max(1, len(ids)))
+
+    parity = block.column("parity").combine_chunks()
+    known = parity.is_valid().to_numpy(zero_copy_only=False)
+    bits = np.zeros((len(ids), PRODUCT_PARITY_WORDS), np.int64)
+    bits[known] = parity.drop_null().flatten().to_numpy().reshape(-1, PRODUCT_PARITY_WORDS)
+    near = np.ones(len(codes), bool)
+    for start in range(0, len(codes), PAIRS_AT_ONCE):
+        some = slice(start, start + PAIRS_AT_ONCE)
+        a, b = left[some], right[some]
+        differ = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+        near[some] = ~(known[a] & known[b]) | (differ * (100 + min_percent) <= (sizes[a] + sizes[b]) * (100 - min_percent))
+    left, right = left[near], right[near]
+    ends = ids[left], ids[right]
+    found = [np.minimum(*ends), np.maximum(*ends), counts[near], sizes[left] + sizes[right], sizes[right]]
+    return pa.table([pa.array(x, pa.int64()) for x in found], ["a", "b", "shared", "least", "most"])
+
+
 def shared_entries(entries: DataFrame, min_percent: int) -> DataFrame:
     """How many first shingles documents of different components share: the blocked product.
 
-    ``entries`` has ``shingle``, ``held`` (entries of that column), ``doc_id``, ``n_shingles`` and ``label``. Returns
-    ``a``, ``b``, ``shared``, and the ``least`` sum and ``most`` of the two sizes. A long column is cut into
-    parts, and each pair of parts is a block of its own.
+    ``entries`` has ``family`` (of columns that are multiplied together), ``parts``, ``doc_id``, ``n_shingles``, ``label``,
+    ``parity`` (null if unknown) and ``shingles``, the document's entries in that family. The documents of a family
+    are dealt into its ``parts``, and each two of them are a block of their own. Returns ``a``, ``b``, ``shared``, and
+    the ``least`` sum and the ``most`` of the two sizes.
     """
-
-    def product(table: pa.Table) -> pa.Table:
-        column, part, sizes, labels, ids = (
-            table.column(name).to_numpy() for name in ("column", "part", "n_shingles", "label", "doc_id")
-        )
-        order = np.lexsort((ids, sizes, column))
-        column, part, sizes, labels, ids = (x[order] for x in (column, part, sizes, labels, ids))
-        documents, place = np.unique(ids, return_inverse=True)
-        small, large = np.full(len(documents), np.iinfo(np.int64).max), np.zeros(len(documents), np.int64)
-        np.minimum.at(small, place, sizes)
-        np.maximum.at(large, place, sizes)
-        codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        pending, held = [], 0
-
-        def added() -> tuple[np.ndarray, np.ndarray]:
-            found, index = np.unique(np.concatenate([codes, *pending]), return_inverse=True)
-            weights = np.concatenate((counts, np.ones(len(index) - len(codes), np.int64)))
-            return found, np.bincount(index, weights, len(found)).astype(np.int64)
-
-        for left, right in _column_pairs(column, part, sizes, labels, min_percent):
-            ends = place[left], place[right]
-            pending.append(np.minimum(*ends) * len(documents) + np.maximum(*ends))
-            held += len(left)
-            if held > SAMPLE_SHINGLES:
-                codes, counts = added()
-                pending, held = [], 0
-        codes, counts = added()
-        a, b = np.divmod(codes, max(1, len(documents)))
-        found = [documents[a], documents[b], counts, small[a] + small[b], np.maximum(large[a], large[b])]
-        return pa.table([pa.array(x, pa.int64()) for x in found], ["a", "b", "shared", "least", "most"])
-
-    parts = F.ceil(F.col("held") / COLUMN_ENTRIES)
-    own = F.pmod(F.xxhash64("doc_id"), parts)
-    blocks = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: F.xxhash64("shingle", F.least(own, other), F.greatest(own, other)))
-    alone = F.xxhash64("shingle", own, own)
-    placed = entries.select("doc_id", "n_shingles", "label", own.alias("own"), alone.alias("alone"), F.explode(blocks).alias("column"))
-    part = F.when(F.col("column") == F.col("alone"), -1).otherwise(F.col("own")).alias("part")
-    tasks = entries.count() // TASK_ENTRIES + 1
-    task = F.pmod("column", F.lit(tasks)).alias("task")
-    found = placed.select(task, "column", part, "n_shingles", "label", "doc_id").groupBy("task").applyInArrow(
-        product, "a long, b long, shared long, least long, most long"
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    met = entries.withColumn("own", own).withColumn("other", F.explode(others))
+    cell = F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")).alias("cell")
+    part = F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("part")
+    tasks = (entries.agg(F.sum(F.size("shingles") * F.col("parts"))).first()[0] or 0) // TASK_ENTRIES + 1
+    placed = met.select(cell, part, "doc_id", "n_shingles", "label", "parity", "shingles")
+    found = placed.groupBy(F.pmod("cell", F.lit(tasks)).alias("task")).applyInArrow(
+        lambda block: _product(block, min_percent), "a long, b long, shared long, least long, most long"
     )
     return found.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
 
@@ -319,7 +340,9 @@ def near_duplicates(
     firsts = join_counted(documents, classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     column = W.partitionBy("shingle")
     by_size = column.orderBy("n_shingles", "doc_id")
-    entries = shingle_table(firsts, size, min_percent, widespread).select(F.explode("shingles").alias("shingle"), "n_shingles", "doc_id")
+    first_entries = shingle_table(firsts, size, min_percent, widespread, parity_words=PRODUCT_PARITY_WORDS)
+    first_entries = stored(first_entries.select("doc_id", "n_shingles", "parity", "shingles"), "entries")
+    entries = first_entries.select(F.explode("shingles").alias("shingle"), "n_shingles", "doc_id")
     shared = stored(
         entries.select("*", F.lag("doc_id").over(by_size).alias("before"), F.lead("doc_id").over(by_size).alias("after"))
         .where(F.coalesce("before", "after").isNotNull())
@@ -329,7 +352,14 @@ def near_duplicates(
     placed = shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     placed = stored(placed, "columns")
     spread = placed.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("held"))
-    mixed = stored(placed.join(spread.where("low <> high").select("shingle", "held"), "shingle"), "columns")
+    spread = stored(spread.where("low <> high").select("shingle", F.col("low").alias("family"), "held"), "spread")
+    parts = F.ceil(F.max("held") / BLOCK_DOCUMENTS).alias("parts")
+    spread = spread.join(spread.groupBy("family").agg(parts), "family").select("shingle", "family", "parts")
+    mixed = placed.join(spread, "shingle").groupBy("family", "parts", "doc_id", "n_shingles", "label").agg(F.collect_list("shingle").alias("shingles"))
+    # Texts that share a doc_id have no parity in common.
+    parity = first_entries.groupBy("doc_id").agg(F.count(F.lit(1)).alias("texts"), F.first("parity").alias("parity"))
+    parity = parity.select("doc_id", F.when(F.col("texts") == 1, F.col("parity")).alias("parity"))
+    mixed = stored(mixed.join(parity, "doc_id"), "columns")
     # Beyond the entries counted, a pair can share at most what is left of the larger set.
     left = F.ceil(F.col("most") * min_percent / 100) - 1
     enough = (F.col("shared") + left) * (100 + min_percent) >= F.col("least") * min_percent
