@@ -49,8 +49,8 @@ PRODUCT_PARITY_WORDS = 16
 # A shingle is widespread if it stands in ``WIDESPREAD_SETS`` of some thousand neighbouring documents, of
 # which ``SAMPLE_SHINGLES`` are looked at together. The commonest ones are told apart from the rest, a
 # bound on what every task receives. They decide the order of entries, never what is found.
-SAMPLE_SHINGLES = 1 << 22
-WIDESPREAD_SETS = 4
+SAMPLE_SHINGLES = 1 << 20
+WIDESPREAD_SETS = 3
 WIDESPREAD_SHINGLES = 1 << 20
 # Entries that a task multiplies, about, and documents in one part of a block that has more.
 TASK_ENTRIES = 50_000
