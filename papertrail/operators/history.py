@@ -79,13 +79,12 @@ def package_adoption(history: DataFrame) -> DataFrame:
     steps = F.concat(_marked("packages", old, 1), _marked(old, "packages", -1))
     changes = states.select("month", F.inline(steps).alias("repo_dep", "step")).groupBy("month", "repo_dep").agg(F.sum("step").alias("step"))
     by_month = Window.partitionBy("repo_dep").orderBy("month")
-    last = history.agg(F.max(month).alias("last_month"))
     spans = changes.select(
         "repo_dep", "month", F.sum("step").over(by_month).alias("repo_count"), F.lead("month").over(by_month).alias("next")
     )
     # A package's count holds until the month before its next change.
-    until = F.coalesce(F.add_months("next", -1), "last_month")
-    used = spans.where("repo_count > 0").join(F.broadcast(last)).select(
+    until = F.coalesce(F.add_months("next", -1), history.select(F.max(month)).scalar())
+    used = spans.where("repo_count > 0").select(
         F.explode(F.sequence("month", until, F.expr("INTERVAL 1 MONTH"))).alias("month"), "repo_dep", "repo_count"
     )
     first = fetches.groupBy("name").agg(F.min(month).alias("month")).groupBy("month").agg(F.count(F.lit(1)).alias("new"))
