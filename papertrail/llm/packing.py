@@ -1,12 +1,16 @@
 """Packs tokenized documents into as few training sequences of fixed length as possible.
 
-The plan follows the linear grouping scheme for bin packing. Pieces of at least a sixteenth
+The plan follows the linear grouping scheme for bin packing. Pieces of at least a given part
 of a sequence are large. Sorted by length, they form groups of equal cardinality, and each
 length is rounded up to its group's greatest, so few distinct sizes remain. Which
 combinations of these sizes to use, and how often, is a small linear program, solved by
 column generation. Actual pieces then take the places of their rounded sizes. What is left
 over, and all small pieces, go one by one to the sequence that they fill best.
 
+Where to draw the line between large and small depends on the lengths: many small pieces fill
+any gap that rounding leaves, while pieces of similar middling lengths need the program to
+combine them. So several lines are tried, and the plan with the fewest sequences is used.
+
 All of this needs only the number of pieces of each length, a table of at most as many rows
 as a sequence has tokens. The plan says where the n-th piece of a length goes; Spark numbers
 the pieces of each length and looks their places up.
@@ -31,9 +35,9 @@ from papertrail.sources.fs import stored
 
 CAPACITY = 2048
 END_ID = 0
-# Groups of large pieces, and a small piece's greatest share of a sequence (one in so many).
+# Groups of large pieces, and the part of a sequence (one in so many) from which pieces are large.
 GROUPS = 64
-SMALL_PARTS = 16
+LARGE_PARTS = (2, 3, 16)
 # Steps of the linear program: it may stop early, as every step's solution is usable.
 PROGRAM_STEPS = 2000
 # Distinct words whose ids a Python worker remembers: about 100 MB.
@@ -216,6 +220,20 @@ def packing_plan(counts: np.ndarray, groups: int = GROUPS) -> np.ndarray:
     ``first, first + 1, ...`` go to the sequences ``sequence, sequence + 1, ...``, one
     each, at ``offset``.
     """
+    least = -(-int(np.arange(len(counts)) @ counts) // (len(counts) - 1))
+    best, fewest = np.zeros((0, 5), np.int64), np.inf
+    for parts in LARGE_PARTS:
+        if fewest <= least:
+            break
+        plan = _grouped_plan(counts, groups, parts)
+        sequences = (plan[:, 2] + plan[:, 3]).max(initial=0)
+        if sequences < fewest:
+            best, fewest = plan, sequences
+    return best
+
+
+def _grouped_plan(counts: np.ndarray, groups: int, parts: int) -> np.ndarray:
+    """The plan in which pieces of at least one in ``parts`` of the capacity are large."""
     capacity, stock = len(counts) - 1, _Stock(np.asarray(counts, np.int64))
     plan: list[tuple[int, int, int, int, int]] = []
     open_runs: dict[int, list[tuple[int, int]]] = defaultdict(list)  # room left: sequences and their number
@@ -229,7 +247,7 @@ def packing_plan(counts: np.ndarray, groups: int = GROUPS) -> np.ndarray:
             open_runs[room].append((first, count))
 
     large = np.flatnonzero(stock.left[: capacity + 1])
-    large = large[large * SMALL_PARTS >= capacity][::-1]
+    large = large[large * parts >= capacity][::-1]
     if len(large):
         ranks = np.cumsum(stock.left[large]) - 1
         member = ranks * min(groups, len(large)) // (ranks[-1] + 1)
