@@ -2,10 +2,11 @@
 
 Every run of two words of a text is joined with the places that the same two words have in a
 set of templates. Place in the text minus place in the template is a diagonal: the words of a
-copied statement all vote for one. A short phrase counts only where all its word pairs vote
-for the same diagonal. For a longer notice, votes on neighbouring diagonals are merged, as a
-word left out or put in moves the rest of the notice by one, and the merged span must cover
-most of the notice.
+copied statement all vote for one. A phrase or a notice of a few words counts only where all
+its word pairs vote for the same diagonal, so every copy of one that stands twice in a row is
+seen by itself. For a longer notice, votes on neighbouring diagonals are merged, as a word left
+out or put in moves the rest of the notice by one, and the merged span must cover most of the
+notice's places.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ NOTICES = {
 }
 
 # Part of a notice's word pairs that a span must hold, and diagonals that are merged across.
+# Notices of no more pairs than these diagonals are never merged: the next copy may be as near.
 NOTICE_COVER = 0.8
 NEIGHBOUR_GAP = 3
 # Stands after the word pairs of every text, so that texts without a match stay in the join.
@@ -107,19 +109,21 @@ def license_spans(documents: DataFrame) -> DataFrame:
         votes.join(template_pairs(documents.sparkSession).hint("broadcast"), "pair")
         .withColumn("diagonal", F.when(F.col("template") >= 0, F.col("at") - F.col("place")).otherwise(0))
         .groupBy(*text, *template, "diagonal")
-        .agg(F.count_distinct("place").alias("votes"), F.min("at").alias("low"), F.max("at").alias("high"))
+        .agg(F.collect_set("place").alias("places"), F.min("at").alias("low"), F.max("at").alias("high"))
     )
     along = W.partitionBy(*text, "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > NEIGHBOUR_GAP, F.lit(True))
+    exact = F.col("phrase") | (F.col("pairs") <= NEIGHBOUR_GAP)
+    places = F.array_distinct(F.flatten(F.collect_list("places")))
     merged = (
-        diagonals.withColumn("opens", (apart | F.coalesce("phrase", F.lit(True))).cast("int"))
+        diagonals.withColumn("opens", (apart | exact).cast("int"))
         .withColumn("span", F.sum("opens").over(along))
         .groupBy(*text, *template, "span")
-        .agg(F.sum("votes").alias("votes"), F.min("low").alias("first_word"), F.max("high").alias("last_pair"))
+        .agg(F.size(places).alias("votes"), F.min("low").alias("first_word"), F.max("high").alias("last_pair"))
     )
-    cover = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
+    cover = F.col("votes") / F.col("pairs")
     # A span much longer than its template is a set of scattered pairs, not a copy.
-    whole = F.when(F.col("phrase"), F.col("votes") == F.col("pairs")).otherwise(
+    whole = F.when(exact, F.col("votes") == F.col("pairs")).otherwise(
         (cover >= NOTICE_COVER) & (F.col("last_pair") - F.col("first_word") < 2 * F.col("pairs"))
     )
     return merged.where(F.col("label").isNull() | whole).select(

@@ -109,6 +109,21 @@ def test_packing_plan_is_close_to_the_least_number():
     assert len(sequences) <= 1.03 * lengths.sum() / 2048
 
 
+def test_packing_plan_fills_sequences_of_varied_lengths():
+    """Lengths as documents have them: most short, a long tail, and many whole pieces of cut texts."""
+    draw = np.random.default_rng(5)
+    tokens = np.maximum(draw.lognormal(6.3, 1.1, 20_000).astype(int), 1)
+    counts = np.bincount(tokens % 2048, minlength=2049)
+    counts[0], counts[2048] = 0, (tokens // 2048).sum()
+    plan = packing.packing_plan(counts)
+    assert (plan[:, 2] + plan[:, 3]).max() <= 1.003 * -(-tokens.sum() // 2048)
+    # Nothing small fills the gaps here, so lengths have to be combined well.
+    middling = np.bincount(draw.integers(400, 1000, 5_000), minlength=2049)
+    plan = packing.packing_plan(middling)
+    assert plan[:, 2].sum() == 5_000
+    assert (plan[:, 2] + plan[:, 3]).max() <= 1.04 * (middling @ np.arange(2049)) / 2048
+
+
 def test_special_tokens_in_a_text_keep_their_ids():
     from papertrail.llm.tokens import text_blocks
     import pyarrow as pa
@@ -150,6 +165,33 @@ def test_license_phrases_and_notices(spark, empty):
     assert license_scan.license_labels(empty).count() == 0
 
 
+def test_licenses_match_a_plain_search(spark):
+    """Random texts of the templates' own words, so that phrases overlap, repeat and break off."""
+    draw = random.Random(11)
+    words = "gnu general public license apache cc by mit nc sa all rights reserved Über".split()
+    short = {k: v for k, v in license_scan.NOTICES.items() if len(v.split()) <= 4}
+    templates = [*license_scan.PHRASES.items(), *short.items()]
+    texts = ["CC BY-SA, CC BY-SA", "all rights reserved all rights reserved", "cc by sa by nc", "cc by " * 9]
+    texts += [
+        " ".join(draw.choice(draw.choice(templates)[1].split()[:3] if draw.random() < 0.8 else words) for _ in range(n))
+        for n in range(0, 120, 2)
+    ]
+    texts += [" ".join(draw.choice(templates)[1] for _ in range(n)) for n in range(1, 30)]
+    rows = [(i, text, None, 1, "a") for i, text in enumerate(texts)]
+    found = license_scan.license_labels(spark.createDataFrame([*rows, rows[0], rows[-1]], SCHEMA)).collect()
+    assert len(found) == len(texts)
+    assert [r.labels for r in sorted(found)[:3]] == ["cc-by,cc-by-sa", "all-rights-reserved", "cc-by,cc-by-sa"]
+    for row in found:
+        text = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), texts[row.doc_id]))
+        places = lambda phrase: [i for i in range(len(text)) if text[i : i + len(phrase.split())] == phrase.split()]
+        base = {label: places(phrase) for label, phrase in license_scan.PHRASES.items()}
+        starts = sorted(sum(base.values(), []))
+        labels = {label for label, at in base.items() if at}
+        assert (row.n_words, row.n_base, row.base_labels) == (len(text), len(starts), ",".join(sorted(labels)))
+        assert (row.first_word, row.last_word) == ((starts[0], starts[-1]) if starts else (None, None))
+        assert row.labels == ",".join(sorted(labels | {label for label, notice in short.items() if places(notice)}))
+
+
 def test_leaks_are_found_despite_replaced_words(spark, corpus, empty):
     draw = random.Random(4)
     items = [sentence(draw, 30) for _ in range(5)]
