@@ -6,7 +6,7 @@ catch replacements anywhere. Seeds of all documents are joined with those of the
 around every hit the passage is laid over the text, word for word, and counts as found if
 enough words agree in some stretch of it, so a part of a passage is found too. Where words were
 put in or left out, the rest of the passage stands a few words off; hits that are off by so
-little are laid over the text together.
+little are laid over the text together. Passages too short for a seed are looked up whole.
 
 Everything is made of Spark's own functions. Texts are never shuffled as long as the
 benchmark's seeds are few enough to be sent to every executor, which is counted first.
@@ -25,18 +25,21 @@ from papertrail.sources.fs import stored
 
 # 1: the word is part of the seed; 0: any word may stand there. All masks have one length.
 MASKS = ("1111111000", "1101100111", "1110011011", "1010111101")
-# Words that agree: at least so many, and this part of the stretch that they stand in.
+# Words that agree: at least so many (or a shorter item whole), and this part of their stretch.
 MIN_WORDS = 12
 MIN_AGREE = 0.75
 # Words compared on either side of a hit's first word, at most.
 REACH = 40
+# Items of fewer words are phrases that anyone may write.
+SHORTEST = 5
 # Words put in or left out between two hits of one passage, at most.
 SHIFT = 8
 
 
 def words(text: Column) -> Column:
     """Lower-case runs of letters and digits; every character outside ASCII counts as a letter."""
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    found = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    return F.array_remove(found, "")
 
 
 def _seeded(texts: DataFrame, *columns: str) -> DataFrame:
@@ -76,6 +79,29 @@ def _longest_stretch(same: Column) -> Column:
     return _with(F.aggregate(same, F.array(F.lit(0.0)), add), longest)
 
 
+def _short_leaks(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Places where items of fewer words than a seed stand whole, as :func:`find_leaks` returns them.
+
+    None if there are no such items.
+    """
+    items = items.where(F.size("words") < len(MASKS[0]))
+    lengths = [n for (n,) in items.select(F.size("words")).distinct().collect()]
+    if not lengths:
+        return None
+
+    def runs(n: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size("words") - n, F.lit(0)))
+        return F.transform(starts, lambda at: F.struct(at.alias("first_word"), F.slice("words", at + 1, n).alias("words")))
+
+    every = F.flatten(F.array(*map(runs, lengths)))
+    placed = texts.select("doc_id", F.explode(every).alias("run")).select("doc_id", "run.*")
+    found = join_counted(placed, stored(items, "short_items"), "words")
+    n_words = F.first(F.size("words"))
+    return found.groupBy("doc_id", "item_id").agg(
+        F.min("first_word").alias("first_word"), n_words.alias("n_same"), n_words.alias("n_compared")
+    )
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``first_word``, ``n_same``, ``n_compared``.
 
@@ -85,11 +111,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     item, with the stretch that agrees most (the first of equals). ``first_word`` is where the item
     would begin in the text; it can be negative if the text begins inside the item.
 
-    Null and empty texts, and items of fewer than ``MIN_WORDS`` words, are never found. Repeated rows
-    give one row.
+    An item of fewer than ``MIN_WORDS`` words counts only where all its words stand together. Null and
+    empty texts, items of fewer than ``SHORTEST`` words, and rows without an id are never found. Repeated
+    rows give one row, and empty tables none.
     """
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", words(F.col("text")).alias("words"))
-    items = stored(items.where(F.size("words") >= MIN_WORDS), "items")
+    items = stored(items.where(F.size("words") >= SHORTEST), "items")
     seeds = _seeded(items, "item_id").select("seed", "item_id", F.col("at").alias("place"))
     seeds = stored(seeds.distinct(), "seeds")
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", words(F.col("text")).alias("words"))
@@ -114,20 +141,24 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     high = F.least(F.col("high") + REACH, F.size("item") - 1, F.size("words") - 1 - F.array_min("firsts"))
     stands = lambda place: F.exists("firsts", lambda first: F.get("words", first + place) == F.get("item", place))
     same = F.transform(F.sequence(low, high), lambda place: F.coalesce(stands(place), F.lit(False)))
-    laid = stored(laid.select("doc_id", "item_id", "first_word", same.alias("same")), "laid")
+    least = F.least(F.size("item"), F.lit(MIN_WORDS)).alias("least")
+    laid = stored(laid.select("doc_id", "item_id", "first_word", least, same.alias("same")), "laid")
     laid = laid.select("*", _longest_stretch(F.col("same")).alias("stretch"))
     stretch = F.slice("same", F.expr("stretch.end - stretch.length + 1"), F.col("stretch.length"))
     laid = laid.select(
         "doc_id",
         "item_id",
         "first_word",
+        "least",
         F.size(F.filter(stretch, lambda x: x)).alias("n_same"),
         F.col("stretch.length").alias("n_compared"),
     )
     laid = stored(laid, "laid")
-    enough = F.col("n_same") >= MIN_WORDS
+    enough = (F.col("n_same") >= F.col("least")) & ((F.col("least") == MIN_WORDS) | (F.col("n_compared") == F.col("n_same")))
     best = F.max_by(F.struct("first_word", "n_same", "n_compared"), F.struct("n_same", -F.col("first_word")))
-    return laid.where(enough).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    found = laid.where(enough).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    short = _short_leaks(texts, items)
+    return found if short is None else found.unionByName(short)
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

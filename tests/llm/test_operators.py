@@ -224,6 +224,19 @@ def test_parts_of_benchmark_items_are_found(spark):
     assert same == {(0, 0, 50): 24, (1, 1, 50): 40, (2, 2, 45): 20, (4, 4, 50): 32}
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    draw = random.Random(9)
+    items = {n: sentence(draw, n).split() for n in (4, 5, 9, 10, 11, 12)}
+    around = lambda words: " ".join(["...", sentence(draw, 30, "bb"), *words, sentence(draw, 30, "bb"), "!"])
+    rows = [(n, around(words)) for n, words in items.items()]
+    rows += [(100 + n, around([*words[:-1], "other"])) for n, words in items.items()]
+    rows += [(200, " ".join(items[5]).upper()), (201, " ".join(items[9][:3])), (202, None), (203, "")]
+    docs = spark.createDataFrame([*rows, rows[1]], "doc_id long, text string")
+    benchmark = [(n, f"- {' '.join(words)}?") for n, words in items.items()]
+    found = decontamination.find_leaks(docs, spark.createDataFrame([*benchmark, benchmark[1]], "item_id long, text string"))
+    assert sorted(found.collect()) == [*((n, n, 30, n, n) for n in (5, 9, 10, 11, 12)), (200, 5, 0, 5, 5)]
+
+
 def test_language_stage_keeps_a_corpus_without_labels(spark):
     docs = spark.createDataFrame([(1, "kalo miru", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
