@@ -46,6 +46,8 @@ MIN_SHINGLES = 16
 # that are compared for it.
 PASSAGE_WORDS = 51
 RUN_WORDS = 32
+# Bytes of text in which runs are looked for at once; a text is never split.
+RUN_BLOCK_BYTES = 1 << 18
 
 
 def _paragraphs(documents: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def _runs(documents: DataFrame) -> DataFrame:
 
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in incoming:
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), RUN_BLOCK_BYTES):
                 words = block_words(block, NOT_SPACE)
                 runs, firsts = gram_hashes(words, RUN_WORDS)
                 chosen = _chosen(runs, words.rows[firsts])
