@@ -40,3 +40,15 @@ def test_parity_drops_only_pairs_that_differ_too_much(spark):
     schema = "family long, parts long, doc_id long, n_shingles long, label long, parity array<long>, shingles array<long>"
     found = jaccard_join.shared_entries(spark.createDataFrame(rows, schema), 80).collect()
     assert {(r.a, r.b) for r in found} == {(1, 2), (1, 4), (2, 4), (3, 4)}
+
+
+def test_parity_keeps_every_pair_that_differs_little(spark):
+    draw = random.Random(5)
+    words = jaccard_join.PRODUCT_PARITY_WORDS
+    one = [draw.randrange(-(1 << 63), 1 << 63) for _ in range(words)]
+    # A difference in a word's highest bit makes the word a negative number.
+    other = [word ^ (-(1 << 63) | 1) for word in one]
+    rows = [(0, 1, doc, 200, doc, parity, [7]) for doc, parity in enumerate((one, other))]
+    schema = "family long, parts long, doc_id long, n_shingles long, label long, parity array<long>, shingles array<long>"
+    found = jaccard_join.shared_entries(spark.createDataFrame(rows, schema), 80).collect()
+    assert [(r.a, r.b) for r in found] == [(0, 1)]
