@@ -80,6 +80,21 @@ def test_jaccard_groups_match_brute_force(corpus, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_far_members_of_a_crowd_are_linked(spark):
+    draw = random.Random(8)
+    middle = sentence(draw, 400).split()
+
+    def edited(edits):
+        # Edits stand apart, so each replaces five shingles of 396.
+        places = {10 * n for n in draw.sample(range(1, 39), edits)}
+        return " ".join(f"{word}{draw.random()}" if at in places else word for at, word in enumerate(middle))
+
+    texts = [" ".join(middle)] * 3 + [edited(4) for _ in range(100)] + [edited(8) for _ in range(20)]
+    assert all(100 * len(shingles(texts[0]) & shingles(t)) >= 80 * len(shingles(texts[0]) | shingles(t)) for t in texts)
+    docs = spark.createDataFrame([(i, t, None, 1, None) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()} == dict.fromkeys(range(len(texts)), 0)
+
+
 def test_packing_places_every_token_once(corpus, empty):
     from tokenizers import Tokenizer
 
