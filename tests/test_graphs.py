@@ -2,6 +2,7 @@
 
 import pandas as pd
 
+from papertrail.operators import components
 from papertrail.operators.components import owner_groups, paper_components
 from papertrail.plans import graphs
 
@@ -89,3 +90,14 @@ def test_owner_groups_small(spark):
     edges = spark.createDataFrame([("b", "p1"), ("a", "p1"), ("c", "p2"), ("b", "p2"), ("z", "p3")], "owner string, paper_url string")
     got = {r.owner: (r.group_root, r.group_size) for r in owner_groups(edges).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "z": ("z", 1)}
+
+
+def test_rounds_only_move_numbers_of_nodes_that_share_something(spark, monkeypatch):
+    seen = []
+    whole = components.least_reachable
+    monkeypatch.setattr(components, "least_reachable", lambda edges, *ends: seen.append(edges.select(*ends)) or whole(edges, *ends))
+    edges = [("a", "p1"), ("b", "p1"), ("b", "p1"), ("c", "p2"), ("c", "p3"), ("d", None)]
+    found = owner_groups(spark.createDataFrame(edges, "owner string, paper_url string")).collect()
+    assert {tuple(r) for r in found} == {("a", "a", 2), ("b", "a", 2), ("c", "c", 1)}
+    assert [kind for _, kind in seen[0].dtypes] == ["bigint", "bigint"]
+    assert seen[0].distinct().count() == 1
