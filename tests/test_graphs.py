@@ -101,3 +101,8 @@ def test_rounds_only_move_numbers_of_nodes_that_share_something(spark, monkeypat
     assert {tuple(r) for r in found} == {("a", "a", 2), ("b", "a", 2), ("c", "c", 1)}
     assert [kind for _, kind in seen[0].dtypes] == ["bigint", "bigint"]
     assert seen[0].distinct().count() == 1
+
+
+def test_groups_are_joined_without_spark_s_driver(spark):
+    edges = spark.createDataFrame([("a", "p1"), ("b", "p1")], "owner string, paper_url string")
+    assert "Broadcast" not in owner_groups(edges)._jdf.queryExecution().executedPlan().toString()
