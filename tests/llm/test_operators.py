@@ -357,3 +357,16 @@ def test_classifiers_on_held_out_texts(spark, empty):
     none = marks.where("false")
     for column in (toxicity.toxicity(empty, none), quality.quality(empty, none), language_id.language(empty, F.lit(True))):
         assert empty.select(column).count() == 0
+
+
+def test_lists_of_cuts_are_not_sent_to_every_executor(spark, monkeypatch):
+    sent = []
+    whole = paragraph_dedup.join_counted
+    monkeypatch.setattr(paragraph_dedup, "join_counted", lambda big, small, *how: sent.extend(small.dtypes) or whole(big, small, *how))
+    draw = random.Random(4)
+    line, own = sentence(draw, 60), [sentence(draw, 30) for _ in range(3)]
+    rows = [(i, f"{text}\n{line}", None, 1, None) for i, text in enumerate(own)] + [(3, own[0][:50], None, 1, None), (None, line, None, 1, None)]
+    kept = paragraph_dedup.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(0, rows[0][1]), (1, own[1]), (2, own[2]), (3, own[0][:50]), (None, line)}
+    assert sent
+    assert {kind for _, kind in sent} == {"bigint"}
