@@ -370,3 +370,9 @@ def test_lists_of_cuts_are_not_sent_to_every_executor(spark, monkeypatch):
     assert {(r.doc_id, r.text) for r in kept} == {(0, rows[0][1]), (1, own[1]), (2, own[2]), (3, own[0][:50]), (None, line)}
     assert sent
     assert {kind for _, kind in sent} == {"bigint"}
+
+
+def test_each_text_is_cut_once(spark):
+    docs = spark.createDataFrame([(1, "kalo miru"), (2, "tensa")], "doc_id long, text string")
+    plan = paragraph_dedup.without_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

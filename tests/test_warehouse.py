@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from papertrail.plans import jobs as J
 from papertrail.sources import fs
 from papertrail.sources import warehouse as W
+from pyspark.sql import functions as F
 
 
 @pytest.fixture
@@ -129,3 +131,23 @@ def test_temporary_tables_go_when_their_block_ends(spark):
         folder = inside.inputFiles()[0].rpartition("/")[0]
         assert fs.exists(spark, folder)
     assert not fs.exists(spark, folder) and before.count() == 1
+
+
+def test_stored_result_outlives_the_tables_before_it(spark):
+    steps = []
+
+    def make():
+        steps.append(fs.stored(spark.range(5), "step"))
+        return steps[0].where("id > 2")
+
+    with fs.temporary_tables(spark):
+        result = fs.stored_result(spark, make, "result")
+        assert not fs.exists(spark, steps[0].inputFiles()[0])
+        assert sorted(r.id for r in result.collect()) == [3, 4]
+    assert not fs.exists(spark, result.inputFiles()[0])
+
+
+def test_long_texts_reach_python_workers_in_small_batches(spark):
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 5000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    assert max(r.size for r in fs.stored(sizes, "sizes").collect()) < 2 * fs.BATCH_BYTES
